@@ -58,6 +58,16 @@ def store_quality_report(spark: SparkSession, location: str) -> DataFrame:
     return per_id.agg(F.array(*report).alias("findings")).select(F.inline("findings"))
 
 
+def daily_records(records: DataFrame) -> DataFrame:
+    """Per date folder of a store: its records, distinct ids, tombstones and latest retrieval."""
+    return records.groupBy("creation_date").agg(
+        row_count().alias("records"),
+        F.count_distinct("id").alias("ids"),
+        F.count_if(F.col("snippet").isNull()).alias("tombstones"),
+        F.max("retrieved_at").alias("last_retrieved_at"),
+    )
+
+
 def batch_file_audit(spark: SparkSession, location: str) -> DataFrame:
     """`audit_files` for the archived batch files."""
     return audit_files(Inputs.open(spark, location).table("archive_lines"))

@@ -62,20 +62,21 @@ class Inputs:
         default = service.recorded_at[:10] if service.replay else times.utc_today()
         return self.config.run_date or default
 
-    def optional_table(self, name: str) -> DataFrame | None:
-        """A table under its declared schema, or None if it is not configured or does not exist."""
+    def has_table(self, name: str) -> bool:
+        """Whether a table is configured and exists."""
         location = self.config.tables.get(name)
-        if location is None or not tables.table_exists(self.spark, location):
-            return None
-        return tables.read_table(self.spark, location, schemas.TABLES[name])
+        return location is not None and tables.table_exists(self.spark, location)
+
+    def location(self, name: str) -> str:
+        """The path or catalog name of a table that must exist."""
+        if not self.has_table(name):
+            location = self.config.tables.get(name, "no location is configured")
+            raise tables.MissingTableError(f"the table {name} is missing ({location})")
+        return self.config.tables[name]
 
     def table(self, name: str) -> DataFrame:
         """A table under its declared schema."""
-        rows = self.optional_table(name)
-        if rows is None:
-            location = self.config.tables.get(name, "no configured location")
-            raise tables.MissingTableError(f"the table {name} is missing ({location})")
-        return rows
+        return tables.read_table(self.spark, self.location(name), schemas.TABLES[name])
 
     def store(self, name: str) -> SnippetStore:
         """A configured store, to append to."""
@@ -168,8 +169,8 @@ class Inputs:
 
     def primary_candidates(self) -> DataFrame:
         """Each id, null included, that links or related lists give, with its source flags."""
-        related = self.optional_table("related_videos")
-        return worklists.merge_flags(worklists.tagged_mentions(self.links(), related, self.rules))
+        tagged = worklists.tagged_mentions(self.links(), self.related(), self.rules)
+        return worklists.merge_flags(tagged)
 
     def primary_worklist(self) -> DataFrame:
         """The primary candidates that the primary store lacks."""
@@ -184,5 +185,6 @@ class Inputs:
         return worklists.not_held(self.complementary_candidates(), self.stored())
 
     def _or_empty(self, name: str) -> DataFrame:
-        rows = self.optional_table(name)
-        return tables.empty_table(self.spark, schemas.TABLES[name]) if rows is None else rows
+        if self.has_table(name):
+            return self.table(name)
+        return tables.empty_table(self.spark, schemas.TABLES[name])

@@ -21,12 +21,10 @@ def tag_source(mentions: DataFrame, source: str) -> DataFrame:
     return mentions.select("video_id", *flags)
 
 
-def tagged_mentions(links: DataFrame, related: DataFrame | None, rules: LinkRules) -> DataFrame:
-    """Every mention in the links and, if there are any, the related lists, with its source flag."""
-    tagged = [tag_source(discovery.link_mentions(links, rules), "post_stream")]
-    if related is not None:
-        tagged.append(tag_source(discovery.related_mentions(related), "related_video"))
-    return discovery.union_all(tagged)
+def tagged_mentions(links: DataFrame, related: DataFrame, rules: LinkRules) -> DataFrame:
+    """Every mention in the links and in the related lists, with its source flag."""
+    linked = tag_source(discovery.link_mentions(links, rules), "post_stream")
+    return linked.unionByName(tag_source(discovery.related_mentions(related), "related_video"))
 
 
 def merge_flags(tagged: DataFrame) -> DataFrame:

@@ -6,35 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkreel import cluster
+from linkreel.inputs import Inputs
 from linkreel.operators import records, snippets
 from linkreel.operators.lookup import Lookup
 from linkreel.sources.keyed_table import KeyedTable
+from linkreel.sources.schemas import STORES
 from linkreel.sources.store import SnippetStore
 
-CURRENT_COLUMNS = (
-    "id",
-    "store",
-    "etag",
-    "retrieved_at",
-    "is_tombstone",
-    "title",
-    "channel_id",
-    "category_id",
-)
-
 
 def current_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of each video's newest record, with the `CURRENT_COLUMNS`."""
+    """The table of each video's newest record, keyed by ``id``."""
 
     def newest(rows: DataFrame) -> DataFrame:
         return snippets.greatest_per_key(rows, ["id"], snippets.CURRENT_ORDER)
 
-    return KeyedTable(spark, path, newest)
+    schema = """id string, store string, etag string, retrieved_at timestamp_ntz,
+        is_tombstone boolean, title string, channel_id string, category_id string"""
+    return KeyedTable(spark, path, schema, newest)
 
 
 def merge_store(table: KeyedTable, stored: DataFrame) -> None:
     """Upsert a store's rows into the current table. Order and repetition make no difference."""
-    table.upsert(snippets.flatten(stored.where(F.col("id").isNotNull()), *CURRENT_COLUMNS))
+    table.upsert(snippets.flatten(stored.where(F.col("id").isNotNull()), *table.columns))
+
+
+def merged_stores(inputs: Inputs, path: str) -> KeyedTable:
+    """The current table at a path, after merging both stores into it."""
+    table = current_table(inputs.spark, path)
+    for name in STORES:
+        merge_store(table, inputs.stored(name))
+    return table
 
 
 def refresh_stale(table: KeyedTable, lookup: Lookup, cutoff: datetime) -> DataFrame:
@@ -50,7 +51,7 @@ def refresh_stale(table: KeyedTable, lookup: Lookup, cutoff: datetime) -> DataFr
     requests = due.select(F.col("id").alias("video_id"), "store", F.col("etag").alias("old_etag"))
     answers = lookup.answers(requests)
     renewed = cluster.checkpoint(_first_own_outcome(answers).drop("line"))
-    table.replace_rows(renewed.where("is_own").select(*CURRENT_COLUMNS), "id")
+    table.replace_rows(renewed.where("is_own"), "id")
 
     outcome = (
         F.when(~F.col("is_own"), "unanswered")

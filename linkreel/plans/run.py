@@ -102,7 +102,7 @@ def _run(spark: SparkSession, settings: dict[str, Any], log: RunLog) -> list[Run
         if config.complementary:
             collectors[schemas.COMPLEMENTARY] = collect_complementary
             for name in schemas.POST_TABLES:
-                inputs.table(name)
+                inputs.location(name)
         lookup = inputs.lookup()
         log.secrets = [key.secret for key in lookup.keys]
         if config.quota:

@@ -97,7 +97,8 @@ def distinct_ids(spark: SparkSession, location: str) -> DataFrame:
 def tag_source(spark: SparkSession, location: str) -> DataFrame:
     """The id of each link to the watch host, flagged as coming from the stream of posts."""
     inputs = Inputs.open(spark, location)
-    return worklists.tagged_mentions(inputs.links(), None, inputs.rules)
+    mentions = discovery.link_mentions(inputs.links(), inputs.rules)
+    return worklists.tag_source(mentions, "post_stream")
 
 
 def union_all_sources(spark: SparkSession, location: str) -> DataFrame:

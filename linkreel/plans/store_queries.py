@@ -77,7 +77,4 @@ def refresh_stale_snippets(
 
 
 def _current_table(inputs: Inputs) -> KeyedTable:
-    table = refresh.current_table(inputs.spark, cluster.work_folder(inputs.spark, "current"))
-    for name in STORES:
-        refresh.merge_store(table, inputs.stored(name))
-    return table
+    return refresh.merged_stores(inputs, cluster.work_folder(inputs.spark, "current"))

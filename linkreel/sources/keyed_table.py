@@ -6,9 +6,10 @@ from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from linkreel.sources import files
-from linkreel.sources.tables import MissingTableError
+from linkreel.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
@@ -30,38 +31,37 @@ class KeyedTable:
 
     spark: SparkSession
     path: str
+    schema: str
     merge: Callable[[DataFrame], DataFrame]
     max_parts: int = 32
 
-    def exists(self) -> bool:
-        """Whether anything was ever written."""
-        return bool(self._version().parts)
+    @property
+    def columns(self) -> list[str]:
+        """The names of the table's columns."""
+        return StructType.fromDDL(self.schema).fieldNames()
 
     def read(self) -> DataFrame:
         """One row per key, as of now. Later writes do not change the returned DataFrame."""
         parts = self._version().parts
-        if not parts:
-            raise MissingTableError(f"nothing has been written to {self.path}")
-        return self._rows(parts) if len(parts) == 1 else self.merge(self._rows(parts))
-
-    def last_batch(self) -> str | None:
-        """The name given to the latest upsert, by which a stream recognises a replayed batch."""
-        return self._version().batch
+        return self.merge(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
 
     def upsert(self, changes: DataFrame, batch: str | None = None) -> None:
-        """Merge rows into the table."""
+        """Merge rows into the table, unless ``batch`` names the latest upsert and so a replay."""
         version = self._version()
+        if batch is not None and batch == version.batch:
+            return
+        changes = changes.select(*self.columns)
         if len(version.parts) < self.max_parts:
             self._commit(version, version.parts, self.merge(changes), batch)
         else:
-            everything = self._rows(version.parts).unionByName(changes)
+            everything = changes.unionByName(self._rows(version.parts))
             self._commit(version, [], self.merge(everything), batch)
 
     def replace_rows(self, rows: DataFrame, key: str) -> None:
         """Put in rows with distinct keys, whatever ``merge`` would prefer, and keep all others."""
         version = self._version()
         others = self.read().join(rows.select(key), key, "left_anti")
-        self._commit(version, [], others.unionByName(rows), version.batch)
+        self._commit(version, [], others.unionByName(rows.select(*self.columns)), version.batch)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, which their owner may clear away."""
@@ -70,7 +70,9 @@ class KeyedTable:
         return [f"{self.path}/{part}" for part in written if part not in in_use]
 
     def _rows(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.path}/{part}" for part in parts))
+        if not parts:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{p}" for p in parts))
 
     def _version(self) -> _Version:
         names = files.glob(self.spark, self.path, "versions/*.json")

@@ -8,7 +8,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from linkreel import cluster
 from linkreel.sources import files, schemas
@@ -58,8 +57,7 @@ class SnippetStore:
         """Every stored line, readable or not. A store that does not exist yet has none."""
         if self.has_files():
             return read_lines(self.spark.read, self.path)
-        schema = StructType.fromDDL("creation_date string, file_name string, line string")
-        return empty_table(self.spark, schema)
+        return empty_table(self.spark, "creation_date string, file_name string, line string")
 
     def records(self) -> DataFrame:
         """One typed row per readable line."""

@@ -30,7 +30,8 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return spark.table(location).to(schema)
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it disappear."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(0).select(*nulls).limit(0)

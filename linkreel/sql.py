@@ -11,9 +11,9 @@ from pathlib import Path
 _FOLDERS = sorted(Path(__file__).resolve().parent.glob("*/sql"))
 
 
-def statement_names() -> list[str]:
+def statement_names(further_folders: Iterable[Path] = ()) -> set[str]:
     """The names of all statements, those that only serve as parts of others included."""
-    return sorted(path.stem for folder in _FOLDERS for path in folder.glob("*.sql"))
+    return {path.stem for folder in [*further_folders, *_FOLDERS] for path in folder.glob("*.sql")}
 
 
 def statement(name: str, further_folders: Iterable[Path] = ()) -> str:
