@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkreel import cluster
 from linkreel.functions import documents, times
-from linkreel.functions.columns import row_count
+from linkreel.functions.columns import evaluated_once, row_count
 from linkreel.inputs import Inputs
 from linkreel.sources import schemas
 from linkreel.sources.lines import inspect_lines, readable_lines
@@ -107,9 +108,10 @@ def undeclared_field_census(spark: SparkSession, location: str) -> DataFrame:
 
 def count_undeclared_members(lines: DataFrame) -> DataFrame:
     """The members that stored lines hold but the schema hides, to see how the service drifts."""
-    found = F.concat(*_undeclared_members(F.col("document"), schemas.RECORD, ""))
+    found = F.concat(*(_undeclared_members(*place) for place in _structs(schemas.RECORD, [])))
     return (
-        readable_lines(lines)
+        readable_lines(cluster.spread(lines))
+        .withColumn("document", evaluated_once(F.try_parse_json("line")))
         .select("creation_date", F.inline(F.array_distinct(found)))
         .groupBy("member_path", "json_type")
         .agg(
@@ -120,19 +122,22 @@ def count_undeclared_members(lines: DataFrame) -> DataFrame:
     )
 
 
-def _undeclared_members(value: Column, declared: StructType, prefix: str) -> Iterator[Column]:
-    """For a struct and each struct below it, an array of its undeclared members and their types."""
-    names = declared.fieldNames()
-    extra = F.map_filter(documents.members(value), lambda name, _: ~name.isin(names))
+def _structs(struct: StructType, path: list[str]) -> Iterator[tuple[list[str], list[str]]]:
+    """The path and the declared names of a struct and of each struct below it."""
+    yield path, struct.fieldNames()
+    for field in struct:
+        if isinstance(field.dataType, StructType):
+            yield from _structs(field.dataType, [*path, field.name])
+
+
+def _undeclared_members(path: list[str], declared: list[str]) -> Column:
+    """The other members of the object at a path in the ``document``, with their types."""
+    members = F.try_variant_get("document", ".".join(["$", *path]), "map<string,variant>")
     described = F.transform(
-        F.map_entries(extra),
+        F.map_entries(F.map_filter(members, lambda name, _: ~name.isin(declared))),
         lambda entry: F.struct(
-            F.concat(F.lit(prefix), entry["key"]).alias("member_path"),
+            F.concat_ws(".", *map(F.lit, path), entry["key"]).alias("member_path"),
             documents.json_type(entry["value"]).alias("json_type"),
         ),
     )
-    yield F.coalesce(described, F.array())
-    for field in declared:
-        if isinstance(field.dataType, StructType):
-            inner = documents.member(value, field.name)
-            yield from _undeclared_members(inner, field.dataType, f"{prefix}{field.name}.")
+    return F.coalesce(described, F.array())

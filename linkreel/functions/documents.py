@@ -1,52 +1,49 @@
-"""JSON documents as variants, so that members unknown to any schema keep their types and values."""
+"""Strict JSON parsing, and editing of documents whose members no schema declares.
+
+Spark's parsers stop after the first value of a text and ignore what follows it. So a text is parsed
+here as the first element of a list whose second element is a hash of the text: the hash is found in
+that place only if the text held one value and nothing else.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Turns off what Spark's JSON reader accepts beyond the standard.
+STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
-def parse_complete(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON value, else null.
+def parse_object(text: Column, fields: str) -> Column:
+    """Some members of a text that is exactly one JSON object, given as ``"id string, ..."``.
 
-    Spark's parser stops after the first value and ignores what follows it. So the text is parsed
-    as the first element of a list whose second element is a hash of the text: the hash is found
-    in that place only if the text held one value and nothing else. An object that names a member
-    twice is ambiguous and gives null as well.
+    Null for any other text, and if one of these members has the wrong type. A ``string`` takes any
+    value. The other members are checked but not decoded, which makes this the cheapest full check.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.transform(F.array(sealed), unseal)[0]
-
-
-def member(document: Column, path: str) -> Column:
-    """The member at a dotted path, as a variant. Names match by exact case."""
-    return F.try_variant_get(document, f"$.{path}", "variant")
+    parsed = F.from_json(
+        F.concat(F.lit('{"pair":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}')),
+        f"pair array<struct<{fields}, seal string>>, damage string",
+        STRICT_OPTIONS | {"columnNameOfCorruptRecord": "damage"},
+    )
 
+    def unseal(sealed: Column) -> Column:
+        intact = sealed["damage"].isNull() & (F.get(sealed["pair"], 1)["seal"] == seal)
+        return F.when(intact, sealed["pair"][0].dropFields("seal"))
 
-def text_member(document: Column, path: str) -> Column:
-    """The member at a dotted path, as text; null if it is missing or null."""
-    return F.try_variant_get(document, f"$.{path}", "string")
+    return F.transform(F.array(parsed), unseal)[0]
 
 
-def is_absent(value: Column) -> Column:
-    """Whether a member is missing or an explicit null."""
-    return value.isNull() | F.is_variant_null(value)
+def is_json_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value, of whatever type."""
+    seal = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(seal)
 
 
 def members(value: Column) -> Column:
-    """An object as a map from names to variants; null for any other value."""
+    """A variant object as a map from names to variants; null for any other value."""
     return value.try_cast("map<string,variant>")
 
 
-def elements(value: Column) -> Column:
-    """A list as an array of variants; null for any other value."""
-    return value.try_cast("array<variant>")
-
-
 def with_members(member_map: Column, **values: Column) -> Column:
     """The map of an object's members with the given ones added or replaced."""
     others = F.map_filter(member_map, lambda name, _: ~name.isin(*values))
@@ -56,7 +53,7 @@ def with_members(member_map: Column, **values: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """One of ``object``, ``array``, ``string``, ``boolean``, ``null`` and ``number``."""
+    """A variant's type: ``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``."""
     spark_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
     return (
         F.when(F.is_variant_null(value), "null")

@@ -16,6 +16,26 @@ from linkreel.functions.columns import evaluated_once
 # The description that every tombstone line carries.
 TOMBSTONE_NOTE = "Video unavailable. It has probably been removed by the user."
 
+_ENVELOPE = "kind string, etag string, items array<struct<id string>>"
+_ITEM = """id string, kind string, etag string,
+    snippet struct<publishedAt string, title string, channelId string, categoryId string>"""
+
+
+def parse_envelopes(answers: DataFrame) -> DataFrame:
+    """Add each body's ``envelope``, null if it is unreadable, and its ``items`` as JSON texts.
+
+    A body is readable if it is one JSON object whose ``items`` is missing, null, or a list of
+    objects with ids.
+    """
+    body, envelope = F.col("body"), F.col("envelope")
+    lacks_an_id = F.exists("envelope.items", lambda item: item["id"].isNull())
+    items = F.from_json(body, "items array<string>", documents.STRICT_OPTIONS)["items"]
+    return (
+        answers.withColumn("envelope", evaluated_once(documents.parse_object(body, _ENVELOPE)))
+        .withColumn("envelope", F.when(lacks_an_id, None).otherwise(envelope))
+        .withColumn("items", F.when(envelope.isNotNull(), items))
+    )
+
 
 def shape_answers(answers: DataFrame) -> DataFrame:
     """The outcome of each request: one row per record, or one row without ``id`` if unreadable.
@@ -26,29 +46,33 @@ def shape_answers(answers: DataFrame) -> DataFrame:
     projection, so that the answers are evaluated once.
     """
     carried = [name for name in answers.columns if name not in ("video_id", "body", "answered_at")]
-    envelope, item, answered_at = F.col("envelope"), F.col("item"), F.col("answered_at")
-    is_tombstone = F.when(envelope.isNotNull(), item.isNull())
-    source = F.coalesce(item, envelope)
-    stored = F.when(is_tombstone, _tombstone_members(envelope)).otherwise(_hit_members(item))
-    stamped = documents.with_members(stored, retrieved_at=times.format_time(answered_at))
-    published_text = documents.text_member(item, "snippet.publishedAt")
-    return _unnest_items(answers).select(
-        *carried,
-        F.col("video_id").alias("requested_id"),
-        F.coalesce("item_no", F.lit(0)).alias("item_no"),
-        F.when(is_tombstone, F.col("video_id"))
-        .otherwise(documents.text_member(item, "id"))
-        .alias("id"),
-        documents.text_member(source, "kind").alias("kind"),
-        documents.text_member(source, "etag").alias("etag"),
-        times.floor_time(answered_at, timedelta(milliseconds=1)).alias("retrieved_at"),
-        is_tombstone.alias("is_tombstone"),
-        times.parse_time(times.normalize_service_time(published_text)).alias("published_at"),
-        documents.text_member(item, "snippet.title").alias("title"),
-        documents.text_member(item, "snippet.channelId").alias("channel_id"),
-        documents.text_member(item, "snippet.categoryId").alias("category_id"),
-        F.when(is_tombstone, TOMBSTONE_NOTE).alias("note"),
-        F.to_json(stamped).alias("line"),
+    item, answered_at = F.col("item"), F.col("answered_at")
+    is_tombstone = F.when(F.col("envelope").isNotNull(), item.isNull())
+    published, stamp = F.col("hit.snippet.publishedAt"), times.format_time(answered_at)
+
+    def either(tombstone: Column, hit: Column) -> Column:
+        return F.when(is_tombstone, tombstone).otherwise(hit)
+
+    return (
+        parse_envelopes(answers)
+        .select("*", F.posexplode_outer("items").alias("item_no", "item"))
+        .withColumn("hit", evaluated_once(F.from_json(item, _ITEM)))
+        .select(
+            *carried,
+            F.col("video_id").alias("requested_id"),
+            F.coalesce("item_no", F.lit(0)).alias("item_no"),
+            either(F.col("video_id"), F.col("hit.id")).alias("id"),
+            either(F.col("envelope.kind"), F.col("hit.kind")).alias("kind"),
+            either(F.col("envelope.etag"), F.col("hit.etag")).alias("etag"),
+            times.floor_time(answered_at, timedelta(milliseconds=1)).alias("retrieved_at"),
+            is_tombstone.alias("is_tombstone"),
+            times.parse_time(times.normalize_service_time(published)).alias("published_at"),
+            F.col("hit.snippet.title").alias("title"),
+            F.col("hit.snippet.channelId").alias("channel_id"),
+            F.col("hit.snippet.categoryId").alias("category_id"),
+            F.when(is_tombstone, TOMBSTONE_NOTE).alias("note"),
+            either(_tombstone_line(stamp), _hit_line(item, published, stamp)).alias("line"),
+        )
     )
 
 
@@ -67,46 +91,39 @@ def outcome_counts() -> dict[str, Column]:
     }
 
 
-def parse_envelopes(answers: DataFrame) -> DataFrame:
-    """Add each body's ``envelope`` and its ``items``. The envelope of an unreadable body is null.
-
-    A body is readable if it is one JSON object whose ``items`` is missing, null, or a list of
-    objects with ids.
-    """
-    document = F.col("document")
-    listed = documents.member(document, "items")
-    all_have_ids = F.forall(
-        documents.elements(listed), lambda item: documents.text_member(item, "id").isNotNull()
-    )
-    is_readable = F.when(
-        documents.is_absent(listed), documents.members(document).isNotNull()
-    ).otherwise(all_have_ids)
-    return (
-        answers.withColumn("document", evaluated_once(documents.parse_complete(F.col("body"))))
-        .withColumn("envelope", evaluated_once(F.when(is_readable, document)))
-        .withColumn("items", documents.elements(documents.member(F.col("envelope"), "items")))
-        .drop("document")
-    )
-
+def _tombstone_line(stamp: Column) -> Column:
+    envelope = F.from_json("body", "map<string,variant>")
+    added = {"id": F.col("video_id"), "retrieved_at": stamp, "description": F.lit(TOMBSTONE_NOTE)}
+    return F.to_json(documents.with_members(envelope, **added))
 
-def _unnest_items(answers: DataFrame) -> DataFrame:
-    return parse_envelopes(answers).select(
-        "*", F.posexplode_outer("items").alias("item_no", "item")
-    )
 
+def _hit_line(item: Column, published: Column, stamp: Column) -> Column:
+    """The item with its publication time in stored form and with ``retrieved_at``.
 
-def _tombstone_members(envelope: Column) -> Column:
-    return documents.with_members(
-        documents.members(envelope), id=F.col("video_id"), description=F.lit(TOMBSTONE_NOTE)
-    )
+    Items arrive as compact JSON, in which a quote followed by a colon ends a member's name. Where
+    no other member has one of the two names, the text is edited in place, which is several times
+    faster than taking the item apart.
+    """
 
+    def member(name: str, text: Column) -> Column:
+        return F.concat(F.lit(f'"{name}":"'), text, F.lit('"'))
 
-def _hit_members(item: Column) -> Column:
-    published = documents.member(item, "snippet.publishedAt")
-    snippet = documents.with_members(
-        documents.members(documents.member(item, "snippet")),
-        publishedAt=times.normalize_service_time(published.cast("string")),
+    as_sent = member("publishedAt", published)
+    is_plain = item.contains(as_sent) & (
+        F.regexp_count(item, F.lit('"(publishedAt|retrieved_at)":')) == 1
     )
-    unchanged = documents.members(item)
-    normalized = documents.with_members(unchanged, snippet=F.to_variant_object(snippet))
-    return F.when(documents.json_type(published) == "string", normalized).otherwise(unchanged)
+    edited = F.replace(item, as_sent, member("publishedAt", times.normalize_service_time(published)))
+    opening = F.concat(F.lit("{"), member("retrieved_at", stamp), F.lit(","))
+    in_place = F.concat(opening, F.substr(edited, F.lit(2)))
+    return F.when(is_plain, in_place).otherwise(_rebuilt_hit_line(item, published, stamp))
+
+
+def _rebuilt_hit_line(item: Column, published: Column, stamp: Column) -> Column:
+    as_sent = F.from_json(item, "map<string,variant>")
+    snippet = documents.members(as_sent["snippet"])
+    normalized = documents.with_members(snippet, publishedAt=times.normalize_service_time(published))
+    edited = F.when(
+        documents.json_type(snippet["publishedAt"]) == "string",
+        documents.with_members(as_sent, snippet=F.to_variant_object(normalized)),
+    ).otherwise(as_sent)
+    return F.to_json(documents.with_members(edited, retrieved_at=stamp))

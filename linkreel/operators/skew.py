@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from linkreel import cluster
 from linkreel.functions.columns import row_count
 
+# How many rows of one key a task gets: in a lookup, and where each row meets many others.
 ROWS_PER_SALT = 200_000
+ROWS_PER_BLOCK = 500
 
 # Only the heaviest keys are split, which bounds the broadcast list of them. Any other key holds
 # less than one part in this many of the rows, and is joined unsplit.
@@ -31,10 +33,11 @@ class Salting:
         cls,
         rows: DataFrame,
         keys: list[str],
-        rows_per_salt: int = ROWS_PER_SALT,
+        rows_per_salt: int | None = None,
         at_most: int | None = None,
     ) -> "Salting":
         """Find the keys with over ``rows_per_salt`` rows, unless ``at_most`` rows rule them out."""
+        rows_per_salt = rows_per_salt or ROWS_PER_SALT
         if at_most is not None and at_most <= rows_per_salt:
             return cls(keys, None)
         most_salts = F.lit(4 * cluster.shuffle_partitions(rows.sparkSession))
@@ -75,7 +78,6 @@ def salted_join(
     details: DataFrame,
     keys: list[str],
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
     fact_count: int | None = None,
 ) -> DataFrame:
     """The rows of ``facts.join(details, keys, how)``, with hot keys of the facts split over tasks.
@@ -87,19 +89,17 @@ def salted_join(
         raise ValueError(f"a {how} join would repeat the copied rows")
     if fact_count is None:
         facts, fact_count = cluster.checkpoint_with_count(facts)
-    salting = Salting.of(facts, keys, rows_per_salt, fact_count)
+    salting = Salting.of(facts, keys, at_most=fact_count)
     return salting.split(facts).join(salting.copy(details), salting.join_keys, how).drop("salt")
 
 
-def block_join(
-    left: DataFrame, right: DataFrame, keys: list[str], block_rows: int = 500
-) -> DataFrame:
+def block_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """An inner join for keys with many rows on both sides, where the output dwarfs the input.
 
     The left rows of a crowded key meet its right rows in blocks, spread over all shuffle
     partitions however small the input is. The left side is read twice.
     """
-    salting = Salting.of(left, keys, block_rows)
+    salting = Salting.of(left, keys, ROWS_PER_BLOCK)
     blocks = salting.split(left)
     if salting.hot_keys is not None:
         partitions = cluster.shuffle_partitions(left.sparkSession)

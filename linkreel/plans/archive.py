@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkreel.functions import documents, times
 from linkreel.functions.columns import row_count, zero_if_null
 from linkreel.operators import snippets, worklists
 from linkreel.sources import files
-from linkreel.sources.lines import inspect_lines, readable_lines
+from linkreel.sources.lines import inspect_lines, parse_records
 from linkreel.sources.quarantine import Quarantine
 from linkreel.sources.store import FILE_SUFFIX, SnippetStore, batch_name
 
@@ -18,16 +17,9 @@ def import_lines(archive: DataFrame, store: SnippetStore) -> str:
     ``archive`` has ``file_name``, ``line_no``, ``line`` and ``creation_date``. Lines are copied as
     they are and keep their date. A second import finds nothing to add. Returns the batch's name.
     """
-    retrieved_at = times.parse_time(documents.text_member(F.col("document"), "retrieved_at"))
-    archived = readable_lines(archive).select(
-        F.col("id").alias("video_id"),
-        retrieved_at.alias("retrieved_at"),
-        "file_name",
-        "line_no",
-        "creation_date",
-        "line",
-    )
     order = ("retrieved_at", "file_name", "line_no")
+    records = parse_records(archive, "file_name", "line_no", "line")
+    archived = snippets.flatten(records, "video_id", *order, "creation_date", "line")
     newest = snippets.greatest_per_key(archived, ["video_id"], order)
     batch = store.append_lines(worklists.not_held(newest, store.records()))
     store.publish()

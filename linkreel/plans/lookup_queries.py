@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkreel import cluster
-from linkreel.functions import documents
 from linkreel.functions.columns import evaluated_once
 from linkreel.inputs import Inputs
 from linkreel.operators import records, worklists
@@ -62,15 +61,15 @@ def response_records(spark: SparkSession, location: str) -> DataFrame:
 
 def serialize_record_json(spark: SparkSession, location: str) -> DataFrame:
     """Every record as the line that a store keeps, with its member names and times as written."""
-    written = F.col("written")
-    lines = _recorded(spark, location).withColumn("written", evaluated_once(F.parse_json("line")))
+    written = F.from_json("line", "retrieved_at string, snippet struct<publishedAt string>")
+    lines = _recorded(spark, location).withColumn("written", evaluated_once(written))
     return lines.select(
         "requested_id",
         "id",
         "line",
-        F.array_join(F.sort_array(F.map_keys(documents.members(written))), ",").alias("members"),
-        documents.text_member(written, "snippet.publishedAt").alias("published_text"),
-        documents.text_member(written, "retrieved_at").alias("retrieved_text"),
+        F.array_join(F.sort_array(F.json_object_keys("line")), ",").alias("members"),
+        F.col("written.snippet.publishedAt").alias("published_text"),
+        F.col("written.retrieved_at").alias("retrieved_text"),
     )
 
 
@@ -92,4 +91,5 @@ def repeating_requests(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _recorded(spark: SparkSession, location: str) -> DataFrame:
-    return records.answer_records(Inputs.open(spark, location).table("api_responses"))
+    responses = Inputs.open(spark, location).table("api_responses")
+    return records.answer_records(cluster.spread(responses))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkreel import cluster
-from linkreel.functions import documents, times, urls
+from linkreel.functions import times, urls
 from linkreel.functions.columns import row_count
 from linkreel.inputs import Inputs
 from linkreel.operators import discovery, records, snippets, worklists
@@ -189,7 +189,7 @@ def batch_id_count(spark: SparkSession, location: str) -> DataFrame:
 
 def parse_response_items(spark: SparkSession, location: str) -> DataFrame:
     """Whether each stored response is readable, and how many items it has."""
-    return _envelopes(spark, location).select(
+    return records.parse_envelopes(_responses(spark, location)).select(
         "video_id",
         F.col("envelope").isNotNull().alias("is_readable"),
         F.coalesce(F.array_size("items"), F.lit(0)).alias("item_count"),
@@ -198,10 +198,11 @@ def parse_response_items(spark: SparkSession, location: str) -> DataFrame:
 
 def normalize_published_at(spark: SparkSession, location: str) -> DataFrame:
     """Each item's publication time, as the service sent it and as a store keeps it."""
-    items = _envelopes(spark, location).select(F.explode("items").alias("item"))
-    sent = documents.text_member(F.col("item"), "snippet.publishedAt")
+    envelopes = records.parse_envelopes(_responses(spark, location))
+    items = envelopes.select(F.explode("items").alias("item"))
+    sent = F.get_json_object("item", "$.snippet.publishedAt")
     return items.select(
-        documents.text_member(F.col("item"), "id").alias("id"),
+        F.get_json_object("item", "$.id").alias("id"),
         sent.alias("sent_text"),
         times.normalize_service_time(sent).alias("stored_text"),
     )
@@ -223,13 +224,13 @@ def derive_creation_date(spark: SparkSession, location: str) -> DataFrame:
 
 def flatten_response_items(spark: SparkSession, location: str) -> DataFrame:
     """One hit per item of a stored response, under the item's own id."""
-    hits = _records(spark, location).where(~F.col("is_tombstone"))
+    hits = records.answer_records(_responses(spark, location)).where(~F.col("is_tombstone"))
     return hits.select("requested_id", "item_no", "id", "retrieved_at", "published_at", "title")
 
 
 def tombstone_missing(spark: SparkSession, location: str) -> DataFrame:
     """One tombstone per stored response without items, under the requested id."""
-    tombstones = _records(spark, location).where("is_tombstone")
+    tombstones = records.answer_records(_responses(spark, location)).where("is_tombstone")
     return tombstones.select("id", "kind", "etag", "retrieved_at", "note")
 
 
@@ -258,12 +259,8 @@ def _links_of(inputs: Inputs, *tables: str) -> DataFrame:
     return discovery.post_links(posts).select("post_id", "url")
 
 
-def _envelopes(spark: SparkSession, location: str) -> DataFrame:
-    return records.parse_envelopes(Inputs.open(spark, location).table("api_responses"))
-
-
-def _records(spark: SparkSession, location: str) -> DataFrame:
-    return records.answer_records(Inputs.open(spark, location).table("api_responses"))
+def _responses(spark: SparkSession, location: str) -> DataFrame:
+    return cluster.spread(Inputs.open(spark, location).table("api_responses"))
 
 
 def _copy_of_store(inputs: Inputs, name: str) -> SnippetStore:

@@ -1,7 +1,8 @@
 """Between the JSON lines that a store keeps and typed records.
 
 A line is *readable* if it is one complete JSON object with a non-null ``id``. That is decided on
-the text alone, so the rows of a scan never depend on the columns that are selected.
+the text alone, so the rows of a scan never depend on the columns that are selected. A scan for ids,
+which every run makes over a whole store, decodes nothing else.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,35 +13,32 @@ from linkreel.functions.columns import evaluated_once
 from linkreel.sources import schemas
 
 # A member of the wrong type becomes null and leaves the rest of its record intact.
-JSON_READ_OPTIONS = {
+JSON_READ_OPTIONS = documents.STRICT_OPTIONS | {
     "mode": "PERMISSIVE",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
     "timestampNTZFormat": times.READ_PATTERN,
 }
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
-    """Parse each ``line`` once, adding ``document``, ``id``, ``is_tombstone`` and ``reason``.
+    """Add each ``line``'s ``id``, ``is_tombstone`` and ``reason``.
 
-    An unreadable line has a null ``id`` and ``is_tombstone``. Its ``reason`` is the first that
-    applies of ``blank``, ``not_json``, ``not_object`` and ``no_id``.
+    An unreadable line has only a ``reason``, the first that applies of ``blank``, ``not_json``,
+    ``not_object`` and ``no_id``.
     """
-    line, document = F.col("line"), F.col("document")
-    record_id = documents.text_member(document, "id")
-    no_snippet = documents.is_absent(documents.member(document, "snippet"))
+    line, record_id = F.col("line"), F.col("object.id")
+    no_snippet = F.get_json_object(line, "$.snippet").isNull()
     reason = (
         F.when(line.rlike(r"\A[ \t]*\z"), "blank")
-        .when(document.isNull(), "not_json")
-        .when(documents.members(document).isNull(), "not_object")
-        .otherwise("no_id")
+        .when(F.col("object").isNotNull(), "no_id")
+        .when(documents.is_json_value(line), "not_object")
+        .otherwise("not_json")
     )
-    return lines.withColumn("document", evaluated_once(documents.parse_complete(line))).withColumns(
-        {
-            "id": record_id,
-            "is_tombstone": F.when(record_id.isNotNull(), no_snippet),
-            "reason": F.when(record_id.isNull(), reason),
-        }
+    parsed = lines.withColumn("object", evaluated_once(documents.parse_object(line, "id string")))
+    return parsed.select(
+        *lines.columns,
+        record_id,
+        F.when(record_id.isNotNull(), no_snippet).alias("is_tombstone"),
+        F.when(record_id.isNull(), reason).alias("reason"),
     )
 
 
@@ -54,23 +52,23 @@ def damaged_lines(lines: DataFrame) -> DataFrame:
     return inspect_lines(lines).where(F.col("id").isNull()).select(*lines.columns, "reason")
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """One row of the stores' schema per readable line.
+def parse_records(lines: DataFrame, *kept: str) -> DataFrame:
+    """One row of the stores' schema per readable line, with the ``kept`` columns of the line.
 
     ``snippet`` is null only for tombstones: one that is not an object shows as a struct of nulls.
     """
-    parsed = F.from_json("line", schemas.RECORD, JSON_READ_OPTIONS)
-    snippet = F.coalesce("parsed.snippet", F.from_json(F.lit("{}"), schemas.SNIPPET))
+    unreadable_snippet = F.when(~F.col("is_tombstone"), F.from_json(F.lit("{}"), schemas.SNIPPET))
     return (
         readable_lines(lines)
-        .withColumn("parsed", evaluated_once(parsed))
+        .withColumn("parsed", F.from_json("line", schemas.RECORD, JSON_READ_OPTIONS))
         .select(
             "parsed.kind",
             "parsed.etag",
             "id",
             "parsed.retrieved_at",
-            F.when(~F.col("is_tombstone"), snippet).alias("snippet"),
+            F.coalesce("parsed.snippet", unreadable_snippet).alias("snippet"),
             "creation_date",
+            *kept,
         )
     )
 
