@@ -8,7 +8,7 @@ crowded ones are only looked up for the proposed pairs. The result is exact.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkreel import cluster
@@ -43,31 +43,29 @@ def co_sharing_pairs(post_videos: DataFrame, within: timedelta, min_videos: int)
         .distinct()
         .withColumn("slot", times.time_slot(F.col("posted_at"), within))
     )
-    cells = cluster.checkpoint(
-        postings.groupBy(*_CELL).agg(
-            F.min("posted_at").alias("first"), F.max("posted_at").alias("last")
-        )
-    )
-    reaches = _reaches(cells, within)
-    in_reach = (F.col("last") >= F.col("reach_from")) & (F.col("first") <= F.col("reach_to"))
-    meeting = [*_CELL, "partner", "reach_from", "reach_to"]
-
+    cells = cluster.checkpoint(_cells(postings))
     crowded = cluster.checkpoint(_most_crowded_videos(cells, min_videos - 1))
-    quiet_cells = cluster.checkpoint(cells.join(crowded, crowded.columns, "left_anti"))
+    quiet = cluster.checkpoint(
+        salted_join(cells, crowded, crowded.columns, "left_anti", fact_count=posting_count)
+    )
+    are_close = (F.col("a.first") - F.lit(within) <= F.col("b.last")) & (
+        F.col("b.first") - F.lit(within) <= F.col("a.last")
+    )
     proposing = cluster.checkpoint(
-        block_join(quiet_cells, _reaches(quiet_cells, within), ["video_id", "slot"])
-        .where(in_reach & (F.col("user_id") != F.col("partner")))
-        .select(*meeting)
+        block_join(_as_partner(quiet), _with_adjacent_slots(quiet), ["video_id", "slot"])
+        .where(are_close & (F.col("a.account") < F.col("b.account")))
+        .select("video_id", "a", "b")
     )
+    own_cells = block_join(_videos_to_look_up(proposing, crowded), cells, ["user_id", "video_id"])
     looked_up = (
-        block_join(_videos_to_look_up(proposing, crowded), cells, ["user_id", "video_id"])
-        .join(reaches, ["partner", "video_id", "slot"])
-        .where(in_reach)
-        .select(*meeting)
+        _with_adjacent_slots(own_cells)
+        .join(_as_partner(cells), ["partner", "video_id", "slot"])
+        .where(are_close)
+        .select("video_id", "a", "b")
     )
-    meetings = proposing.unionByName(looked_up)
+    reaches = _reaches(proposing.unionByName(looked_up), within)
     return (
-        salted_join(postings, meetings, _CELL, fact_count=posting_count)
+        salted_join(postings, reaches, _CELL, fact_count=posting_count)
         .where(F.col("posted_at").between(F.col("reach_from"), F.col("reach_to")))
         .groupBy(F.least(*_PAIR).alias("user_a"), F.greatest(*_PAIR).alias("user_b"))
         .agg(
@@ -79,18 +77,28 @@ def co_sharing_pairs(post_videos: DataFrame, within: timedelta, min_videos: int)
     )
 
 
-def _reaches(cells: DataFrame, within: timedelta) -> DataFrame:
-    """The span of time that is close to a ``partner``'s cell, under each slot that it can touch.
+def _cells(postings: DataFrame) -> DataFrame:
+    """Each ``cell`` with its first and last time and its ``account``.
 
-    A cell is shorter than ``within``, so every moment of the span is close to one of its ends.
+    Accounts compare by how busy they are. A pair is always looked up from its less busy side, so
+    an account that posts all day is not read once for each of its partners.
     """
-    return cells.select(
-        F.col("user_id").alias("partner"),
-        "video_id",
-        F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"),
-        (F.col("first") - F.lit(within)).alias("reach_from"),
-        (F.col("last") + F.lit(within)).alias("reach_to"),
+    spans = postings.groupBy(*_CELL).agg(
+        F.min("posted_at").alias("first"), F.max("posted_at").alias("last")
     )
+    accounts = postings.groupBy("user_id").agg(row_count().alias("postings"))
+    cell = F.struct(F.struct("postings", "user_id").alias("account"), "slot", "first", "last")
+    return salted_join(spans, accounts, ["user_id"]).select(*_CELL, cell.alias("cell"))
+
+
+def _with_adjacent_slots(cells: DataFrame) -> DataFrame:
+    """Each cell as ``a``, under every slot in which a close posting can lie."""
+    slots = F.sequence(F.col("slot") - 1, F.col("slot") + 1)
+    return cells.withColumnRenamed("cell", "a").withColumn("slot", F.explode(slots))
+
+
+def _as_partner(cells: DataFrame) -> DataFrame:
+    return cells.withColumnsRenamed({"user_id": "partner", "cell": "b"})
 
 
 def _most_crowded_videos(cells: DataFrame, per_account: int) -> DataFrame:
@@ -112,9 +120,26 @@ def _most_crowded_videos(cells: DataFrame, per_account: int) -> DataFrame:
 
 
 def _videos_to_look_up(proposing: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Each proposed pair, in both directions, with the crowded videos of either account."""
-    own = salted_join(proposing.select(*_PAIR).distinct(), crowded, ["user_id"])
-    partners = own.select(
-        F.col("partner").alias("user_id"), F.col("user_id").alias("partner"), "video_id"
-    )
-    return cluster.checkpoint(own.unionByName(partners).distinct())
+    """Each proposed pair with the crowded videos of either account."""
+    pairs = proposing.select("a.account.user_id", "b.account.user_id").toDF(*_PAIR).distinct()
+    ends = pairs.withColumn("end", F.explode(F.array(*_PAIR)))
+    videos = salted_join(ends, crowded.toDF("end", "video_id"), ["end"])
+    return cluster.checkpoint(videos.drop("end").distinct())
+
+
+def _reaches(meetings: DataFrame, within: timedelta) -> DataFrame:
+    """Both cells of each meeting, each with the span of time that is close to the other.
+
+    A cell is shorter than ``within``, so every moment of that span is close to one of its ends.
+    """
+
+    def reach(own: str, other: str) -> Column:
+        return F.struct(
+            F.col(f"{own}.account.user_id").alias("user_id"),
+            F.col(f"{own}.slot").alias("slot"),
+            F.col(f"{other}.account.user_id").alias("partner"),
+            (F.col(f"{other}.first") - F.lit(within)).alias("reach_from"),
+            (F.col(f"{other}.last") + F.lit(within)).alias("reach_to"),
+        )
+
+    return meetings.select("video_id", F.inline(F.array(reach("a", "b"), reach("b", "a"))))

@@ -75,8 +75,15 @@ class LinkRules:
         return url_parameter(url, self.id_parameter)
 
     def watch_id(self, url: Column) -> Column:
-        """The uncut id of a watch link; null for any other URL."""
-        return F.when(self.is_watch_link(url), self.parameter_id(url))
+        """The uncut id of a watch link; null for any other URL.
+
+        Most watch links start their query with the id and need no decoding. One pattern reads
+        those at a fraction of the parser's cost, and the parser reads all others.
+        """
+        host, name = re.escape(self.watch_host), re.escape(self.id_parameter)
+        plain = rf"\Ahttps?://{host}/\w*+\?{name}=([\w-]++)(?:&[\w&=.-]*+)?\z"
+        parsed = F.when(self.is_watch_link(url), self.parameter_id(url))
+        return F.coalesce(F.nullif(F.regexp_extract(url, plain, 1), F.lit("")), parsed)
 
     def short_id(self, url: Column) -> Column:
         """The id of a short link: its path without slashes, cut. Null for any other URL."""

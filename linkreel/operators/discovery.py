@@ -27,8 +27,11 @@ def identified(mentions: DataFrame) -> DataFrame:
 def link_mentions(links: DataFrame, rules: LinkRules) -> DataFrame:
     """The checked links that led to the watch host, with their uncut ``video_id``."""
     url = F.col("validated_url")
-    watch_links = links.where(rules.is_watch_link(url))
-    return watch_links.withColumn("video_id", evaluated_once(rules.parameter_id(url)))
+    return (
+        links.where(url.contains(rules.watch_host))
+        .withColumn("video_id", evaluated_once(rules.watch_id(url)))
+        .where(F.col("video_id").isNotNull() | rules.is_watch_link(url))
+    )
 
 
 def shares(links: DataFrame, rules: LinkRules) -> DataFrame:
@@ -87,14 +90,17 @@ def posted_link_mentions(links: DataFrame, rules: LinkRules) -> DataFrame:
     """
     url = F.col("url")
 
-    def outcome(rule_met: Column, video_id: Column) -> Column:
-        return F.struct(rule_met.alias("rule_met"), video_id.alias("video_id"))
+    def outcome(rule: str, video_id: Column) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), video_id.alias("video_id"))
 
-    outcomes = F.array(
-        F.when(rules.is_watch_link(url), outcome(F.lit(True), rules.cut(rules.parameter_id(url)))),
-        outcome(rules.is_short_link(url), rules.short_id(url)),
+    both = F.array(
+        outcome("watch", rules.cut(rules.watch_id(url))), outcome("short", rules.short_id(url))
+    )
+    is_met = F.when(F.col("rule") == "watch", rules.is_watch_link(url)).otherwise(
+        rules.is_short_link(url)
     )
-    return links.select("*", F.inline(outcomes)).where("rule_met").drop("rule_met")
+    outcomes = links.select("*", F.inline(both))
+    return outcomes.where(F.col("video_id").isNotNull() | is_met).drop("rule")
 
 
 def post_mentions(posts: DataFrame, rules: LinkRules) -> DataFrame:

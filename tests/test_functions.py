@@ -1,5 +1,6 @@
 """URL, time and text expressions on odd input."""
 
+import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -46,6 +47,19 @@ def test_watch_ids(spark):
     assert evaluate(spark, expected, "string", LinkRules().watch_id) == expected
 
 
+def test_the_pattern_for_plain_links_agrees_with_the_parser(spark):
+    draw = random.Random(0)
+    pieces = ["v=", "v=a", "a-_1", "&", "&", ".", "=", "?", "#", "/", "%41", "%", "+", " ", "\n", "é"]
+    starts = [f"{W}/watch?v=", f"{W}/?", f"{W}/", W, "http://wwwXvideos.example/watch?v="]
+    links = {draw.choice(starts) + "".join(draw.choices(pieces, k=n % 5)) for n in range(20_000)}
+    rules = LinkRules()
+
+    def parsed(url):
+        return F.when(rules.is_watch_link(url), rules.parameter_id(url))
+
+    assert evaluate(spark, links, "string", rules.watch_id) == evaluate(spark, links, "string", parsed)
+
+
 def test_short_ids(spark):
     expected = {
         "https://vd.example/BBBBBBBBBB2?t=3": "BBBBBBBBBB2",
