@@ -33,8 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/linkreel-{label}-{uuid4().hex}"
+    """A path that nothing has used yet, in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/linkreel-{application}/{label}-{uuid4().hex}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -47,7 +48,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """A scan over all cores, for costly work per row. One that has enough splits is left alone."""
+    """A table or checkpoint over all cores, for costly work per row. A large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
@@ -73,6 +74,18 @@ def checkpoint_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return saved, totals["rows"]
 
 
+def save_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `checkpoint_with_count`, but as a table, whose true size the planner knows.
+
+    Loops that join their state with itself need this. A checkpoint hands on the size estimate of
+    its plan, whose digits would double with every pass until planning took longer than the work.
+    """
+    spark, observation = rows.sparkSession, Observation()
+    path = work_folder(spark, "pass")
+    rows.observe(observation, row_count().alias("rows")).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get["rows"]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not executors have it installed."""
     context = spark.sparkContext

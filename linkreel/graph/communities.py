@@ -28,7 +28,7 @@ def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.02) -> Da
     levels = [nodes.select("node", F.col("node").alias("label"))]
     while edge_count:
         labels = _move_nodes(graph, edge_count, nodes, total_weight, sweeps)
-        graph, edge_count = cluster.checkpoint_with_count(contract(graph, edge_count, labels))
+        graph, edge_count = cluster.save_with_count(contract(graph, edge_count, labels))
         previous = modularity
         nodes, modularity = _volumes(graph, total_weight)
         if modularity > previous:

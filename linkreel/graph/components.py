@@ -1,13 +1,21 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkreel import cluster
-from linkreel.graph.edges import compose, contract, describe_groups, undirected
+from linkreel.graph.edges import compose, contract, describe_groups
 from linkreel.inputs import Inputs
 from linkreel.operators.discovery import related_edges
 
+# The most edges that a task holds in memory at a time.
+EDGES_PER_CHUNK = 1_000_000
+
 
 def related_components(spark: SparkSession, location: str) -> DataFrame:
     """The islands of the related-video graph, which a crawl from elsewhere never reaches."""
@@ -18,22 +26,55 @@ def related_components(spark: SparkSession, location: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with a ``label`` that it shares with exactly the nodes connected to it.
 
-    In each pass a node takes the name that draws the lowest hash among itself and its neighbours,
-    and equal names merge. The graph shrinks by a constant factor, so even a long chain needs only
-    a logarithmic number of passes.
+    In each pass every node draws a lot, takes the name of the lowest one that some task sees it
+    connected to, and equal names merge. That is at worst a neighbour, which already shrinks the
+    graph by a constant factor, so even a long chain needs only a logarithmic number of passes.
     """
-    graph, edge_count = cluster.checkpoint_with_count(undirected(edges))
-    most_nodes = edge_count
+    cluster.ship_package(edges.sparkSession)
+    graph, edge_count = cluster.checkpoint_with_count(edges.withColumn("weight", F.lit(1)))
+    most_nodes = 2 * edge_count
     levels: list[DataFrame] = []
     while edge_count or not levels:
-        lowest = F.min(F.least(_draw("source", len(levels)), _draw("target", len(levels))))
-        labels = graph.groupBy(F.col("source").alias("node")).agg(lowest["name"].alias("label"))
-        levels.append(cluster.checkpoint(labels))
-        graph, edge_count = cluster.checkpoint_with_count(
+        levels.append(cluster.checkpoint(_lowest_connected(graph, pass_no=len(levels))))
+        graph, edge_count = cluster.save_with_count(
             contract(graph, edge_count, levels[-1]).where(F.col("source") != F.col("target"))
         )
     return compose(levels, most_nodes)
 
 
-def _draw(end: str, pass_no: int) -> Column:
-    return F.struct(F.xxhash64(end, F.lit(pass_no)).alias("lot"), F.col(end).alias("name"))
+def _lowest_connected(graph: DataFrame, pass_no: int) -> DataFrame:
+    ends = ("source", "target")
+    drawn = graph.select(*ends, *(F.xxhash64(e, F.lit(pass_no)).alias(f"{e}_lot") for e in ends))
+    name = graph.schema["source"].dataType.simpleString()
+    seen = drawn.mapInArrow(_label_chunks, f"node {name}, lot bigint, label {name}")
+    return seen.groupBy("node").agg(F.min_by("label", "lot").alias("label"))
+
+
+def _label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk: list[pa.RecordBatch] = []
+    for batch in batches:
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= EDGES_PER_CHUNK:
+            yield _label_chunk(pa.Table.from_batches(chunk))
+            chunk = []
+    if chunk:
+        yield _label_chunk(pa.Table.from_batches(chunk))
+
+
+def _label_chunk(edges: pa.Table) -> pa.RecordBatch:
+    """Each node of some edges with the lowest lot, and its node, that they connect it to."""
+    source_end = edges.select(["source", "source_lot"]).rename_columns(["node", "lot"])
+    target_end = edges.select(["target", "target_lot"]).rename_columns(["node", "lot"])
+    ends = pa.concat_tables([source_end, target_end])
+    nodes = ends.group_by(["node", "lot"], use_threads=False).aggregate([]).sort_by("lot")
+    sources, targets = pc.index_in(ends["node"], nodes["node"]).to_numpy().reshape(2, -1)
+
+    # Nodes are numbered by lot. Each step hangs roots below lower ones and flattens the trees.
+    roots = np.arange(len(nodes))
+    while (roots[sources] != roots[targets]).any():
+        pairs = roots[sources], roots[targets]
+        np.minimum.at(roots, np.maximum(*pairs), np.minimum(*pairs))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    columns = [nodes["node"], nodes["lot"].take(roots), nodes["node"].take(roots)]
+    return pa.record_batch([column.combine_chunks() for column in columns], ["node", "lot", "label"])

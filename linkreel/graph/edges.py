@@ -30,7 +30,7 @@ def undirected(edges: DataFrame) -> DataFrame:
 def sender(edges: DataFrame, edge_count: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins per-``node`` values to the checkpointed edges that leave the node.
 
-    The edges are salted, shuffled and cached once, so each pass shuffles only the values.
+    The edges are salted, shuffled, sorted and cached once, so a pass moves only the values.
     """
     salting = Salting.of(edges, ["source"], at_most=edge_count)
     keys = salting.join_keys
@@ -38,7 +38,7 @@ def sender(edges: DataFrame, edge_count: int) -> Iterator[Callable[[DataFrame],
 
     def send(values: DataFrame) -> DataFrame:
         copied = salting.copy(values.withColumnRenamed("node", "source"))
-        return laid_out.join(copied, keys).drop("salt")
+        return laid_out.join(copied.hint("merge"), keys).drop("salt")
 
     try:
         yield send

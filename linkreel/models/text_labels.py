@@ -50,7 +50,7 @@ def train(examples: DataFrame, model_path: str) -> DataFrame:
     No prediction has seen its own video's label.
     """
     spark = examples.sparkSession
-    examples = cluster.checkpoint(examples)
+    examples = cluster.spread(cluster.checkpoint(examples))
     naive_bayes.fit(examples).write.parquet(f"{model_path}/counts")
     predictions, metrics = cluster.checkpoint_with_totals(
         naive_bayes.predict(spark.read.parquet(f"{model_path}/counts"), examples),

@@ -20,10 +20,11 @@ def groups(labels) -> set[frozenset]:
     return set(map(frozenset, members.values()))
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     chain = [(f"c{n:03d}", f"c{n + 1:03d}")[:: 1 if n % 3 else -1] for n in range(200)]
     hub, pair = [(f"s{n}", "hub") for n in range(50)], [("", "x"), ("x", "")]
-    labels = components.connected_components(frame(spark, chain + hub + pair, EDGES))
+    labels = components.connected_components(frame(spark, chain + hub + pair, EDGES).repartition(8))
     assert groups(labels) == {frozenset(sum(part, ())) for part in (chain, hub, pair)}
 
 
