@@ -55,6 +55,7 @@ def category_language_rollup(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _hits_with_shares(inputs: Inputs, *columns: str) -> DataFrame:
-    shares = inputs.link_videos().groupBy("video_id").agg(F.count_distinct("link_id").alias("shares"))
+    links = inputs.link_videos()
+    shares = links.groupBy("video_id").agg(F.count_distinct("link_id").alias("shares"))
     hits = inputs.current_hits(*columns).join(shares, "video_id", "left")
     return cluster.checkpoint(hits.fillna({"shares": 0}))

@@ -129,8 +129,8 @@ def _texts(videos: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     """``text``, a greater ``other_text`` and their exact ``similarity``, if that is high enough."""
     cluster.ship_package(texts.sparkSession)
-    keys = Banding.for_threshold(threshold).keys(F.col("words"))
-    signed = cluster.checkpoint(texts.select("text", F.size("words").alias("size"), keys.alias("keys")))
+    keys = Banding.for_threshold(threshold).keys(F.col("words")).alias("keys")
+    signed = cluster.checkpoint(texts.select("text", F.size("words").alias("size"), keys))
     banded = signed.select(F.explode("keys").alias("band"), "text", "size")
     size_ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
     proposed = (

@@ -45,9 +45,8 @@ def list_churn(related: DataFrame) -> DataFrame:
     Lists are compared entry by entry through joins, and never gathered into one row.
     """
     crawl = ["origin_video_id", "retrieved_at"]
-    entries, entry_count = cluster.checkpoint_with_count(
-        discovery.related_mentions(related).dropna(subset=crawl).select(*crawl, "video_id").distinct()
-    )
+    crawled = discovery.related_mentions(related).dropna(subset=crawl).select(*crawl, "video_id")
+    entries, entry_count = cluster.checkpoint_with_count(crawled.distinct())
     sizes = entries.groupBy(*crawl).agg(F.count("video_id").alias("size"))
     recrawls = cluster.checkpoint(
         OrderedRows.of(sizes, ["origin_video_id"], ["retrieved_at"])

@@ -35,7 +35,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("linkreel").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"linkreel {options.name}").getOrCreate()
+    spark = SparkSession.getActiveSession() or (
+        SparkSession.builder.appName(f"linkreel {options.name}")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     try:
         result = options.command(spark, options)
     except (ConfigError, MissingTableError) as error:
@@ -56,7 +60,8 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild a lost primary store from the whole source history."""
     inputs = Inputs.open(spark, options.config)
-    return backfill(inputs.primary_mentions(), inputs.store(PRIMARY), inputs.lookup(), options.state)
+    store = inputs.store(PRIMARY)
+    return backfill(inputs.primary_mentions(), store, inputs.lookup(), options.state)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

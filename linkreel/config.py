@@ -3,7 +3,6 @@
 It holds no secret: the keys are in the table that it names as ``api_keys``.
 """
 
-import json
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Any
@@ -101,7 +100,7 @@ def read_settings(spark: SparkSession, location: str) -> dict[str, Any]:
     if not files.exists(spark, location):
         raise ConfigError(f"there is no configuration at {location}")
     try:
-        settings = json.loads(files.read_text(spark, location))
+        settings = files.read_json(spark, location)
     except ValueError as error:
         raise ConfigError(f"{location} is not JSON: {error}") from error
     if not isinstance(settings, dict):

@@ -76,5 +76,5 @@ def _label_chunk(edges: pa.Table) -> pa.RecordBatch:
         np.minimum.at(roots, np.maximum(*pairs), np.minimum(*pairs))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    columns = [nodes["node"], nodes["lot"].take(roots), nodes["node"].take(roots)]
-    return pa.record_batch([column.combine_chunks() for column in columns], ["node", "lot", "label"])
+    names, lots = nodes["node"].combine_chunks(), nodes["lot"].combine_chunks()
+    return pa.record_batch({"node": names, "lot": lots.take(roots), "label": names.take(roots)})

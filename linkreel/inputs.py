@@ -1,5 +1,6 @@
 """The tables, stores and service of a deployment, and the DataFrames that many jobs start from."""
 
+import os
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
@@ -30,8 +31,9 @@ class Inputs:
     config: Config
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> "Inputs":
+    def open(cls, spark: SparkSession, location: str | os.PathLike) -> "Inputs":
         """Open a deployment by its ``.json`` configuration, or a snapshot by its folder."""
+        location = os.fspath(location)
         if location.endswith(".json"):
             return cls(spark, Config.parse(read_settings(spark, location)))
         return cls(spark, Config.for_snapshot(location))
@@ -176,6 +178,10 @@ class Inputs:
         """The primary candidates that the primary store lacks."""
         return worklists.not_held(self.primary_candidates(), self.stored(schemas.PRIMARY))
 
+    def prioritized_worklist(self) -> DataFrame:
+        """The ids of the primary worklist with a ``priority``, the most mentioned first."""
+        return worklists.prioritize(self.primary_mentions(), self.stored(schemas.PRIMARY))
+
     def complementary_candidates(self) -> DataFrame:
         """Each id, null included, that the links in posts give."""
         return discovery.post_mentions(self.posts(), self.rules).select("video_id").distinct()

@@ -8,7 +8,6 @@ Labelled videos are split into folds. The model that scores a fold sees none of
 neither as targets nor inside any rate. Pending videos are scored by a final model that sees all.
 """
 
-import json
 import math
 from dataclasses import asdict, dataclass
 
@@ -32,6 +31,8 @@ _FOLDS = 4
 _PENDING = _FOLDS
 _KINDS = ("shortener", "listed_by", "own_list", "account")
 _SMOOTHING_VIDEOS = 6.0
+# The value of this rare flag is large, so that the penalty on weights does not mute it.
+_MALFORMED_ID = 4.0
 
 
 @dataclass(frozen=True)
@@ -58,52 +59,42 @@ def predict_unavailable(
 
 
 def train(mentions: DataFrame, labels: DataFrame, rules: LinkRules, model_path: str) -> DataFrame:
-    """Score every mentioned video, and save the final model and its quality to a new folder."""
+    """Score every mentioned video, and save the final model and its quality to a new folder.
+
+    ``labels`` has ``is_tombstone`` for each stored ``video_id``. Model ``k`` scores fold ``k``.
+    """
     spark = mentions.sparkSession
-    label, fold = F.col("is_tombstone"), F.col("fold")
-    own_fold = F.when(label.isNull(), _PENDING).otherwise(F.pmod(F.hash("video_id"), F.lit(_FOLDS)))
-    labelled = salted_join(_contexts(mentions), labels.select("video_id", label), ["video_id"], "left")
-    members, totals = cluster.checkpoint_with_totals(
-        labelled.withColumn("fold", own_fold), rows=row_count()
-    )
-    # One row of counts per fold.
-    overall = members.select("video_id", label, fold).distinct().agg(_counts_per_model()).first()[0]
-    base_rates = [(count.tombstones + 1) / (count.videos + 2) for count in overall]
+    members, member_count = cluster.checkpoint_with_count(_with_folds(_contexts(mentions), labels))
+    videos = members.select("video_id", "is_tombstone", "fold").distinct()
+    totals = videos.agg(_counts_per_model()).first().counts
+    base_rates = [(total.tombstones + 1) / (total.videos + 2) for total in totals]
     counts = cluster.checkpoint(
-        members.dropna(subset="context").groupBy("context").agg(_counts_per_model().alias("counts"))
-    )
-
-    per_model = salted_join(members, counts, ["context"], "left", fact_count=totals["rows"]).select(
-        "*", F.posexplode(F.lit(base_rates)).alias("model", "base_rate")
+        members.dropna(subset="context").groupBy("context").agg(_counts_per_model())
     )
-    count = F.col("counts")[F.col("model")]
-    is_counted = label.isNotNull() & (fold != F.col("model"))
-    without_own = per_model.withColumns(
-        {
-            "videos": count["videos"] - is_counted.cast("int"),
-            "tombstones": count["tombstones"] - (is_counted & label).cast("int"),
-        }
+    counted = salted_join(members, counts, ["context"], "left", fact_count=member_count)
+    examples = cluster.checkpoint(
+        _features(_as_each_model_sees(counted, base_rates), rules, "is_tombstone", "fold", "model")
     )
-    examples = cluster.checkpoint(_features(without_own, rules, "is_tombstone", "fold", "model"))
 
+    trainable = examples.where(_is_seen_by_model())
     models = [
-        _fit(examples.where(is_counted & (F.col("model") == model)), rate, *overall[model])
-        for model, rate in enumerate(base_rates)
+        _fit(trainable.where(F.col("model") == number), base_rate, *totals[number])
+        for number, base_rate in enumerate(base_rates)
     ]
-    risk = F.array(*(weights.risk(F.col("features")) for weights in models))[fold]
-    scored = examples.where(fold == F.col("model")).select("video_id", label, risk.alias("risk"))
+    risk = F.array(*(model.risk(F.col("features")) for model in models))[F.col("model")]
+    scored = examples.where("fold = model").select("video_id", "is_tombstone", risk.alias("risk"))
 
     final_counts = counts.select("context", F.col("counts")[_PENDING].alias("count"))
     final_counts.select("context", "count.*").write.parquet(f"{model_path}/contexts")
-    files.create(spark, f"{model_path}/weights.json", json.dumps(asdict(models[_PENDING])).encode())
-    save_metrics(spark, model_path, _quality(scored.where(label.isNotNull())))
+    files.create_json(spark, f"{model_path}/weights.json", asdict(models[_PENDING]))
+    save_metrics(spark, model_path, _quality(scored.dropna()))
     return scored
 
 
 def score_pending(mentions: DataFrame, rules: LinkRules, model_path: str) -> DataFrame:
     """``video_id`` and ``risk`` for mentioned videos whose labels a saved model never saw."""
     spark = mentions.sparkSession
-    weights = Weights(**json.loads(files.read_text(spark, f"{model_path}/weights.json")))
+    weights = Weights(**files.read_json(spark, f"{model_path}/weights.json"))
     counts = spark.read.parquet(f"{model_path}/contexts")
     members = salted_join(_contexts(mentions), counts, ["context"], "left")
     examples = _features(members.withColumn("base_rate", F.lit(weights.base_rate)), rules)
@@ -142,6 +133,29 @@ def _contexts(mentions: DataFrame) -> DataFrame:
     return mentioned.unionByName(own_lists)
 
 
+def _with_folds(members: DataFrame, labels: DataFrame) -> DataFrame:
+    label = F.col("is_tombstone")
+    fold = F.when(label.isNull(), _PENDING).otherwise(F.pmod(F.hash("video_id"), F.lit(_FOLDS)))
+    labelled = salted_join(members, labels.select("video_id", label), ["video_id"], "left")
+    return labelled.withColumn("fold", fold)
+
+
+def _is_seen_by_model() -> Column:
+    return F.col("is_tombstone").isNotNull() & (F.col("fold") != F.col("model"))
+
+
+def _as_each_model_sees(counted: DataFrame, base_rates: list[float]) -> DataFrame:
+    """Each membership once per ``model``, with the context's counts less the video's own label."""
+    count, is_counted = F.col("counts")[F.col("model")], _is_seen_by_model()
+    per_model = counted.select("*", F.posexplode(F.lit(base_rates)).alias("model", "base_rate"))
+    return per_model.withColumns(
+        {
+            "videos": count["videos"] - is_counted.cast("int"),
+            "tombstones": count["tombstones"] - (is_counted & F.col("is_tombstone")).cast("int"),
+        }
+    )
+
+
 def _counts_per_model() -> Column:
     """An aggregate: for each model, the labelled ``videos`` and the ``tombstones`` it may see."""
     label = F.col("is_tombstone")
@@ -152,7 +166,7 @@ def _counts_per_model() -> Column:
             F.count_if(visible & label).alias("tombstones"),
         )
 
-    return F.array(*(counts(F.col("fold") != model) for model in range(_FOLDS + 1)))
+    return F.array(*(counts(F.col("fold") != model) for model in range(_FOLDS + 1))).alias("counts")
 
 
 def _features(members: DataFrame, rules: LinkRules, *kept: str) -> DataFrame:
@@ -162,7 +176,7 @@ def _features(members: DataFrame, rules: LinkRules, *kept: str) -> DataFrame:
     evidence = F.log1p(tombstones / (_SMOOTHING_VIDEOS * base_rate)) - F.log1p(
         (videos - tombstones) / (_SMOOTHING_VIDEOS * (1 - base_rate))
     )
-    features = [(~rules.is_well_formed(F.col("video_id"))).cast("double") * 4]
+    features = [F.when(~rules.is_well_formed(F.col("video_id")), _MALFORMED_ID)]
     for kind in _KINDS:
         mentions = F.when(F.col("kind") == kind, F.col("mentions"))
         total = F.sum(mentions * F.col("evidence"))

@@ -1,6 +1,5 @@
 """A model's quality on held-out labels, logged and kept beside the model."""
 
-import json
 import logging
 from typing import Any
 
@@ -14,9 +13,9 @@ logger = logging.getLogger(__name__)
 def save_metrics(spark: SparkSession, model_path: str, metrics: dict[str, Any]) -> None:
     """Log the figures and write them into the model's folder."""
     logger.info("Model at %s: %s", model_path, metrics)
-    files.create(spark, f"{model_path}/metrics.json", json.dumps(metrics).encode())
+    files.create_json(spark, f"{model_path}/metrics.json", metrics)
 
 
 def read_metrics(spark: SparkSession, model_path: str) -> dict[str, Any]:
     """The figures that were saved with a model."""
-    return json.loads(files.read_text(spark, f"{model_path}/metrics.json"))
+    return files.read_json(spark, f"{model_path}/metrics.json")

@@ -35,13 +35,14 @@ def fit(examples: DataFrame) -> DataFrame:
     )
     if totals["labels"] > MAX_LABELS:
         raise ValueError(f"{totals['labels']} different labels are too many to be classes")
+    counts = F.sort_array(F.collect_list(F.struct("label", "videos", "label_videos")))
     return (
         _feature_rows(labelled)
         .groupBy("feature", "label")
         .agg(row_count().alias("videos"))
         .join(F.broadcast(labels), "label")
         .groupBy("feature")
-        .agg(F.sort_array(F.collect_list(F.struct("label", "videos", "label_videos"))).alias("counts"))
+        .agg(counts.alias("counts"))
         .withColumn("all_videos", F.lit(totals["videos"]).cast("long"))
     )
 

@@ -10,9 +10,12 @@ from linkreel.models import naive_bayes
 from linkreel.models.metrics import save_metrics
 
 
-def predict_category(spark: SparkSession, location: str, model_path: str | None = None) -> DataFrame:
+def predict_category(
+    spark: SparkSession, location: str, model_path: str | None = None
+) -> DataFrame:
     """Each collected video's category as its text suggests, to fill gaps and flag misfiled ones."""
-    videos = Inputs.open(spark, location).current_hits("category_id", "title", "description", "tags")
+    inputs = Inputs.open(spark, location)
+    videos = inputs.current_hits("category_id", "title", "description", "tags")
     model_path = model_path or cluster.work_folder(spark, "category-model")
     predictions = train(category_examples(videos), model_path)
     return predictions.toDF("video_id", "category_id", "predicted_category", "confidence")
@@ -69,4 +72,5 @@ def predict_new(examples: DataFrame, model_path: str) -> DataFrame:
 
 
 def _examples(videos: DataFrame, label: Column, features: Column) -> DataFrame:
-    return videos.select("video_id", label.alias("label"), F.array_distinct(features).alias("features"))
+    distinct = F.array_distinct(features)
+    return videos.select("video_id", label.alias("label"), distinct.alias("features"))

@@ -84,7 +84,7 @@ def _vocabulary(worded: DataFrame, video_count: int) -> list[str]:
 def _one_row_per_topic(mixes: DataFrame, leading_words: list[str]) -> DataFrame:
     greatest = F.array_max("mix")
     main = F.when(greatest > F.array_min("mix"), F.array_position("mix", greatest) - 1)
-    rows = mixes.select("video_id", main.alias("main"), F.posexplode("mix").alias("topic", "weight"))
+    rows = mixes.withColumn("main", main).select("*", F.posexplode("mix").alias("topic", "weight"))
     return rows.select(
         "video_id",
         "topic",

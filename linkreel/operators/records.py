@@ -108,20 +108,21 @@ def _hit_line(item: Column, published: Column, stamp: Column) -> Column:
     def member(name: str, text: Column) -> Column:
         return F.concat(F.lit(f'"{name}":"'), text, F.lit('"'))
 
+    stored_time = times.normalize_service_time(published)
     as_sent = member("publishedAt", published)
     is_plain = item.contains(as_sent) & (
         F.regexp_count(item, F.lit('"(publishedAt|retrieved_at)":')) == 1
     )
-    edited = F.replace(item, as_sent, member("publishedAt", times.normalize_service_time(published)))
+    edited = F.replace(item, as_sent, member("publishedAt", stored_time))
     opening = F.concat(F.lit("{"), member("retrieved_at", stamp), F.lit(","))
     in_place = F.concat(opening, F.substr(edited, F.lit(2)))
-    return F.when(is_plain, in_place).otherwise(_rebuilt_hit_line(item, published, stamp))
+    return F.when(is_plain, in_place).otherwise(_rebuilt_hit_line(item, stored_time, stamp))
 
 
-def _rebuilt_hit_line(item: Column, published: Column, stamp: Column) -> Column:
+def _rebuilt_hit_line(item: Column, stored_time: Column, stamp: Column) -> Column:
     as_sent = F.from_json(item, "map<string,variant>")
     snippet = documents.members(as_sent["snippet"])
-    normalized = documents.with_members(snippet, publishedAt=times.normalize_service_time(published))
+    normalized = documents.with_members(snippet, publishedAt=stored_time)
     edited = F.when(
         documents.json_type(snippet["publishedAt"]) == "string",
         documents.with_members(as_sent, snippet=F.to_variant_object(normalized)),

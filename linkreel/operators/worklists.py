@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkreel.functions.urls import LinkRules
 from linkreel.operators import discovery
+from linkreel.operators.ordered import with_position
 
 # The sources that a primary worklist flags. No table feeds ``post_search``, so it is always 0.
 SOURCE_FLAGS = ("post_stream", "related_video", "post_search")
@@ -64,6 +65,21 @@ def not_in(candidates: DataFrame, *stores: DataFrame) -> DataFrame:
     return unmatched.where(nothing_stored | (all_stored_have_ids & has_id))
 
 
+def prioritize(mentions: DataFrame, *stores: DataFrame) -> DataFrame:
+    """The mentioned ids that are not held, numbered by ``shares``, then ``origins``, then id.
+
+    Each mention has either a ``link_id`` or an ``origin_video_id``.
+    """
+    counted = (
+        mentions.select("video_id", "link_id", "origin_video_id")
+        .distinct()
+        .groupBy("video_id")
+        .agg(F.count("link_id").alias("shares"), F.count("origin_video_id").alias("origins"))
+    )
+    order = [F.desc("shares"), F.desc("origins"), "video_id"]
+    return with_position(not_held(counted, *stores), "priority", order)
+
+
 def count_videos(videos: DataFrame) -> DataFrame:
     """One row with ``video_count``, the exact number of distinct non-null ids."""
     return videos.agg(F.count_distinct("video_id").alias("video_count"))

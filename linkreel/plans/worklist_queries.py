@@ -11,7 +11,6 @@ from linkreel.functions import text, urls
 from linkreel.functions.columns import row_count
 from linkreel.inputs import Inputs
 from linkreel.operators import discovery, worklists
-from linkreel.operators.ordered import with_position
 from linkreel.sources import worklist_csv
 from linkreel.sources.schemas import COMPLEMENTARY, PRIMARY
 
@@ -91,16 +90,7 @@ def worklist_csv_roundtrip(spark: SparkSession, location: str) -> DataFrame:
 
 def prioritized_worklist(spark: SparkSession, location: str) -> DataFrame:
     """The primary worklist numbered by shares, then listing origins, for when quota is short."""
-    inputs = Inputs.open(spark, location)
-    mentioned = (
-        inputs.primary_mentions()
-        .select("video_id", "link_id", "origin_video_id")
-        .distinct()
-        .groupBy("video_id")
-        .agg(F.count("link_id").alias("shares"), F.count("origin_video_id").alias("origins"))
-    )
-    pending = worklists.not_held(mentioned, inputs.stored(PRIMARY))
-    return with_position(pending, "priority", [F.desc("shares"), F.desc("origins"), "video_id"])
+    return Inputs.open(spark, location).prioritized_worklist()
 
 
 def description_worklist(spark: SparkSession, location: str) -> DataFrame:

@@ -5,7 +5,6 @@ It is a blocked Bloom filter (Putze, Sanders and Singler, 2007) kept as a table
 it is a join. It never has to fit on one machine.
 """
 
-import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +26,8 @@ def approx_seen_filter(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs.open(spark, location)
     path = cluster.work_folder(spark, "seen-filter")
     write_filter(inputs.stored(PRIMARY), path)
-    return mark_maybe_held(discovery.identified(inputs.primary_candidates().select("video_id")), path)
+    candidates = discovery.identified(inputs.primary_candidates()).select("video_id")
+    return mark_maybe_held(candidates, path)
 
 
 def write_filter(stored: DataFrame, path: str) -> None:
@@ -36,14 +36,15 @@ def write_filter(stored: DataFrame, path: str) -> None:
     blocks = max(1, math.ceil(held_count / _IDS_PER_BLOCK))
     words = [F.bit_or(mask).alias(word) for word, mask in _masks().items()]
     held.groupBy(_block(blocks).alias("block")).agg(*words).write.parquet(path)
-    files.create(stored.sparkSession, f"{path}/_layout.json", json.dumps({"blocks": blocks}).encode())
+    files.create_json(stored.sparkSession, f"{path}/_layout.json", {"blocks": blocks})
 
 
 def mark_maybe_held(videos: DataFrame, path: str) -> DataFrame:
     """Add ``maybe_held``, which is false only for a ``video_id`` that the store surely lacks."""
     spark = videos.sparkSession
-    blocks = json.loads(files.read_text(spark, f"{path}/_layout.json"))["blocks"]
-    probed = videos.withColumn("block", _block(blocks)).join(spark.read.parquet(path), "block", "left")
+    blocks = files.read_json(spark, f"{path}/_layout.json")["blocks"]
+    words = spark.read.parquet(path)
+    probed = videos.withColumn("block", _block(blocks)).join(words, "block", "left")
     bits_set = [F.col(word).bitwiseAND(mask).eqNullSafe(mask) for word, mask in _masks().items()]
     return probed.select(*videos.columns, F.least(*bits_set).alias("maybe_held"))
 

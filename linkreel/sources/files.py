@@ -3,10 +3,12 @@
 Only names and markers pass through here; rows are always written by Spark tasks.
 """
 
+import json
 import posixpath
 import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +65,16 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
     move(spark, draft, path)
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
+    return json.loads(read_text(spark, path))
+
+
+def create_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create a small JSON file."""
+    create(spark, path, json.dumps(value).encode())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file within its file system. An existing target is never replaced."""
     file_system, target_path = _resolve(spark, target)

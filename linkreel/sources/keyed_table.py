@@ -1,20 +1,20 @@
 """A Parquet table with one row per key that takes upserts."""
 
-import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linkreel.sources import files
+from linkreel.sources.journal import Journal
 from linkreel.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
 class _Version:
-    number: int = 0
+    number: int
     parts: list[str] = field(default_factory=list)
     batch: str | None = None
 
@@ -74,15 +74,14 @@ class KeyedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{p}" for p in parts))
 
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/versions")
+
     def _version(self) -> _Version:
-        names = files.glob(self.spark, self.path, "versions/*.json")
-        if not names:
-            return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, f"{self.path}/{names[-1]}")))
+        number, entry = self._journal().latest()
+        return _Version(number, **entry)
 
     def _commit(self, base: _Version, kept: list[str], rows: DataFrame, batch: str | None) -> None:
         part = f"parts/{uuid4().hex}"
         rows.write.parquet(f"{self.path}/{part}")
-        version = _Version(base.number + 1, [*kept, part], batch)
-        path = f"{self.path}/versions/{version.number:012d}.json"
-        files.create(self.spark, path, json.dumps(asdict(version)).encode())
+        self._journal().write(base.number + 1, {"parts": [*kept, part], "batch": batch})

@@ -7,7 +7,7 @@ and outer spaces. Spark's defaults would change each of these.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Quoting and line ends of RFC 4180, with nothing trimmed.
+# Quoting as in RFC 4180, with nothing trimmed. A fixed line end keeps those inside ids unchanged.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",

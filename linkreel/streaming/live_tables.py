@@ -114,8 +114,8 @@ def count_hourly_shares(
 
     def count_batch(shares: DataFrame, batch: str) -> None:
         hour = times.floor_time(F.col("shared_at"), timedelta(hours=1)).alias("hour_start")
+        counts = shares.groupBy(hour, "video_id").agg(row_count().alias("shares"))
         # Computed even for a replay that the table skips, or the stream would not save its state.
-        counts = cluster.checkpoint(shares.groupBy(hour, "video_id").agg(row_count().alias("shares")))
-        table.upsert(counts.join(channels, "video_id", "left"), batch)
+        table.upsert(cluster.checkpoint(counts).join(channels, "video_id", "left"), batch)
 
     return runner.for_each_batch(new_shares, count_batch)

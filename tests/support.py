@@ -96,10 +96,9 @@ def write_lines(folder: str, date: str, name: str, lines: list[str]) -> None:
 
 def stored_files(folder: str) -> dict[str, list[str]]:
     """The lines of each data file of a store, read without Spark."""
-    return {
-        f"{path.parent.name}/{path.name}": bz2.decompress(path.read_bytes()).decode().split("\n")[:-1]
-        for path in Path(folder).glob("creation_date=*/[!_.]*")
-    }
+    paths = Path(folder).glob("creation_date=*/[!_.]*")
+    texts = {str(path.relative_to(folder)): bz2.decompress(path.read_bytes()) for path in paths}
+    return {name: [line.decode() for line in text.splitlines()] for name, text in texts.items()}
 
 
 def rows(result: DataFrame, *columns: str) -> Counter:

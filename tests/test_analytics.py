@@ -116,7 +116,7 @@ def test_reports_of_fixed_size_keep_their_rows_without_data(spark, tmp_path, nam
 
 def test_a_pause_of_exactly_the_gap_stays_in_the_burst(spark):
     times = [at(9), at(19), at(19), at(29), at(39.000001), None]
-    shares = frame(spark, [("a", time) for time in times], "video_id string, shared_at timestamp_ntz")
+    shares = frame(spark, [("a", t) for t in times], "video_id string, shared_at timestamp_ntz")
     assert rows(sharing.bursts(shares, timedelta(seconds=10))) == bag(
         ("a", at(9), at(29), 4), ("a", at(39.000001), at(39.000001), 1)
     )
@@ -125,7 +125,9 @@ def test_a_pause_of_exactly_the_gap_stays_in_the_burst(spark):
 @pytest.mark.parametrize("min_videos", [1, 3])
 def test_co_sharing_equals_comparing_all_postings(spark, min_videos):
     draw, within = random.Random(min_videos), timedelta(seconds=5)
-    postings = [(draw.randrange(12), draw.choice("aaabbcde"), at(draw.randrange(90))) for _ in range(220)]
+    postings = [
+        (draw.randrange(12), draw.choice("aaabbcde"), at(draw.randrange(90))) for _ in range(220)
+    ]
     met = {}
     for first, second in combinations(sorted(postings), 2):
         if first[0] != second[0] and first[1] == second[1] and abs(first[2] - second[2]) <= within:
@@ -156,7 +158,8 @@ def uploads(spark):
         ("empty1", None, " ", "x"),
         ("empty2", "", None, "x"),
     ]
-    return frame(spark, videos, "video_id string, title string, description string, channel_id string")
+    schema = "video_id string, title string, description string, channel_id string"
+    return frame(spark, videos, schema)
 
 
 def test_near_duplicates_are_judged_on_whole_word_sets(uploads):

@@ -49,7 +49,8 @@ def test_a_first_run_creates_and_publishes_the_store(inputs, store, service):
 
 
 def test_a_restart_knows_what_an_unpublished_run_stored(inputs, store, service):
-    collect.append_answers(PRIMARY, inputs.primary_worklist(), store, service.lookup(), "2024-01-31")
+    worklist = inputs.primary_worklist()
+    collect.append_answers(PRIMARY, worklist, store, service.lookup(), "2024-01-31")
     before = stored_files(store.path)
     report = collect.collect_primary(inputs, service.lookup())
     assert service.requested_ids() == ["a", "alias", "alias", "garbled", "garbled", "gone"]
@@ -104,11 +105,9 @@ def test_a_large_batch_is_split_into_files_that_each_name_their_count(spark, sto
 
 
 def test_a_backfill_resumes_without_repeating_finished_days(spark, store, service, tmp_path):
-    mentions = frame(
-        spark,
-        [("a", "2024-01-02"), ("a", "2024-01-01"), ("gone", "2024-01-01"), ("garbled", "2024-01-02")],
-        "video_id string, creation_date string",
-    )
+    days = {"2024-01-02": ["a", "garbled"], "2024-01-01": ["a", "gone"]}
+    sightings = [(video_id, day) for day, video_ids in days.items() for video_id in video_ids]
+    mentions = frame(spark, sightings, "video_id string, creation_date string")
     state = str(tmp_path / "state")
     stopping = replace(service, broken_ids=frozenset({"garbled"}))
     with pytest.raises(PythonException):

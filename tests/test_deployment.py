@@ -10,7 +10,18 @@ from linkreel import cli
 from linkreel.config import Config, ConfigError
 from linkreel.plans import run
 from linkreel.sources.store import batch_name
-from tests.support import KEYS, NOON, bag, body, link, rows, snapshot, stored_files, watch, write_table
+from tests.support import (
+    KEYS,
+    NOON,
+    bag,
+    body,
+    link,
+    rows,
+    snapshot,
+    stored_files,
+    watch,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -58,11 +69,12 @@ def test_both_collectors_run_in_order_and_are_logged(spark, settings):
 
 
 def test_a_configured_quota_leaves_the_rest_for_the_next_run(spark, settings, tmp_path):
-    links = [link(number, f"v{number}") for number in range(10)]
+    links = [link(number, f"v{min(number, 9)}") for number in range(11)]
     write_table(Path(settings["tables"]["validated_links"]), "validated_links", links)
     limits = {"quota": {"requests_per_day": 2}, "quota_ledger": str(tmp_path / "ledger")}
     [report] = run.run_collectors(spark, saved(settings | limits))
     assert (report.backlog, report.requested) == (10, 2 * len(KEYS))
+    assert ("v9",) in rows(spark.table(settings["stores"]["primary"]["table"]), "id")
 
 
 def test_missing_settings_are_named_before_any_request(spark, settings):

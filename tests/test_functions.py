@@ -49,7 +49,7 @@ def test_watch_ids(spark):
 
 def test_the_pattern_for_plain_links_agrees_with_the_parser(spark):
     draw = random.Random(0)
-    pieces = ["v=", "v=a", "a-_1", "&", "&", ".", "=", "?", "#", "/", "%41", "%", "+", " ", "\n", "é"]
+    pieces = ["v=", "v=a", "a-_1", "%41", *"&&.=?#/%+ \né"]
     starts = [f"{W}/watch?v=", f"{W}/?", f"{W}/", W, "http://wwwXvideos.example/watch?v="]
     links = {draw.choice(starts) + "".join(draw.choices(pieces, k=n % 5)) for n in range(20_000)}
     rules = LinkRules()
@@ -57,7 +57,8 @@ def test_the_pattern_for_plain_links_agrees_with_the_parser(spark):
     def parsed(url):
         return F.when(rules.is_watch_link(url), rules.parameter_id(url))
 
-    assert evaluate(spark, links, "string", rules.watch_id) == evaluate(spark, links, "string", parsed)
+    expected = evaluate(spark, links, "string", parsed)
+    assert evaluate(spark, links, "string", rules.watch_id) == expected
 
 
 def test_short_ids(spark):
@@ -112,7 +113,8 @@ def test_times_are_cut_and_ignore_daylight_saving(spark):
         datetime(1969, 12, 31, 23, 59, 59, 500000): "1969-12-31 23:59:59.500",
     }
     assert evaluate(spark, expected, "timestamp_ntz", times.format_time) == expected
-    hours = evaluate(spark, expected, "timestamp_ntz", lambda t: times.floor_time(t, timedelta(hours=1)))
+    hour = timedelta(hours=1)
+    hours = evaluate(spark, expected, "timestamp_ntz", lambda t: times.floor_time(t, hour))
     assert hours == {time: time.replace(minute=0, second=0, microsecond=0) for time in expected}
 
 
@@ -139,6 +141,7 @@ def test_seconds_are_cut_toward_zero(spark):
 
 
 def test_words_and_tags(spark):
-    given = frame(spark, [("B, a\tÉ\r\nb,", [" X ", "x", "", None, "\ty"])], "t string, tags array<string>")
+    video = ("B, a\tÉ\r\nb,", [" X ", "x", "", None, "\ty"])
+    given = frame(spark, [video], "t string, tags array<string>")
     words, tags = given.select(text.word_set(F.col("t")), text.tag_set(F.col("tags"))).first()
     assert (words, tags) == (["a", "b,", "é"], ["x", "\ty"])

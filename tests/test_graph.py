@@ -13,6 +13,11 @@ from tests.support import bag, frame, rows, run_sql, table
 EDGES = "source string, target string"
 
 
+def sample_edges(sample) -> list[tuple[str, str]]:
+    edges = run_sql(sample, sql.statement("related_edges")).to_pylist()
+    return [(edge["source"], edge["target"]) for edge in edges]
+
+
 def groups(labels) -> set[frozenset]:
     members = defaultdict(set)
     for node, label in labels.collect():
@@ -45,7 +50,7 @@ def test_pagerank_solves_the_linear_system(spark):
 
 
 def test_sample_pagerank_is_a_fixed_point(spark, sample):
-    edges = [tuple(edge.values()) for edge in run_sql(sample, sql.statement("related_edges")).to_pylist()]
+    edges = sample_edges(sample)
     held = set(run_sql(sample, "SELECT id FROM primary_snippets")["id"].to_pylist())
     ranked = pagerank.related_pagerank(spark, sample).collect()
     scores, degrees = {row.video_id: row.score for row in ranked}, Counter(a for a, _ in edges)
@@ -96,8 +101,7 @@ def test_cliques_with_one_edge_between_them_are_communities(spark):
 
 
 def test_sample_communities_have_high_modularity(spark, sample):
-    edges = run_sql(sample, sql.statement("related_edges")).to_pylist()
-    pairs = {tuple(sorted(edge.values())) for edge in edges}
+    pairs = {tuple(sorted(edge)) for edge in sample_edges(sample)}
     found = communities.related_communities(spark, sample).collect()
     community = {row.video_id: row.community_id for row in found}
     ends = Counter(community[node] for pair in pairs for node in pair)

@@ -23,7 +23,8 @@ def predictions(fitted_on, predicted):
 
 def test_subtracting_a_video_equals_training_without_it(spark):
     draw = random.Random(2)
-    others = [(f"v{n}", draw.choice(["a", "b", "", None]), draw.sample("pqrstu", 3)) for n in range(30)]
+    labels = draw.choices(["a", "b", "", None], k=30)
+    others = [(f"v{n}", label, draw.sample("pqrstu", 3)) for n, label in enumerate(labels)]
     unseen = frame(spark, [("probe", None, ["p", "q", "own"])], EXAMPLES)
     label, confidence = predictions(frame(spark, others, EXAMPLES), unseen)["probe"]
     for own_label in ("a", "unique"):
@@ -43,12 +44,14 @@ def test_sample_categories_beat_the_commonest_one(spark, sample, tmp_path):
     accuracy = sum(row.category_id == row.predicted_category for row in predicted) / labels.total()
     assert accuracy > max(labels.values()) / labels.total() + 0.3
     assert all(row.predicted_category in labels and 0 < row.confidence <= 1 for row in predicted)
-    assert read_metrics(spark, path) == pytest.approx({"labelled": labels.total(), "accuracy": accuracy})
+    metrics = {"labelled": labels.total(), "accuracy": accuracy}
+    assert read_metrics(spark, path) == pytest.approx(metrics)
 
 
 def test_sample_languages_are_learned_and_apply_to_new_videos(spark, sample, tmp_path):
     path = str(tmp_path / "model")
-    declared = text_labels.infer_audio_language(spark, sample, path).dropna(subset="declared_language")
+    inferred = text_labels.infer_audio_language(spark, sample, path)
+    declared = inferred.dropna(subset="declared_language")
     right = declared.where("declared_language = predicted_language")
     assert right.count() > 0.9 * declared.count()
     schema = "video_id string, title string, description string, audio_language string"
@@ -64,10 +67,11 @@ def risks(spark, sample, tmp_path_factory):
 
 def test_sample_risks_rank_tombstones_higher_and_are_calibrated(spark, risks):
     scored, path = risks
-    gone, kept = ([row.risk for row in scored if row.is_tombstone is flag] for flag in (True, False))
+    gone = [row.risk for row in scored if row.is_tombstone]
+    kept = [row.risk for row in scored if row.is_tombstone is False]
     auc = sum((a > b) + (a == b) / 2 for a in gone for b in kept) / len(gone) / len(kept)
     assert auc > 0.65
-    assert sum(gone + kept) / len(gone + kept) == pytest.approx(len(gone) / len(gone + kept), abs=0.03)
+    assert abs(sum(gone + kept) - len(gone)) / len(gone + kept) <= 0.03
     assert read_metrics(spark, path)["auc"] == pytest.approx(auc, abs=0.01)
 
 
@@ -88,7 +92,8 @@ def test_a_videos_risk_does_not_depend_on_its_own_label(spark, sample, risks, tm
 
 
 def test_risks_need_no_tombstone_to_learn_from(spark, tmp_path):
-    folder = snapshot(tmp_path, validated_links=[link(1, "a"), link(2, "")], primary_snippets=[hit("a")])
+    links = [link(1, "a"), link(2, "")]
+    folder = snapshot(tmp_path, validated_links=links, primary_snippets=[hit("a")])
     scored = availability.predict_unavailable(spark, folder)
     assert rows(scored.where("risk BETWEEN 0 AND 1").drop("risk")) == bag(("a", False), ("", None))
 
@@ -101,7 +106,8 @@ def test_topics_separate_videos_with_different_words(spark, tmp_path):
         for n in range(40)
     ]
     schema = "video_id string, title string, description string, tags array<string>"
-    given, path = frame(spark, [*videos, ("blank", None, None, None)], schema), str(tmp_path / "lda")
+    given = frame(spark, [*videos, ("blank", None, None, None)], schema)
+    path = str(tmp_path / "model")
     mixes = topics.topic_mixes(given, topics=2, model_path=path)
     totals = dict(mixes.groupBy("video_id").sum("weight").collect())
     assert totals == pytest.approx(dict.fromkeys([*(video[0] for video in videos), "blank"], 1.0))

@@ -143,7 +143,8 @@ OBJECTS = st.dictionaries(NAMES, VALUES, max_size=3)
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(OBJECTS, OBJECTS), min_size=15, max_size=25))
 def test_lines_keep_arbitrary_members(spark, parts):
-    items = [outer | {"id": "a", "snippet": {"publishedAt": "aTbZ"} | inner} for outer, inner in parts]
+    snippet = {"publishedAt": "aTbZ"}
+    items = [outer | {"id": "a", "snippet": snippet | inner} for outer, inner in parts]
     envelopes = [{"items": items}, *(outer for outer, _ in parts)]
     assert_lines_are_whole(spark, [json.dumps(envelope) for envelope in envelopes])
 
@@ -156,5 +157,6 @@ def test_sample_lines_parse_to_their_answers(spark, sample):
         answer, line = answers[row.requested_id], parse_without_repeats(row.line)
         stamp = answer["answered_at"].isoformat(" ", "milliseconds")
         assert line in expected_lines(row.requested_id, answer["body"], stamp)
-        assert (row.id, row.members, row.retrieved_text) == (line["id"], ",".join(sorted(line)), stamp)
+        assert (row.id, row.retrieved_text) == (line["id"], stamp)
+        assert row.members == ",".join(sorted(line))
         assert row.published_text == line.get("snippet", {}).get("publishedAt")

@@ -64,7 +64,8 @@ def test_heavy_videos_stand_out_from_more_videos_than_there_are_counters(spark):
     given = heavy.union(numbered_ids(spark, 0, 100_000 - sum(counts.values()))).repartition(3)
     found = shares.heavy_videos(given, 0.005, 0.001).collect()
     assert {row.video_id for row in found} == {"viral", ""}
-    assert all(abs(r.shares - counts[r.video_id]) <= 100 and r.total_shares == 100_000 for r in found)
+    assert all(abs(row.shares - counts[row.video_id]) <= 100 for row in found)
+    assert {row.total_shares for row in found} == {100_000}
 
 
 def test_lag_quantiles_have_the_right_rank(spark):

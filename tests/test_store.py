@@ -45,7 +45,8 @@ def test_a_missing_store_is_empty_and_can_be_published(store):
 
 
 def test_every_line_is_either_a_record_or_damaged(store):
-    write_lines(store.path, "2024-01-01", "a b+c.json.bz2", [*DAMAGED, '{"id": ""}', ' {"id": "a"} '])
+    lines = [*DAMAGED, '{"id": ""}', ' {"id": "a"} ']
+    write_lines(store.path, "2024-01-01", "a b+c.json.bz2", lines)
     assert rows(store.records(), "id") == bag(("",), ("a",))
     assert store.records().select("creation_date").count() == 2
     assert rows(damaged_lines(store.lines()), "line", "reason") == bag(*DAMAGED.items())
@@ -82,7 +83,7 @@ def test_typed_records_come_back_unchanged(spark, store):
     thumbnails = {"maxres": {"url": "", "width": 1280, "height": None}}
     in_gap = datetime(2024, 3, 10, 2, 30, 0, 5000)
     written = [
-        hit("a", in_gap, title='"quoted"\r\n 😀', tags=["", None], thumbnails=thumbnails),
+        hit("a", in_gap, title='"quoted"\r\n\u2028😀', tags=["", None], thumbnails=thumbnails),
         hit("", at(0), "", tags=[], publishedAt=datetime(1969, 1, 1)),
         hit("bare"),
         tombstone("gone") | {"creation_date": "2024-01-11"},
@@ -117,7 +118,7 @@ def test_named_files_keep_their_lines_in_the_given_order(spark, store):
 
 
 def test_a_failed_write_shows_nothing(spark, store):
-    failing = lines_of(spark, '{"id": "a"}').withColumn("line", F.raise_error("line").cast("string"))
+    failing = lines_of(spark, "{}").withColumn("line", F.raise_error("line").cast("string"))
     with pytest.raises(SparkRuntimeException):
         store.append_lines(failing)
     assert store.records().count() == 0

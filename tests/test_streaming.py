@@ -66,8 +66,8 @@ def test_each_new_video_is_requested_and_stored_once(spark, feeds, store, servic
     def collector(service):
         def start(inputs, folder, _):
             links = read_feed(spark, "validated_links", inputs.location("validated_links"))
-            runner = StreamRunner(f"{folder}/state")
-            return collectors.collect_linked_videos(links, inputs.rules, store, service.lookup(), runner)
+            lookup, runner = service.lookup(), StreamRunner(f"{folder}/state")
+            return collectors.collect_linked_videos(links, inputs.rules, store, lookup, runner)
 
         return start
 
@@ -123,7 +123,8 @@ def test_an_older_record_never_replaces_a_newer_and_damage_is_kept_once(spark, f
 
 
 def test_redelivered_links_count_once_and_late_ones_in_their_own_hour(spark, feeds, store):
-    store.append_records(table(spark, "primary_snippets", [hit("a", channelId="x"), tombstone("b")]))
+    records = [hit("a", channelId="x"), tombstone("b")]
+    store.append_records(table(spark, "primary_snippets", records))
     first = link(1, "a", shared_at=at(10))
     feeds.deliver(validated_links=[first, link(2, "a", shared_at=at(99 * DAY)), link(3, "a")])
     feeds.run(deployment.hourly_shares)
@@ -144,7 +145,8 @@ def test_shares_and_retrievals_match_whichever_comes_first(spark, feeds, store):
     stored(hit("b", at(100)), hit("a"))
     feeds.run(deployment.share_retrievals)
     feeds.deliver(validated_links=[early, link(2, "b", shared_at=at(100))])
-    stored(hit("b", at(100)), tombstone("a", at(100 + DAY)), hit("a", at(101 + DAY)), hit("a", at(99)))
+    just_outside = [hit("a", at(101 + DAY)), hit("a", at(99))]
+    stored(hit("b", at(100)), tombstone("a", at(100 + DAY)), *just_outside)
     feeds.run(deployment.share_retrievals)
     assert rows(spark.read.parquet(feeds.table)) == bag(
         (1, "a", at(100), at(100 + DAY), True), (2, "b", at(100), at(100), False)

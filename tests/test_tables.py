@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linkreel.inputs import Inputs
 from linkreel.operators import worklists
 from linkreel.sources import worklist_csv
+from linkreel.sources.journal import Journal
 from linkreel.sources.keyed_table import KeyedTable
 from tests.support import bag, frame, rows, snapshot, watch
 
@@ -24,6 +25,16 @@ def totals(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), TOTALS, add_up, max_parts=2)
 
 
+def test_a_journal_finds_its_latest_entry_and_refuses_a_second_writer(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    assert journal.latest() == (0, {})
+    for number in range(1, 19):
+        journal.write(number, {"entry": number})
+        assert journal.latest() == (number, {"entry": number})
+    with pytest.raises(FileExistsError):
+        journal.write(18, {})
+
+
 def test_upserts_merge_and_are_folded(spark, totals):
     assert totals.read().count() == 0
     for number in range(1, 5):
@@ -56,7 +67,8 @@ def test_replaced_rows_win_and_earlier_reads_stay(spark, totals):
 
 def test_sources_may_be_catalog_tables_with_only_the_columns_in_use(spark, tmp_path):
     frame(spark, [(watch("a"),)], "validated_url string").createOrReplaceTempView("bare_links")
-    frame(spark, [({"videoId": "b"},)], "id struct<videoId string>").createOrReplaceTempView("lists")
+    lists = frame(spark, [({"videoId": "b"},)], "id struct<videoId string>")
+    lists.createOrReplaceTempView("lists")
     tables = {"validated_links": "bare_links", "related_videos": "lists"}
     inputs = Inputs.open(spark, snapshot(tmp_path)).with_settings(tables=tables)
     assert rows(inputs.primary_worklist()) == bag(("a", 1, 0, 0), ("b", 0, 1, 0))
@@ -64,7 +76,7 @@ def test_sources_may_be_catalog_tables_with_only_the_columns_in_use(spark, tmp_p
 
 def test_csv_keeps_awkward_ids_for_spark_and_for_other_tools(spark, tmp_path):
     ids = ["", '""', '"', " a ", "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#a", "…😀"]
-    ids += ["video_id", "null", "﻿a", "\ta", "a\x00b"]
+    ids += ["video_id", "null", "\ufeffa", "\ta", "a\x00b"]
     worklist = frame(spark, [(i, 1, 0, 0) for i in ids], worklists.PRIMARY_WORKLIST_SCHEMA)
     path = str(tmp_path / "export")
     worklist_csv.write_worklist(worklist.repartition(3), path)

@@ -10,7 +10,18 @@ from pyspark.sql import functions as F
 from linkreel.plans import archive, refresh
 from linkreel.sources.quarantine import Quarantine
 from linkreel.sources.store import SnippetStore
-from tests.support import NOON, at, bag, body, hit, rows, stored_files, table, tombstone, write_lines
+from tests.support import (
+    NOON,
+    at,
+    bag,
+    body,
+    hit,
+    rows,
+    stored_files,
+    table,
+    tombstone,
+    write_lines,
+)
 
 
 def stored(spark, name, *records):
@@ -132,7 +143,7 @@ def test_a_revived_video_goes_to_the_store_of_its_tombstone(spark, store, servic
     both = stored(spark, "primary", hit("back", at(0)), *gone).union(
         stored(spark, "complementary", tombstone("back", at(1)), hit("restored", at(2)))
     )
-    bodies = {"back": body("other", "back", "back"), "alias": body("x"), "garbled": "", "gone": "{}"}
+    bodies = {"back": body("x", "back", "back"), "alias": body("x"), "garbled": "", "gone": "{}"}
     lookup = replace(service, bodies=bodies).lookup()
     assert rows(refresh.recheck_tombstones(both, stores, lookup, "2024-02-01")) == bag(
         ("back", at(1), True, "revived", "title 1"),

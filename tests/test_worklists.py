@@ -47,7 +47,8 @@ def test_posts_give_cut_ids_by_both_rules(spark, tmp_path):
     wrapped = {"url": watch("wrapper"), "expanded_url": "https://vd.example/BBBBBBBBBB2"}
     folder = snapshot(
         tmp_path,
-        scraped_search_posts=[{"post_id": 1, "urls": [both, None, "vd.example/ x"]}, {"post_id": 2}],
+        scraped_search_posts=[{"post_id": 1, "urls": [both, None, "vd.example/ x"]}],
+        scraped_account_posts=[{"post_id": 2}],
         api_account_posts=[{"post_id": 3, "entities": {"urls": [None, wrapped]}}, {"post_id": 4}],
         primary_snippets=[hit("AAAAAAAAAA1junk")],
         complementary_snippets=[hit("watch")],
