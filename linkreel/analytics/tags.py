@@ -61,11 +61,10 @@ def tag_pairs(videos: DataFrame, min_videos: int) -> DataFrame:
 def _ordered_pairs(lists: DataFrame) -> DataFrame:
     """Each element ``a`` of a list with each later one ``b``. Long lists are shared among tasks."""
     starts = F.sequence(F.lit(1), F.size("tags") - 1, F.lit(_TAGS_PER_BLOCK))
-    blocks = (
-        lists.withColumn("start", F.explode(starts))
-        .select("weight", F.slice("tags", F.col("start"), F.size("tags")).alias("tags"))
-        .repartition(cluster.shuffle_partitions(lists.sparkSession), "tags")
+    tails = lists.withColumn("start", F.explode(starts)).select(
+        "weight", F.slice("tags", F.col("start"), F.size("tags")).alias("tags")
     )
+    blocks = cluster.over_all_cores(tails, "tags")
     heads = blocks.select("*", F.posexplode(F.slice("tags", 1, _TAGS_PER_BLOCK)).alias("at", "a"))
     later = F.slice("tags", F.col("at") + 2, F.size("tags"))
     return heads.select("weight", "a", F.explode(later).alias("b"))

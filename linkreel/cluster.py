@@ -39,12 +39,18 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions.
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
-    Steps whose work far exceeds the size of their input ask for this many explicitly, because
-    adaptive execution would merge their partitions by size.
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows partitioned by keys, for a step whose work far exceeds the size of its input.
+
+    The number of partitions is explicit, because adaptive execution would merge them by size.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    partitions = min(shuffle_partitions(spark), 3 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *keys)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Communities by the Louvain method (Blondel, Guillaume, Lambiotte and Lefebvre, 2008)."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkreel import cluster
+from linkreel.functions.columns import row_count
 from linkreel.graph.edges import compose, contract, describe_groups, sender, undirected
 from linkreel.inputs import Inputs
 from linkreel.operators.discovery import related_edges, union_all
@@ -16,62 +19,98 @@ def related_communities(spark: SparkSession, location: str) -> DataFrame:
     return describe_groups(communities(edges), "community")
 
 
-def communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.02) -> DataFrame:
+def communities(
+    edges: DataFrame, sweeps: int = 8, min_gain: float = 0.01, good_enough: float = 0.6
+) -> DataFrame:
     """Each ``node`` with the ``label`` of its community. The same graph gives the same result.
 
-    Nodes move between neighbouring communities for a few sweeps, then every community is
-    contracted into one node. That repeats while a level raises modularity by ``min_gain``.
+    Nodes move between neighbouring communities for some sweeps, then every community is contracted
+    into one node, and so on. Where communities are faint, early moves are often wrong, so the
+    whole cycle is repeated from the grouping it reached. Levels and cycles go on while they raise
+    modularity by ``min_gain``, until it is ``good_enough``.
     """
-    graph, edge_count = cluster.checkpoint_with_count(undirected(edges))
-    total_weight = edge_count
-    nodes, modularity = _volumes(graph, total_weight)
-    levels = [nodes.select("node", F.col("node").alias("label"))]
-    while edge_count:
-        labels = _move_nodes(graph, edge_count, nodes, total_weight, sweeps)
-        graph, edge_count = cluster.save_with_count(contract(graph, edge_count, labels))
-        previous = modularity
-        nodes, modularity = _volumes(graph, total_weight)
-        if modularity > previous:
-            levels.append(labels)
-        if modularity < previous + min_gain:
+    base = _Graph.of(undirected(edges))
+    labels, modularity = base.singletons(), base.modularity
+
+    def is_worth_more(before: float) -> bool:
+        return before + min_gain <= modularity < good_enough
+
+    while base.edge_count:
+        before_cycle, graph, start, levels = modularity, base, labels, []
+        while True:
+            before_level, moved = modularity, _move_nodes(graph, start, sweeps)
+            graph = _Graph.of(contract(graph.edges, graph.edge_count, moved))
+            if graph.modularity > modularity:
+                levels.append(moved)
+                modularity = graph.modularity
+            if not is_worth_more(before_level):
+                break
+            start = graph.singletons()
+        if levels:
+            labels, _ = cluster.save_with_count(compose(levels, base.node_count))
+        if not is_worth_more(before_cycle):
             break
-    return compose(levels[1:] or levels, total_weight)
+    return labels
 
 
-def _volumes(graph: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
-    """Each node's ``volume`` of edge ends, and the modularity if every node is a community."""
-    is_loop = F.col("source") == F.col("target")
-    volumes = graph.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("volume"),
-        F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("inside"),
-    )
-    share_inside, share_of_ends = F.col("inside") / total_weight, F.col("volume") / total_weight
-    nodes, totals = cluster.checkpoint_with_totals(
-        volumes, modularity=F.sum(share_inside - share_of_ends**2)
-    )
-    return nodes.select("node", "volume"), totals["modularity"]
+@dataclass(frozen=True)
+class _Graph:
+    """Weighted edges in both directions, and each node's ``volume`` of edge ends.
+
+    ``modularity`` is that of making every node a community of its own.
+    """
 
+    edges: DataFrame
+    edge_count: int
+    nodes: DataFrame
+    node_count: int
+    total_weight: int
+    modularity: float
 
-def _move_nodes(
-    graph: DataFrame, edge_count: int, nodes: DataFrame, total_weight: int, sweeps: int
-) -> DataFrame:
+    @classmethod
+    def of(cls, edges: DataFrame) -> "_Graph":
+        edges, edge_count = cluster.save_with_count(edges)
+        is_loop = F.col("source") == F.col("target")
+        nodes, totals = cluster.checkpoint_with_totals(
+            edges.groupBy(F.col("source").alias("node")).agg(
+                F.sum("weight").alias("volume"),
+                F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("inside"),
+            ),
+            node_count=row_count(),
+            total_weight=F.sum("volume"),
+            modularity=F.sum("inside") / F.sum("volume")
+            - F.sum(F.col("volume") ** 2) / F.sum("volume") ** 2,
+        )
+        return cls(edges, edge_count, nodes.drop("inside"), **totals)
+
+    def singletons(self) -> DataFrame:
+        return self.nodes.select("node", F.col("node").alias("label"))
+
+
+def _move_nodes(graph: _Graph, labels: DataFrame, sweeps: int) -> DataFrame:
     """Move nodes to the neighbouring community in which they add most to modularity.
 
-    The nodes move in two halves, one per sweep, or neighbours would keep swapping places.
+    The nodes move in two halves, one per sweep, or neighbours would keep swapping places. It ends
+    early when neither half has moved.
     """
-    between = graph.where(F.col("source") != F.col("target"))
-    weighed = cluster.checkpoint(
-        salted_join(between, nodes.toDF("target", "volume"), ["target"], fact_count=edge_count)
-    )
-    state = nodes.withColumn("label", F.col("node"))
-    with sender(weighed, edge_count) as send:
-        for sweep in range(sweeps):
+    between = graph.edges.where(F.col("source") != F.col("target"))
+    volumes = graph.nodes.toDF("target", "volume")
+    weighed = salted_join(between, volumes, ["target"], fact_count=graph.edge_count)
+    state, moves = cluster.checkpoint(graph.nodes.join(labels, "node")), []
+    with sender(cluster.checkpoint(weighed), graph.edge_count) as send:
+        for draw, half in (divmod(sweep, 2) for sweep in range(sweeps)):
             sizes = state.groupBy("label").agg(F.sum("volume").alias("label_volume"))
-            sized = salted_join(state, sizes, ["label"], fact_count=edge_count)
-            may_move = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
+            sized = salted_join(state, sizes.hint("merge"), ["label"], fact_count=graph.node_count)
+            may_move = F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(2)) == half
             offers = send(sized.drop("volume")).withColumnRenamed("target", "node").where(may_move)
             staying = sized.withColumns({"weight": F.lit(0), "own_volume": F.col("volume")})
-            state = cluster.checkpoint(_best_offers(union_all([offers, staying]), total_weight))
+            state, totals = cluster.checkpoint_with_totals(
+                _best_offers(union_all([offers, staying]), graph.total_weight),
+                moves=F.count_if("has_moved"),
+            )
+            moves.append(totals["moves"])
+            if half and not any(moves[-2:]):
+                break
     return state.select("node", "label")
 
 
@@ -86,5 +125,6 @@ def _best_offers(offers: DataFrame, total_weight: int) -> DataFrame:
             F.coalesce(F.max("own_volume"), F.lit(0)).alias("own_volume"),
         )
         .groupBy("node", "volume")
-        .agg(F.max(F.struct(gain, "own_volume", "label"))["label"].alias("label"))
+        .agg(F.max(F.struct(gain, "own_volume", "label")).alias("best"))
+        .select("node", "volume", "best.label", (F.col("best.own_volume") == 0).alias("has_moved"))
     )

@@ -13,6 +13,9 @@ from linkreel import cluster
 from linkreel.functions.columns import row_count
 from linkreel.operators.skew import Salting, salted_join
 
+# Fewer edges than this are shuffled in each pass faster than a cache of them is planned.
+MIN_EDGES_TO_CACHE = 500_000
+
 
 def nodes_of(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is an end of an edge."""
@@ -30,15 +33,17 @@ def undirected(edges: DataFrame) -> DataFrame:
 def sender(edges: DataFrame, edge_count: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins per-``node`` values to the checkpointed edges that leave the node.
 
-    The edges are salted, shuffled, sorted and cached once, so a pass moves only the values.
+    A large graph is salted, shuffled, sorted and cached once, so a pass moves only the values.
     """
     salting = Salting.of(edges, ["source"], at_most=edge_count)
     keys = salting.join_keys
-    laid_out = salting.split(edges).repartition(*keys).sortWithinPartitions(*keys).persist()
+    laid_out = salting.split(edges)
+    if edge_count >= MIN_EDGES_TO_CACHE:
+        laid_out = laid_out.repartition(*keys).sortWithinPartitions(*keys).persist()
 
     def send(values: DataFrame) -> DataFrame:
         copied = salting.copy(values.withColumnRenamed("node", "source"))
-        return laid_out.join(copied.hint("merge"), keys).drop("salt")
+        return laid_out.join(copied, keys).drop("salt")
 
     try:
         yield send

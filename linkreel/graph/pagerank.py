@@ -12,7 +12,7 @@ from linkreel.operators.discovery import related_edges
 from linkreel.operators.skew import salted_join
 from linkreel.sources.schemas import PRIMARY
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 3
 
 
 def related_pagerank(spark: SparkSession, location: str) -> DataFrame:

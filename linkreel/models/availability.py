@@ -9,8 +9,10 @@ neither as targets nor inside any rate. Pending videos are scored by a final mod
 """
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -76,11 +78,12 @@ def train(mentions: DataFrame, labels: DataFrame, rules: LinkRules, model_path:
         _features(_as_each_model_sees(counted, base_rates), rules, "is_tombstone", "fold", "model")
     )
 
-    trainable = examples.where(_is_seen_by_model())
-    models = [
-        _fit(trainable.where(F.col("model") == number), base_rate, *totals[number])
-        for number, base_rate in enumerate(base_rates)
-    ]
+    def fit_model(number: int) -> Weights:
+        seen = examples.where(_is_seen_by_model() & (F.col("model") == number))
+        return _fit(seen, base_rates[number], *totals[number])
+
+    with ThreadPoolExecutor(len(totals)) as pool:
+        models = list(pool.map(inheritable_thread_target(spark)(fit_model), range(len(totals))))
     risk = F.array(*(model.risk(F.col("features")) for model in models))[F.col("model")]
     scored = examples.where("fold = model").select("video_id", "is_tombstone", risk.alias("risk"))
 

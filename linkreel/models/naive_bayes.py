@@ -57,12 +57,8 @@ def predict(model: DataFrame, examples: DataFrame) -> DataFrame:
     uses, use_count = cluster.checkpoint_with_count(
         _feature_rows(examples).select("video_id", "feature", F.struct("label").alias("own"))
     )
-    cases = (
-        uses.select("feature", "own")
-        .distinct()
-        .repartition(cluster.shuffle_partitions(model.sparkSession), "feature")
-        .join(model, "feature")
-    )
+    distinct_uses = uses.select("feature", "own").distinct()
+    cases = cluster.over_all_cores(distinct_uses, "feature").join(model, "feature")
     scores = (
         salted_join(uses, _evidence(cases), ["feature", "own"], fact_count=use_count)
         .select("video_id", F.inline("evidence"))

@@ -53,7 +53,7 @@ def train(examples: DataFrame, model_path: str) -> DataFrame:
     No prediction has seen its own video's label.
     """
     spark = examples.sparkSession
-    examples = cluster.spread(cluster.checkpoint(examples))
+    examples = cluster.checkpoint(examples)
     naive_bayes.fit(examples).write.parquet(f"{model_path}/counts")
     predictions, metrics = cluster.checkpoint_with_totals(
         naive_bayes.predict(spark.read.parquet(f"{model_path}/counts"), examples),
@@ -72,5 +72,6 @@ def predict_new(examples: DataFrame, model_path: str) -> DataFrame:
 
 
 def _examples(videos: DataFrame, label: Column, features: Column) -> DataFrame:
+    spread = cluster.over_all_cores(videos, "video_id")
     distinct = F.array_distinct(features)
-    return videos.select("video_id", label.alias("label"), distinct.alias("features"))
+    return spread.select("video_id", label.alias("label"), distinct.alias("features"))

@@ -39,7 +39,7 @@ def topic_mixes(
     """
     words = text.terms(F.col("title"), F.col("description"), F.col("tags"))
     worded, video_count = cluster.checkpoint_with_count(
-        videos.repartition(cluster.shuffle_partitions(videos.sparkSession), "video_id")
+        cluster.over_all_cores(videos, "video_id")
         .sortWithinPartitions("video_id")
         .select("video_id", words.alias("words"))
     )

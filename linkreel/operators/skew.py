@@ -96,14 +96,13 @@ def salted_join(
 def block_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """An inner join for keys with many rows on both sides, where the output dwarfs the input.
 
-    The left rows of a crowded key meet its right rows in blocks, spread over all shuffle
-    partitions however small the input is. The left side is read twice.
+    The left rows of a crowded key meet its right rows in blocks, spread over all cores however
+    small the input is. The left side is read twice.
     """
     salting = Salting.of(left, keys, ROWS_PER_BLOCK)
     blocks = salting.split(left)
     if salting.hot_keys is not None:
-        partitions = cluster.shuffle_partitions(left.sparkSession)
-        blocks = blocks.repartition(partitions, *salting.join_keys)
+        blocks = cluster.over_all_cores(blocks, *salting.join_keys)
     return blocks.join(salting.copy(right), salting.join_keys).drop("salt")
 
 

@@ -94,7 +94,7 @@ class SnippetStore:
         """
         place = ["creation_date", "file_name"]
         rows = (
-            lines.repartition(cluster.shuffle_partitions(self.spark), *place)
+            cluster.over_all_cores(lines, *place)
             .sortWithinPartitions(*place, *order)
             .select(*place, "line")
         )

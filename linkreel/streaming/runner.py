@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from linkreel.sources import files, schemas
 from linkreel.sources.store import batch_name, read_lines
 
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,11 +41,13 @@ class StreamRunner:
     """Starts one stream, which keeps its progress in ``state_folder``.
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one it
-    works off what has arrived and ends, which suits a scheduler.
+    works off what has arrived and ends, which suits a scheduler. The number of
+    ``state_partitions``, by default the session's shuffle partitions, is fixed at the first start.
     """
 
     state_folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def append_to_table(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Append the rows to a Parquet table, exactly once."""
@@ -68,7 +70,11 @@ class StreamRunner:
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _defaults(rows.sparkSession, _STATE_SETTINGS):
+        spark = rows.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _with_settings(spark, settings):
             return writer.option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
 
 
@@ -78,13 +84,16 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change the session's settings for a moment. A stream copies them when it starts."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

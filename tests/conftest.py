@@ -7,6 +7,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from linkreel.graph import edges
 from linkreel.operators import skew
 from linkreel.sources.store import SnippetStore, batch_name
 from tests import support
@@ -62,6 +63,7 @@ def as_if_large(spark, monkeypatch):
     }
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(skew, "ROWS_PER_BLOCK", 3)
+    monkeypatch.setattr(edges, "MIN_EDGES_TO_CACHE", 10)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

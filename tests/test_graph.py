@@ -18,6 +18,12 @@ def sample_edges(sample) -> list[tuple[str, str]]:
     return [(edge["source"], edge["target"]) for edge in edges]
 
 
+def modularity(pairs, community) -> float:
+    ends = Counter(community[node] for pair in pairs for node in pair)
+    inside = sum(community[a] == community[b] for a, b in pairs) / len(pairs)
+    return inside - sum((count / ends.total()) ** 2 for count in ends.values())
+
+
 def groups(labels) -> set[frozenset]:
     members = defaultdict(set)
     for node, label in labels.collect():
@@ -100,13 +106,22 @@ def test_cliques_with_one_edge_between_them_are_communities(spark):
     assert groups(communities.communities(edges)) == set(map(frozenset, [*cliques, "xy"]))
 
 
+def test_faint_communities_are_found_by_repeating_the_cycle(spark):
+    draw, pairs = random.Random(0), set()
+    while len(pairs) < 3000:
+        a, b = draw.randrange(600), draw.randrange(600)
+        b += a % 10 - b % 10 if draw.random() < 0.53 else 0
+        pairs |= {(str(min(a, b)), str(max(a, b)))} if a != b else set()
+    planted = modularity(pairs, {str(node): node % 10 for node in range(600)})
+    found = dict(communities.communities(frame(spark, pairs, EDGES), good_enough=0.4).collect())
+    assert modularity(pairs, found) > planted - 0.08
+
+
 def test_sample_communities_have_high_modularity(spark, sample):
     pairs = {tuple(sorted(edge)) for edge in sample_edges(sample)}
     found = communities.related_communities(spark, sample).collect()
     community = {row.video_id: row.community_id for row in found}
-    ends = Counter(community[node] for pair in pairs for node in pair)
-    inside = sum(community[a] == community[b] for a, b in pairs) / len(pairs)
-    assert inside - sum((count / ends.total()) ** 2 for count in ends.values()) > 0.45
+    assert modularity(pairs, community) > 0.6
 
     islands = run_sql(sample, sql.statement("related_components")).to_pylist()
     island, sizes = {r["video_id"]: r["component_id"] for r in islands}, Counter(community.values())
