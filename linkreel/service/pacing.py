@@ -45,8 +45,8 @@ class PacedService(Service):
         self._service = service
         self._lane = lane
         self._quota = quota
-        self._clock = clock
         self._tick = 0
+        self.clock = clock
         self.sent = 0
 
     @property
@@ -60,12 +60,12 @@ class PacedService(Service):
 
     def wait_for_turn(self) -> None:
         """Wait for the lane's next tick and charge one request to its allowance."""
-        rate, now = self._quota.requests_per_second, self._clock.now()
+        rate, now = self._quota.requests_per_second, self.clock.now()
         earliest = max(self._tick, math.ceil(now * rate)) + 1
         tick = earliest + (self._lane.turn - earliest) % self._quota.lanes_per_key
         if self.sent == self._lane.allowance or tick / rate >= self._lane.deadline:
             raise AllowanceSpentError
-        self._clock.sleep(tick / rate - now)
+        self.clock.sleep(tick / rate - now)
         self._tick = tick
         self.sent += 1
 

@@ -34,6 +34,11 @@ class RetryPolicy:
     reset_wait: int = 60
     max_retries: int = 10
 
+    @property
+    def max_attempts(self) -> int:
+        """The most requests that one id can take under an accepted key."""
+        return 2 * self.max_retries + 1
+
 
 class Reply(NamedTuple):
     """An answer, and what it took to get it."""

@@ -55,10 +55,10 @@ def test_throttling_changes_no_answer(spark, sample):
 
 def test_rate_and_daily_quota_hold_over_all_tasks_and_retries(spark, service, tmp_path):
     service = replace(service, outages={"v007": 3, "v020": 2}, rejected_key_ids=frozenset({2}))
-    quota = Quota(requests_per_second=2, requests_per_day=15, lanes_per_key=3)
+    quota = Quota(requests_per_second=2, requests_per_day=70, lanes_per_key=3)
     lookup = ThrottledLookup(service.lookup(), quota, str(tmp_path / "ledger"))
-    answers = lookup.fetch(*worklist(spark, 40))
-    assert sorted(row.priority for row in answers.collect()) == list(range(1, 41))
+    answers = lookup.fetch(*worklist(spark, 200))
+    assert sorted(row.priority for row in answers.collect()) == list(range(1, 201))
 
     sent = defaultdict(list)
     for request in service.requests():
@@ -67,7 +67,7 @@ def test_rate_and_daily_quota_hold_over_all_tasks_and_retries(spark, service, tm
     for key_id in (1, 3):
         assert min(later - earlier for earlier, later in pairwise(sorted(sent[key_id]))) >= 0.5
         per_day = Counter(time // DAY for time in sent[key_id])
-        assert per_day[0] == 15 and max(per_day.values()) == 15
+        assert per_day[0] == 70 and max(per_day.values()) == 70
 
 
 def test_a_short_quota_goes_to_the_first_ids_and_is_remembered(spark, service, tmp_path):
