@@ -28,7 +28,7 @@ def co_sharing_accounts(
     within: timedelta = timedelta(seconds=60),
     min_videos: int = 2,
 ) -> DataFrame:
-    """The `co_sharing_pairs` in the four post tables, a sign of coordination."""
+    """Pairs of accounts that repeatedly post the same video at once, a sign of coordination."""
     return co_sharing_pairs(Inputs.open(spark, location).post_videos(), within, min_videos)
 
 

@@ -60,12 +60,12 @@ class Banding:
 
 
 def near_duplicate_videos(spark: SparkSession, location: str, threshold: float = 0.8) -> DataFrame:
-    """The `similar_pairs` among the collected videos."""
+    """Pairs of collected videos with nearly the same title and description: likely re-uploads."""
     return similar_pairs(_collected(spark, location), threshold)
 
 
 def reupload_groups(spark: SparkSession, location: str, threshold: float = 0.8) -> DataFrame:
-    """The `similar_groups` among the collected videos."""
+    """The likely re-uploads among the collected videos as groups, with one row per video."""
     return similar_groups(_collected(spark, location), threshold)
 
 

@@ -12,7 +12,7 @@ _STATE = ("is_tombstone", "title", "channel_title", "category_id")
 
 
 def snippet_history(spark: SparkSession, location: str) -> DataFrame:
-    """The `versions` of every video in the two stores."""
+    """Each video's versions over time: when it was renamed, refiled, removed or restored."""
     return versions(Inputs.open(spark, location).stored())
 
 

@@ -35,7 +35,7 @@ def related_channel_flows(spark: SparkSession, location: str) -> DataFrame:
 
 
 def related_list_churn(spark: SparkSession, location: str) -> DataFrame:
-    """The `list_churn` of every origin, to judge whether crawling again finds anything new."""
+    """How each related list changes between crawls, to judge whether crawling again pays."""
     return list_churn(Inputs.open(spark, location).related())
 
 

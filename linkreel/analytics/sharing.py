@@ -68,7 +68,7 @@ def top_videos_per_day(spark: SparkSession, location: str, places: int = 10) ->
 def share_bursts(
     spark: SparkSession, location: str, gap: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
-    """Each video's shares, cut into `bursts` of attention."""
+    """Each video's shares, cut into bursts of attention wherever there is a quiet gap."""
     return bursts(Inputs.open(spark, location).shares(), gap)
 
 

@@ -70,7 +70,7 @@ def daily_records(records: DataFrame) -> DataFrame:
 
 
 def batch_file_audit(spark: SparkSession, location: str) -> DataFrame:
-    """`audit_files` for the archived batch files."""
+    """Whether each archived file holds as many records as its name says were requested."""
     return audit_files(Inputs.open(spark, location).table("archive_lines"))
 
 
@@ -102,7 +102,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 
 def undeclared_field_census(spark: SparkSession, location: str) -> DataFrame:
-    """`count_undeclared_members` for the archived batch files."""
+    """The members that archived lines hold but the table's schema hides, by type and date."""
     return count_undeclared_members(Inputs.open(spark, location).table("archive_lines"))
 
 

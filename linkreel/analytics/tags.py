@@ -13,7 +13,7 @@ _TAGS_PER_BLOCK = 64
 
 
 def tag_cooccurrence(spark: SparkSession, location: str, min_videos: int = 2) -> DataFrame:
-    """The `tag_pairs` of the collected videos."""
+    """Tags that collected videos carry together, and how much more often than by chance."""
     return tag_pairs(Inputs.open(spark, location).current_hits("tags"), min_videos)
 
 

@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import zipfile
 from pathlib import Path
 from typing import Any
@@ -14,6 +15,7 @@ from linkreel.sources import files
 
 _PACKAGE = Path(__file__).resolve().parent
 _PACKAGE_ARCHIVE = f"{_PACKAGE.name}.zip"
+_SHIPPING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -95,12 +97,16 @@ def save_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not executors have it installed."""
     context = spark.sparkContext
-    if any(path.endswith(f"/{_PACKAGE_ARCHIVE}") for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if not any(path.endswith(f"/{_PACKAGE_ARCHIVE}") for path in context.listFiles):
+            path = f"{work_folder(spark, 'code')}/{_PACKAGE_ARCHIVE}"
+            files.create(spark, path, _zipped_package())
+            context.addPyFile(files.qualified(spark, path))
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{work_folder(spark, 'code')}/{_PACKAGE_ARCHIVE}"
-    files.create(spark, path, content.getvalue())
-    context.addPyFile(files.qualified(spark, path))
+    return content.getvalue()

@@ -1,5 +1,6 @@
 """The tables, stores and service of a deployment, and the DataFrames that many jobs start from."""
 
+import logging
 import os
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -16,9 +17,11 @@ from linkreel.service.clock import SystemClock, VirtualClock
 from linkreel.service.http import HttpService
 from linkreel.service.protocol import ApiKey
 from linkreel.service.recorded import RecordedService
-from linkreel.sources import schemas, tables
+from linkreel.sources import files, schemas, tables
 from linkreel.sources.store import SnippetStore
 
+logger = logging.getLogger(__name__)
+
 # Every lookup task gets the whole key pool, so its size is checked.
 MAX_KEYS = 10_000
 
@@ -36,6 +39,8 @@ class Inputs:
         location = os.fspath(location)
         if location.endswith(".json"):
             return cls(spark, Config.parse(read_settings(spark, location)))
+        if not files.exists(spark, location):
+            raise ConfigError(f"there is no snapshot at {location}")
         return cls(spark, Config.for_snapshot(location))
 
     def with_settings(self, **settings: object) -> "Inputs":
@@ -193,4 +198,5 @@ class Inputs:
     def _or_empty(self, name: str) -> DataFrame:
         if self.has_table(name):
             return self.table(name)
+        logger.info("Going on without the optional table %s", name)
         return tables.empty_table(self.spark, schemas.TABLES[name])

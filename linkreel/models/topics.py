@@ -22,7 +22,7 @@ _VIDEOS_PER_STEP = 2_000
 def video_topics(
     spark: SparkSession, location: str, topics: int = 20, model_path: str | None = None
 ) -> DataFrame:
-    """The `topic_mixes` of the collected videos."""
+    """Each collected video's mix of topics, with the leading words of each topic."""
     videos = Inputs.open(spark, location).current_hits("title", "description", "tags")
     return topic_mixes(videos, topics, model_path=model_path)
 

@@ -17,7 +17,7 @@ _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 def approx_heavy_videos(
     spark: SparkSession, location: str, threshold: float = 0.005, error: float = 0.001
 ) -> DataFrame:
-    """The `heavy_videos` among all shares."""
+    """The videos that take a large part of all shares, with estimates of their shares."""
     return heavy_videos(Inputs.open(spark, location).shares(), threshold, error)
 
 
@@ -40,7 +40,7 @@ def heavy_videos(shares: DataFrame, threshold: float, error: float) -> DataFrame
 
 
 def approx_collection_lag(spark: SparkSession, location: str) -> DataFrame:
-    """The `collection_lag` of the primary collector."""
+    """Per day, how long newly shared videos wait until the primary collector looks them up."""
     inputs = Inputs.open(spark, location)
     return collection_lag(inputs.link_videos(), inputs.stored(PRIMARY))
 
