@@ -1,7 +1,5 @@
 """Distances from the shared videos along related lists."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +7,9 @@ from linkreel import cluster
 from linkreel.graph.edges import nodes_of, sender
 from linkreel.inputs import Inputs
 from linkreel.operators.discovery import related_edges, union_all
+from linkreel.operators.skew import salted_join
 
-_LAYERS_PER_CHECKPOINT = 16
+_LAYERS_PER_PRUNING = 4
 
 
 def related_crawl_depth(spark: SparkSession, location: str) -> DataFrame:
@@ -24,25 +23,41 @@ def related_crawl_depth(spark: SparkSession, location: str) -> DataFrame:
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``node`` with its ``depth`` below the starting nodes and the smallest ``start`` there.
 
-    The search is breadth-first from all starts at once, and only the newest layer is expanded.
-    Nodes that it never reaches have nulls.
+    The search is breadth-first from all starts at once. Every few layers the edges into reached
+    nodes are dropped, so a long, thin tail does not read the whole graph again and again. Nodes
+    that are never reached have nulls.
     """
     edges, edge_count = cluster.checkpoint_with_count(edges)
-    frontier, size = cluster.checkpoint_with_count(
+    frontier = cluster.checkpoint(
         starts.distinct().select("node", F.lit(0).alias("depth"), F.col("node").alias("start"))
     )
-    reached = frontier
+    reached, open_edges = frontier, edges
+    while True:
+        layers = _next_layers(open_edges, edge_count, frontier)
+        if len(layers) < _LAYERS_PER_PRUNING:
+            break
+        found = cluster.checkpoint(union_all(layers).hint("rebalance"))
+        closed = found.unionByName(frontier).select(F.col("node").alias("target"))
+        open_edges, edge_count = cluster.checkpoint_with_count(
+            salted_join(open_edges, closed, ["target"], "left_anti", fact_count=edge_count)
+        )
+        reached, frontier = reached.unionByName(found), layers[-1]
+    reached = union_all([reached, *layers])
+    return union_all([reached, nodes_of(edges).join(reached, "node", "left_anti")])
+
+
+def _next_layers(edges: DataFrame, edge_count: int, frontier: DataFrame) -> list[DataFrame]:
+    """The layers beyond a frontier; fewer than `_LAYERS_PER_PRUNING` if the search ends."""
+    layers = [frontier]
     with sender(edges, edge_count) as send:
-        for depth in count(1):
-            if size == 0:
-                break
-            frontier, size = cluster.checkpoint_with_count(
-                send(frontier)
+        for _ in range(_LAYERS_PER_PRUNING):
+            layer, size = cluster.checkpoint_with_count(
+                send(layers[-1])
                 .groupBy(F.col("target").alias("node"))
-                .agg(F.lit(depth).alias("depth"), F.min("start").alias("start"))
-                .join(reached, "node", "left_anti")
+                .agg((F.min("depth") + 1).alias("depth"), F.min("start").alias("start"))
+                .join(union_all(layers), "node", "left_anti")
             )
-            reached = reached.unionByName(frontier)
-            if depth % _LAYERS_PER_CHECKPOINT == 0:
-                reached = cluster.checkpoint(reached.hint("rebalance"))
-    return union_all([reached, nodes_of(edges).join(reached, "node", "left_anti")])
+            if size == 0:
+                break
+            layers.append(layer)
+    return layers[1:]
