@@ -47,7 +47,7 @@ def compact(
     inspected = files.saved_once(
         spark,
         f"{state_folder}/lines",
-        lambda: inspect_lines(source.lines()).drop("document", "id", "is_tombstone"),
+        lambda: inspect_lines(source.lines()).drop("id", "is_tombstone"),
     )
     is_damaged = F.col("reason").isNotNull()
     before = inspected.groupBy("creation_date").agg(
