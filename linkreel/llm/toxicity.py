@@ -6,7 +6,6 @@ kept, so the model is small and the hash space can be wide enough that features
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -49,9 +48,12 @@ class Ftrl:
     shard_bytes: int = 4 << 20
     max_weights: int = 1 << 18
 
-    def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """The closed-form weights for the summed gradients ``z`` and their squares ``n``."""
-        excess = z - np.clip(z, -self.l1, self.l1)
+    def weights(self, coordinates: np.ndarray, z: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """The closed-form weights for the summed gradients ``z`` and their squares ``n``.
+
+        The intercept is free of the L1 term, or a few labels would leave every score at a half.
+        """
+        excess = z - np.clip(z, -self.l1, self.l1) * (coordinates != _BIAS)
         return -excess / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
 
@@ -117,7 +119,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl())
         )
         state = averaged.toArrow().to_pandas().set_index("coordinate").astype(float).sort_index()
 
-    weights = pd.Series(ftrl.weights(state["z"].to_numpy(), state["n"].to_numpy()), state.index)
+    weights = ftrl.weights(state.index, state["z"], state["n"])
     bias = float(weights.pop(_BIAS))
     weights = weights[weights != 0]
     return ToxicityModel(weights.index.to_numpy(), weights.to_numpy(), bias)
@@ -182,7 +184,7 @@ def _learn(shard: pa.Table, state: pd.DataFrame, ftrl: Ftrl) -> pa.Table:
     for _ in range(ftrl.epochs):
         for own, toxic in zip(examples, shard["toxic"].to_pylist()):
             before = n[own]
-            weights = ftrl.weights(z[own], before)
+            weights = ftrl.weights(known[own], z[own], before)
             gradient = _sigmoid(weights.sum()) - toxic
             n[own] = after = before + gradient * gradient
             z[own] += gradient - weights * (np.sqrt(after) - np.sqrt(before)) / ftrl.alpha
