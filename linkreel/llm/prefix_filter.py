@@ -18,25 +18,28 @@ import pyarrow as pa
 from linkreel.llm import arrays
 from linkreel.llm.words import Words
 
+_FEW_MATCHES = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
     """Two texts link if their sets of ``width``-word shingles reach this Jaccard ``threshold``.
 
-    The other settings change the work but never the result. A document may ask for up to
-    ``most_matches`` shared prefix shingles. Shingles are ordered by a table of ``counters``
-    frequencies, a power of two. A task compares blocks of about ``block_bytes`` of text.
+    The other settings change the work but never the result. A prefix may be lengthened by a few
+    shingles plus the ``extension`` share of its set, because longer texts share more by chance.
+    Shingles are ordered by a table of ``counters`` frequencies, a power of two. A task compares
+    blocks of about ``block_bytes`` of text.
     """
 
     width: int = 5
     threshold: float = 0.8
-    most_matches: int = 8
+    extension: float = 0.04
     counters: int = 1 << 20
     block_bytes: int = 1 << 20
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.width, self.most_matches) < 1:
-            raise ValueError("the threshold must be in (0, 1], the width and matches at least 1")
+        if not 0 < self.threshold <= 1 or self.width < 1 or self.extension < 0:
+            raise ValueError("the threshold, the width or the extension is out of range")
 
     @property
     def ratio(self) -> tuple[int, int]:
@@ -48,6 +51,10 @@ class Similarity:
         numerator, denominator = self.ratio
         return -(-sizes * numerator // denominator)
 
+    def most_matches(self, sizes: np.ndarray) -> np.ndarray:
+        """The matches that the longest prefixes of sets of these sizes provide for."""
+        return np.minimum(_FEW_MATCHES + (self.extension * sizes).astype(np.int64), sizes)
+
     def prefix_lengths(self, sizes: np.ndarray, matches: np.ndarray | int) -> np.ndarray:
         """The lengths of the prefixes in which partners have so many matches."""
         return np.minimum(sizes - self.least_overlap(sizes) + matches, sizes)
@@ -72,15 +79,16 @@ class PrefixIndex:
     """The inverted lists of some ordered sets' longest prefixes, each list sorted by level."""
 
     def __init__(self, sets: list[np.ndarray], similarity: Similarity):
-        self.ratio, self.levels = similarity.ratio, similarity.most_matches + 1
         self.sizes = np.array([len(own) for own in sets])
+        most_matches = similarity.most_matches(self.sizes)
+        self.ratio, self.levels = similarity.ratio, most_matches.max() + 1
         self.least_overlap = similarity.least_overlap(self.sizes)
         self.shortest = similarity.prefix_lengths(self.sizes, 1)
         self.bounds = arrays.bounds_of(self.sizes)
         self.shingles, distinct = pd.factorize(np.concatenate(sets))
         self.marked = np.zeros(len(distinct), bool)
 
-        starts, longest = self.bounds[:-1], similarity.prefix_lengths(self.sizes, self.levels - 1)
+        starts, longest = self.bounds[:-1], similarity.prefix_lengths(self.sizes, most_matches)
         places = arrays.ranges(starts, starts + longest)
         owners = np.repeat(np.arange(len(sets)), longest)
         levels = np.maximum(places - (starts + self.shortest)[owners] + 2, 1)

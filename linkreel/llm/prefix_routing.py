@@ -26,7 +26,10 @@ from linkreel.llm import arrays, vectors
 from linkreel.llm.frames import ids_and_texts, let, lookup_table, matching, saved, whole_text
 from linkreel.llm.prefix_filter import Similarity, ordered_sets, shingle_sets
 
-_PREFIXES = "doc_id long, digest binary, n_shingles long, least_overlap long, prefix array<long>"
+# ``shortest`` is the length of the 1-prefix. Any partner's prefix shares ``certain`` shingles.
+_PREFIXES = (
+    "doc_id long, digest binary, n_shingles long, shortest long, certain long, prefix array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -58,14 +61,14 @@ def route(documents: DataFrame, similarity: Similarity) -> Routing:
         )
     )
     members = _with_nodes(rows)
-    plans = saved(_plans(members.where(F.col("row") == F.col("node")), similarity))
+    plans = saved(_plans(members.where(F.col("row") == F.col("node"))))
     visitors = saved(
         matching(texts.drop("doc_id"), F.col("digest"), plans.select("digest"))
         .dropDuplicates(["digest"])
         .join(plans, "digest")
     )
     visits = visitors.withColumn("home", F.explode("homes")).drop("digest", "homes")
-    return Routing(members.drop("prefix", "least_overlap"), visits, frequencies)
+    return Routing(members.drop("prefix", "shortest", "certain"), visits, frequencies)
 
 
 def text_digest() -> Column:
@@ -92,11 +95,11 @@ def _with_nodes(rows: DataFrame) -> DataFrame:
     )
 
 
-def _plans(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _plans(nodes: DataFrame) -> DataFrame:
     """The nodes that may have a partner, with their ``matches`` and ``homes``."""
-    beyond_shortest = F.col("place") - (F.col("n_shingles") - F.col("least_overlap"))
+    level = F.greatest(F.col("place") - F.col("shortest") + 2, F.lit(1))
     postings = nodes.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
-        "shingle", "node", F.greatest(beyond_shortest + 1, F.lit(1)).cast("short").alias("level")
+        "shingle", "node", F.ceil(F.log2(level)).cast("byte").alias("log_level")
     )
     shared_lists = saved(
         postings.groupBy("shingle")
@@ -106,10 +109,10 @@ def _plans(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     lists_by_node = (
         postings.join(shared_lists, "shingle")
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("others", "home", "level"))).alias("lists"))
+        .agg(F.sort_array(F.collect_list(F.struct("others", "home", "log_level"))).alias("lists"))
     )
     # A partner is in this many of the lists, so it is met even if all but one of them are skipped.
-    certain = F.least("least_overlap", F.lit(similarity.most_matches)).cast("int")
+    certain = F.col("certain").cast("int")
     shortest_lists = F.slice("lists", 1, F.size("lists") - certain + 1)
     return (
         lists_by_node.join(nodes.drop("prefix"), "node")
@@ -125,21 +128,22 @@ def _plans(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _cheapest_matches(lists: Column, size: Column, most: Column) -> Column:
-    """How many matches to ask for, by the estimated cost of filtering and of verifying.
+    """How many matches to ask for, a power of two, by the estimated cost of finding partners.
 
     Asking for ``l`` reads every entry of the l-prefix's lists. A candidate takes ``l`` of those
     entries, one of them from the 1-prefix, and then costs a pass over the set.
     """
 
-    def entries(matches: Column) -> Column:
-        read = F.filter(lists, lambda one: one["level"] <= matches)["others"]
+    def entries(log_matches: Column) -> Column:
+        read = F.filter(lists, lambda one: one["log_level"] <= log_matches)["others"]
         return F.aggregate(read, F.lit(0.0), lambda total, others: total + others)
 
     def costs(reads: Column) -> Column:
-        return F.transform(reads, lambda read, n: read + size * F.least(read / (n + 1), reads[0]))
+        return F.transform(reads, lambda read, n: read + size * F.least(read / 2**n, reads[0]))
 
-    by_matches = let(F.transform(F.sequence(F.lit(1), most), entries), costs)
-    return let(by_matches, lambda cost: F.array_position(cost, F.array_min(cost))).cast("int")
+    choices = let(F.transform(F.sequence(F.lit(0), F.length(F.bin(most)) - 1), entries), costs)
+    cheapest = let(choices, lambda cost: F.array_position(cost, F.array_min(cost)))
+    return (2 ** (cheapest - 1)).cast("int")
 
 
 def _count(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,14 +160,15 @@ def _prefixes(
     for chunk in arrays.chunks(batches):
         sets = ordered_sets(chunk["text"], similarity.width, frequencies.value)
         sizes = np.array([len(own) for own in sets])
-        lengths = similarity.prefix_lengths(sizes, similarity.most_matches)
+        lengths = similarity.prefix_lengths(sizes, similarity.most_matches(sizes))
         shingles = np.concatenate([own[:length] for own, length in zip(sets, lengths)])
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "digest": chunk["digest"],
                 "n_shingles": sizes,
-                "least_overlap": similarity.least_overlap(sizes),
+                "shortest": similarity.prefix_lengths(sizes, 1),
+                "certain": similarity.most_matches(similarity.least_overlap(sizes)),
                 # Six bytes of a hash do for routing, where a collision only adds a visit.
                 "prefix": arrays.to_lists(arrays.bounds_of(lengths), shingles >> 16 & 2**48 - 1),
             }

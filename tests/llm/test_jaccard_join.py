@@ -69,10 +69,10 @@ def families(seed: int, count: int = 6, members: int = 25) -> list[str]:
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 0.9, 1.0])
 def test_any_mix_of_prefix_lengths_finds_every_link(threshold):
-    similarity, draws = Similarity(width=2, threshold=threshold), np.random.default_rng(0)
+    similarity, draws = Similarity(2, threshold, extension=0.2), np.random.default_rng(0)
     texts = [text for text in families(1) if text]
     index = PrefixIndex(ordered_sets(pa.array(texts), 2, draws.integers(9, size=16)), similarity)
-    matches = np.minimum(draws.integers(1, 9, len(texts)), index.least_overlap).tolist()
+    matches = draws.integers(1, similarity.most_matches(index.least_overlap) + 1).tolist()
     found = {(a, b): jaccard for a, b, jaccard in index.all_links(matches, 0)}
     assert found == plain_links(texts, similarity)
     assert index.merged(matches, np.arange(len(texts))).tolist() == plain_labels(texts, similarity)
@@ -94,7 +94,7 @@ def test_close_copies_cost_one_check_each(monkeypatch):
     assert len(checks) == 499
 
 
-def test_boilerplate_sends_no_document_anywhere_and_prefixes_adapt(spark):
+def test_each_document_picks_the_prefix_that_suits_its_lists(spark):
     footer = prose("footer", 60)
     unrelated = [f"{prose(number, 40)} {footer}" for number in range(300)]
     plain_twins = [f"{prose('plain', 100)} {end}" for end in "ab"]
@@ -102,12 +102,20 @@ def test_boilerplate_sends_no_document_anywhere_and_prefixes_adapt(spark):
     footed_twins = [f"{end} {prose('footed', 15)} {footer}" for end in "ab"]
     footers = [f"{footer} mark{number}" for number in range(200)]
     texts = [*plain_twins, *footed_twins, *footers, *unrelated]
-    visits = route(documents(spark, enumerate(texts)), Similarity(width=1)).visits.collect()
+    similarity = Similarity(width=1, extension=0.06)
+    visits = route(documents(spark, enumerate(texts)), similarity).visits.collect()
     matches = {visit.node_doc_id: visit.matches for visit in visits}
     assert (matches[0], matches[2]) == (8, 1)
     assert sum(visit.node_doc_id in range(4, 204) for visit in visits) < 4 * len(footers)
 
 
+def test_long_texts_that_share_by_chance_are_not_sent_anywhere(spark):
+    texts = [prose(number, 5000, 4_000_000) for number in range(60)]
+    given = documents(spark, enumerate([*texts, f"{texts[0]} more"]))
+    visits = route(given, Similarity(width=1, counters=1)).visits
+    assert rows(visits, "node_doc_id") == {(0,): 1, (60,): 1}
+
+
 def test_groups_are_those_of_all_pairs(spark):
     long = prose("long", 50_000, 10**6)
     given = [*enumerate(families(2)), *ODD_ROWS, (900, long), (901, f"{long.upper()} more")]
