@@ -4,11 +4,11 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from linkreel import cluster
 from linkreel.functions import documents, times
-from linkreel.functions.columns import evaluated_once, row_count
+from linkreel.functions.columns import let, row_count
 from linkreel.inputs import Inputs
 from linkreel.sources import schemas
 from linkreel.sources.lines import inspect_lines, readable_lines
@@ -108,10 +108,9 @@ def undeclared_field_census(spark: SparkSession, location: str) -> DataFrame:
 
 def count_undeclared_members(lines: DataFrame) -> DataFrame:
     """The members that stored lines hold but the schema hides, to see how the service drifts."""
-    found = F.concat(*(_undeclared_members(*place) for place in _structs(schemas.RECORD, [])))
+    found = _undeclared_members(F.col("line"), schemas.RECORD, "")
     return (
         readable_lines(cluster.spread(lines))
-        .withColumn("document", evaluated_once(F.try_parse_json("line")))
         .select("creation_date", F.inline(F.array_distinct(found)))
         .groupBy("member_path", "json_type")
         .agg(
@@ -122,22 +121,33 @@ def count_undeclared_members(lines: DataFrame) -> DataFrame:
     )
 
 
-def _structs(struct: StructType, path: list[str]) -> Iterator[tuple[list[str], list[str]]]:
-    """The path and the declared names of a struct and of each struct below it."""
-    yield path, struct.fieldNames()
-    for field in struct:
-        if isinstance(field.dataType, StructType):
-            yield from _structs(field.dataType, [*path, field.name])
+def _undeclared_members(document: Column, declared: StructType, prefix: str) -> Column:
+    """The paths and types of what an object, and the declared objects in it, hold besides.
 
+    Of members that share a name, the last one counts.
+    """
 
-def _undeclared_members(path: list[str], declared: list[str]) -> Column:
-    """The other members of the object at a path in the ``document``, with their types."""
-    members = F.try_variant_get("document", ".".join(["$", *path]), "map<string,variant>")
-    described = F.transform(
-        F.map_entries(F.map_filter(members, lambda name, _: ~name.isin(declared))),
-        lambda entry: F.struct(
-            F.concat_ws(".", *map(F.lit, path), entry["key"]).alias("member_path"),
-            documents.json_type(entry["value"]).alias("json_type"),
-        ),
-    )
-    return F.coalesce(described, F.array())
+    def describe(member: Column) -> Column:
+        return F.struct(
+            F.concat(F.lit(prefix), documents.name_of(member)).alias("member_path"),
+            documents.json_type(documents.value_of(member)).alias("json_type"),
+        )
+
+    def first_per_path(found: Column) -> Column:
+        paths = found["member_path"]
+        return F.filter(found, lambda one, at: F.array_position(paths, one["member_path"]) > at)
+
+    def below(members: Column, field: StructField) -> Column:
+        def of_value(value: Column) -> Column:
+            found = _undeclared_members(value, field.dataType, f"{prefix}{field.name}.")
+            return F.when(value.startswith("{"), found).otherwise(F.array())
+
+        return let(documents.last_value(members, field.name), of_value)
+
+    def of_members(members: Column) -> Column:
+        others = F.filter(members, lambda one: ~documents.is_named(one, *declared.fieldNames()))
+        own = let(F.transform(F.reverse(others), describe), first_per_path)
+        structs = [field for field in declared if isinstance(field.dataType, StructType)]
+        return F.concat(own, *(below(members, field) for field in structs))
+
+    return let(documents.parts(document), of_members)

@@ -3,60 +3,156 @@
 Spark's parsers stop after the first value of a text and ignore what follows it. So a text is parsed
 here as the first element of a list whose second element is a hash of the text: the hash is found in
 that place only if the text held one value and nothing else.
+
+A text that has passed that check is edited as text. It is cut into its members as they were
+written, so numbers of any size and repeated names come out as they went in.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkreel.functions.columns import let
+
 # Turns off what Spark's JSON reader accepts beyond the standard.
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A bracketed value up to six levels deep. The brackets of deeper ones are tokens, and are counted.
+_NESTED = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|' * 6 + "(?!)" + r")*+[\]}]" * 6
+_TOKEN = rf'(?:[^"\[\]{{}},]++|{_STRING}|{_NESTED})++|[\[\]{{}},]'
+_WHITE_SPACE = " \t\r\n"
+# JSON never holds this character unescaped.
+_CUT = "\x01"
+
+
+def from_json_sql(text: str, schema: str, options: Mapping[str, str]) -> str:
+    """A call of ``from_json`` in SQL, the one form in which a stored view can share it."""
+    settings = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
+    return f"from_json({text}, '{schema}', map({settings}))"
 
-def parse_object(text: Column, fields: str) -> Column:
-    """Some members of a text that is exactly one JSON object, given as ``"id string, ..."``.
+
+def parse_object_sql(column: str, fields: str) -> str:
+    """SQL for some members of a text that is exactly one JSON object, given as ``"id string"``.
 
     Null for any other text, and if one of these members has the wrong type. A ``string`` takes any
     value. The other members are checked but not decoded, which makes this the cheapest full check.
     """
-    seal = F.xxhash64(text).cast("string")
-    parsed = F.from_json(
-        F.concat(F.lit('{"pair":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}')),
+    seal = f"string(xxhash64({column}))"
+    parsed = from_json_sql(
+        f"""concat('{{"pair":[', {column}, ',{{"seal":"', {seal}, '"}}]}}')""",
         f"pair array<struct<{fields}, seal string>>, damage string",
         STRICT_OPTIONS | {"columnNameOfCorruptRecord": "damage"},
     )
-
-    def unseal(sealed: Column) -> Column:
-        intact = sealed["damage"].isNull() & (F.get(sealed["pair"], 1)["seal"] == seal)
-        return F.when(intact, sealed["pair"][0].dropFields("seal"))
-
-    return F.transform(F.array(parsed), unseal)[0]
+    intact = f"sealed.damage IS NULL AND get(sealed.pair, 1).seal = {seal}"
+    return f"transform(array({parsed}), sealed -> if({intact}, sealed.pair[0], NULL))[0]"
 
 
 def is_json_value(text: Column) -> Column:
     """Whether the text is exactly one JSON value, of whatever type."""
     seal = F.xxhash64(text).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(seal)
+    pair = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    return F.get(F.from_json(pair, "array<string>", STRICT_OPTIONS), 1).eqNullSafe(seal)
+
+
+def parts(container: Column) -> Column:
+    """The members of a sound object, or the elements of a sound list, each as it was written."""
+    inside = let(_trimmed(container), lambda text: F.substring(text, 2, F.length(text) - 2))
+
+    def step(state: Column, token: Column) -> Column:
+        change = token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        piece = F.when((token == ",") & (state["depth"] == 0), _CUT).otherwise(token)
+        return _progress(state["depth"] + change, F.concat(state["text"], piece))
+
+    def grouped(tokens: Column) -> Column:
+        marked = F.aggregate(tokens, _progress(F.lit(0), F.lit("")), step)["text"]
+        is_deep = F.exists(tokens, lambda token: token.isin("[", "{"))
+        pieces = F.transform(F.when(is_deep, F.split(marked, _CUT)).otherwise(tokens), _trimmed)
+        return F.filter(pieces, lambda piece: ~piece.isin(",", ""))
+
+    return let(F.regexp_extract_all(inside, F.lit(_TOKEN), 0), grouped)
+
+
+def is_named(member: Column, *names: str) -> Column:
+    """Whether a member has one of some names of ASCII word characters, however it is escaped."""
+    spellings = ("".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in name) for name in names)
+    return member.rlike(rf'\A"(?:{"|".join(spellings)})"')
+
+
+def name_of(member: Column) -> Column:
+    """A member's name."""
+    return unquoted(F.regexp_extract(member, _STRING, 0))
+
+
+def value_of(member: Column) -> Column:
+    """A member's value as it was written."""
+    return F.regexp_replace(member, rf"\A{_STRING}\s*:\s*", "")
 
 
-def members(value: Column) -> Column:
-    """A variant object as a map from names to variants; null for any other value."""
-    return value.try_cast("map<string,variant>")
+def last_value(members: Column, name: str) -> Column:
+    """The value under a name, as written; of a repeated name the last, as JSON readers take it."""
+    named = F.filter(members, lambda member: is_named(member, name))
+    return value_of(F.try_element_at(named, F.lit(-1)))
 
 
-def with_members(member_map: Column, **values: Column) -> Column:
-    """The map of an object's members with the given ones added or replaced."""
-    others = F.map_filter(member_map, lambda name, _: ~name.isin(*values))
-    names = F.array(*map(F.lit, values))
-    variants = F.array(*(value.cast("variant") for value in values.values()))
-    return F.map_concat(others, F.map_from_arrays(names, variants))
+def with_strings(members: Column, **texts: Column) -> Column:
+    """The members with the given strings added, in place of any that had their names."""
+    others = F.filter(members, lambda member: ~is_named(member, *texts))
+    return F.concat(others, F.array(*(_member(name, quoted(text)) for name, text in texts.items())))
+
+
+def with_edit(members: Column, name: str, opening: str, edit: Callable[[Column], Column]) -> Column:
+    """The members with an edit made to a name's value, if that starts with ``opening``."""
+
+    def edited(value: Column) -> Column:
+        return _member(name, F.when(value.startswith(opening), edit(value)).otherwise(value))
+
+    return F.transform(
+        members, lambda one: F.when(is_named(one, name), let(value_of(one), edited)).otherwise(one)
+    )
+
+
+def to_object(members: Column) -> Column:
+    """The object that has these members."""
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
+def on_one_line(document: Column) -> Column:
+    """Sound JSON without line breaks, which it can have only between its tokens."""
+    return F.regexp_replace(document, r"[\r\n]\s*", "")
+
+
+def quoted(text: Column) -> Column:
+    """A text as a JSON string."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def unquoted(string: Column) -> Column:
+    """The text of a JSON string."""
+    return F.get_json_object(F.concat(F.lit("["), string, F.lit("]")), "$[0]")
 
 
 def json_type(value: Column) -> Column:
-    """A variant's type: ``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``."""
-    spark_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    """A value's type: ``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``."""
+    first = F.substring(value, 1, 1)
     return (
-        F.when(F.is_variant_null(value), "null")
-        .when(spark_type.isin("object", "array", "string", "boolean"), spark_type)
-        .when(value.isNotNull(), "number")
+        F.when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first == '"', "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "n", "null")
+        .otherwise("number")
     )
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
+def _member(name: str, value: Column) -> Column:
+    return F.concat(F.lit(f'"{name}":'), value)
+
+
+def _progress(depth: Column, text: Column) -> Column:
+    return F.struct(depth.alias("depth"), text.alias("text"))

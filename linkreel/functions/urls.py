@@ -87,7 +87,11 @@ class LinkRules:
 
     def short_id(self, url: Column) -> Column:
         """The id of a short link: its path without slashes, cut. Null for any other URL."""
-        return F.when(self.is_short_link(url), self.cut(without_slashes(url_path(url))))
+        return F.when(self.is_short_link(url), self.path_id(url_path(url)))
+
+    def path_id(self, path: Column) -> Column:
+        """The id in the decoded path of a short link."""
+        return self.cut(without_slashes(path))
 
     def cut(self, text: Column) -> Column:
         """The text cut to the length of an id, which removes what was glued to a link's end."""

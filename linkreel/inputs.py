@@ -166,6 +166,16 @@ class Inputs:
         names = names or schemas.STORES
         return discovery.union_all(rows(name).withColumn("store", F.lit(name)) for name in names)
 
+    def stored_ids(self, *names: str) -> DataFrame:
+        """The ``id`` column of `stored`, taken from a configured store's index where it can be."""
+
+        def ids(name: str) -> DataFrame:
+            if name in self.config.stores:
+                return self.store(name).ids.read()
+            return self._or_empty(f"{name}_snippets").select("id")
+
+        return discovery.union_all(map(ids, names or schemas.STORES))
+
     def current(self, *columns: str) -> DataFrame:
         """Each video's newest record over both stores, with the named flat columns."""
         return snippets.current_records(self.stored(), *columns)
@@ -181,11 +191,11 @@ class Inputs:
 
     def primary_worklist(self) -> DataFrame:
         """The primary candidates that the primary store lacks."""
-        return worklists.not_held(self.primary_candidates(), self.stored(schemas.PRIMARY))
+        return worklists.not_held(self.primary_candidates(), self.stored_ids(schemas.PRIMARY))
 
     def prioritized_worklist(self) -> DataFrame:
         """The ids of the primary worklist with a ``priority``, the most mentioned first."""
-        return worklists.prioritize(self.primary_mentions(), self.stored(schemas.PRIMARY))
+        return worklists.prioritize(self.primary_mentions(), self.stored_ids(schemas.PRIMARY))
 
     def complementary_candidates(self) -> DataFrame:
         """Each id, null included, that the links in posts give."""
@@ -193,7 +203,7 @@ class Inputs:
 
     def complementary_worklist(self) -> DataFrame:
         """The complementary candidates that neither store holds."""
-        return worklists.not_held(self.complementary_candidates(), self.stored())
+        return worklists.not_held(self.complementary_candidates(), self.stored_ids())
 
     def _or_empty(self, name: str) -> DataFrame:
         if self.has_table(name):

@@ -22,18 +22,20 @@ _ITEM = """id string, kind string, etag string,
 
 
 def parse_envelopes(answers: DataFrame) -> DataFrame:
-    """Add each body's ``envelope``, null if it is unreadable, and its ``items`` as JSON texts.
+    """Add each body's ``envelope``, and its ``members`` and ``items`` as they were written.
 
-    A body is readable if it is one JSON object whose ``items`` is missing, null, or a list of
-    objects with ids.
+    All are null unless the body is readable: one JSON object whose ``items`` is missing, null, or a
+    list of objects with ids.
     """
-    body, envelope = F.col("body"), F.col("envelope")
+    envelope = F.expr(documents.parse_object_sql("body", _ENVELOPE))
     lacks_an_id = F.exists("envelope.items", lambda item: item["id"].isNull())
-    items = F.from_json(body, "items array<string>", documents.STRICT_OPTIONS)["items"]
+    members = documents.parts(documents.on_one_line(F.col("body")))
+    items = documents.parts(documents.last_value(F.col("members"), "items"))
     return (
-        answers.withColumn("envelope", evaluated_once(documents.parse_object(body, _ENVELOPE)))
-        .withColumn("envelope", F.when(lacks_an_id, None).otherwise(envelope))
-        .withColumn("items", F.when(envelope.isNotNull(), items))
+        answers.withColumn("envelope", evaluated_once(envelope))
+        .withColumn("envelope", F.when(lacks_an_id, None).otherwise(F.col("envelope")))
+        .withColumn("members", F.when(F.col("envelope").isNotNull(), members))
+        .withColumn("items", F.when(F.col("envelope.items").isNotNull(), items))
     )
 
 
@@ -48,7 +50,7 @@ def shape_answers(answers: DataFrame) -> DataFrame:
     carried = [name for name in answers.columns if name not in ("video_id", "body", "answered_at")]
     item, answered_at = F.col("item"), F.col("answered_at")
     is_tombstone = F.when(F.col("envelope").isNotNull(), item.isNull())
-    published, stamp = F.col("hit.snippet.publishedAt"), times.format_time(answered_at)
+    published = F.col("hit.snippet.publishedAt")
 
     def either(tombstone: Column, hit: Column) -> Column:
         return F.when(is_tombstone, tombstone).otherwise(hit)
@@ -71,7 +73,7 @@ def shape_answers(answers: DataFrame) -> DataFrame:
             F.col("hit.snippet.channelId").alias("channel_id"),
             F.col("hit.snippet.categoryId").alias("category_id"),
             F.when(is_tombstone, TOMBSTONE_NOTE).alias("note"),
-            either(_tombstone_line(stamp), _hit_line(item, published, stamp)).alias("line"),
+            _line(is_tombstone).alias("line"),
         )
     )
 
@@ -91,40 +93,19 @@ def outcome_counts() -> dict[str, Column]:
     }
 
 
-def _tombstone_line(stamp: Column) -> Column:
-    envelope = F.from_json("body", "map<string,variant>")
-    added = {"id": F.col("video_id"), "retrieved_at": stamp, "description": F.lit(TOMBSTONE_NOTE)}
-    return F.to_json(documents.with_members(envelope, **added))
+def _line(is_tombstone: Column) -> Column:
+    """The envelope or item with every member as the service wrote it, but for those named here."""
 
+    def stored_time(sent: Column) -> Column:
+        return documents.quoted(times.normalize_service_time(documents.unquoted(sent)))
 
-def _hit_line(item: Column, published: Column, stamp: Column) -> Column:
-    """The item with its publication time in stored form and with ``retrieved_at``.
+    def stored_snippet(sent: Column) -> Column:
+        members = documents.with_edit(documents.parts(sent), "publishedAt", '"', stored_time)
+        return documents.to_object(members)
 
-    Items arrive as compact JSON, in which a quote followed by a colon ends a member's name. Where
-    no other member has one of the two names, the text is edited in place, which is several times
-    faster than taking the item apart.
-    """
-
-    def member(name: str, text: Column) -> Column:
-        return F.concat(F.lit(f'"{name}":"'), text, F.lit('"'))
-
-    stored_time = times.normalize_service_time(published)
-    as_sent = member("publishedAt", published)
-    is_plain = item.contains(as_sent) & (
-        F.regexp_count(item, F.lit('"(publishedAt|retrieved_at)":')) == 1
-    )
-    edited = F.replace(item, as_sent, member("publishedAt", stored_time))
-    opening = F.concat(F.lit("{"), member("retrieved_at", stamp), F.lit(","))
-    in_place = F.concat(opening, F.substr(edited, F.lit(2)))
-    return F.when(is_plain, in_place).otherwise(_rebuilt_hit_line(item, stored_time, stamp))
-
-
-def _rebuilt_hit_line(item: Column, stored_time: Column, stamp: Column) -> Column:
-    as_sent = F.from_json(item, "map<string,variant>")
-    snippet = documents.members(as_sent["snippet"])
-    normalized = documents.with_members(snippet, publishedAt=stored_time)
-    edited = F.when(
-        documents.json_type(snippet["publishedAt"]) == "string",
-        documents.with_members(as_sent, snippet=F.to_variant_object(normalized)),
-    ).otherwise(as_sent)
-    return F.to_json(documents.with_members(edited, retrieved_at=stamp))
+    marks = {"id": F.col("video_id"), "description": F.lit(TOMBSTONE_NOTE)}
+    tombstone = documents.with_strings(F.col("members"), **marks)
+    hit = documents.with_edit(documents.parts(F.col("item")), "snippet", "{", stored_snippet)
+    members = F.when(is_tombstone, tombstone).otherwise(hit)
+    stamp = times.format_time(F.col("answered_at"))
+    return documents.to_object(documents.with_strings(members, retrieved_at=stamp))

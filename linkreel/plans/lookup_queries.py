@@ -63,11 +63,12 @@ def serialize_record_json(spark: SparkSession, location: str) -> DataFrame:
     """Every record as the line that a store keeps, with its member names and times as written."""
     written = F.from_json("line", "retrieved_at string, snippet struct<publishedAt string>")
     lines = _recorded(spark, location).withColumn("written", evaluated_once(written))
+    names = F.sort_array(F.array_distinct(F.json_object_keys("line")))
     return lines.select(
         "requested_id",
         "id",
         "line",
-        F.array_join(F.sort_array(F.json_object_keys("line")), ",").alias("members"),
+        F.array_join(names, ",").alias("members"),
         F.col("written.snippet.publishedAt").alias("published_text"),
         F.col("written.retrieved_at").alias("retrieved_text"),
     )

@@ -33,10 +33,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def literal(path: str) -> str:
+    """The path as a pattern that matches only itself."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a pattern, relative to the folder."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    file_system, hadoop_path = _resolve(spark, f"{literal_folder}/{pattern}")
+    file_system, hadoop_path = _resolve(spark, f"{literal(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     found = (status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
@@ -125,12 +129,27 @@ def append_once(
     staging = f"{folder}/_batches/{batch}"
     staged_by_this_call = not is_written(spark, staging)
     staged = write_once(spark, staging, write)
+    deliver(spark, folder, batch, pattern, destination)
+    if staged_by_this_call:
+        file_system, emptied_attempt = _resolve(spark, staged)
+        file_system.delete(emptied_attempt, True)
+
+
+def staged_batches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The completely staged batches of `append_once` that may still have files to deliver."""
+    names = {path.split("/")[0] for path in glob(spark, f"{folder}/_batches", f"*/*/{pattern}")}
+    return [name for name in sorted(names) if is_written(spark, f"{folder}/_batches/{name}")]
 
-    def deliver(name: str) -> None:
+
+def deliver(
+    spark: SparkSession, folder: str, batch: str, pattern: str, destination: Callable[[str], str]
+) -> None:
+    """Move what is left of a completely staged batch to its destination."""
+    staging = f"{folder}/_batches/{batch}"
+    staged = f"{staging}/{read_text(spark, f'{staging}/_DONE')}"
+
+    def move_one(name: str) -> None:
         move(spark, f"{staged}/{name}", f"{folder}/{destination(name)}")
 
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(deliver, glob(spark, staged, pattern)))
-    if staged_by_this_call:
-        file_system, emptied_attempt = _resolve(spark, staged)
-        file_system.delete(emptied_attempt, True)
+        list(pool.map(move_one, glob(spark, staged, pattern)))

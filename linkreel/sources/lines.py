@@ -1,8 +1,8 @@
 """Between the JSON lines that a store keeps and typed records.
 
 A line is *readable* if it is one complete JSON object with a non-null ``id``. That is decided on
-the text alone, so the rows of a scan never depend on the columns that are selected. A scan for ids,
-which every run makes over a whole store, decodes nothing else.
+the text alone, so the rows of a scan never depend on the columns that are selected. A scan for ids
+decodes nothing else.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,20 @@ JSON_READ_OPTIONS = documents.STRICT_OPTIONS | {
     "timestampNTZFormat": times.READ_PATTERN,
 }
 
+# What a ``line`` holds. These are SQL, so that the jobs and a store's published view share them.
+_OBJECT = documents.parse_object_sql("line", "id string")
+_PARSED = documents.from_json_sql("line", schemas.RECORD.simpleString(), JSON_READ_OPTIONS)
+_HAS_SNIPPET = "from_json(line, 'snippet string').snippet IS NOT NULL"
+_BLANK_SNIPPET = f"from_json('{{}}', '{schemas.SNIPPET.simpleString()}')"
+_RECORD_COLUMNS = (
+    "parsed.kind",
+    "parsed.etag",
+    "object.id",
+    "parsed.retrieved_at",
+    f"coalesce(parsed.snippet, if({_HAS_SNIPPET}, {_BLANK_SNIPPET}, NULL)) AS snippet",
+    "creation_date",
+)
+
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Add each ``line``'s ``id``, ``is_tombstone`` and ``reason``.
@@ -26,18 +40,17 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
     ``not_object`` and ``no_id``.
     """
     line, record_id = F.col("line"), F.col("object.id")
-    no_snippet = F.get_json_object(line, "$.snippet").isNull()
     reason = (
         F.when(line.rlike(r"\A[ \t]*\z"), "blank")
         .when(F.col("object").isNotNull(), "no_id")
         .when(documents.is_json_value(line), "not_object")
         .otherwise("not_json")
     )
-    parsed = lines.withColumn("object", evaluated_once(documents.parse_object(line, "id string")))
+    parsed = lines.withColumn("object", evaluated_once(F.expr(_OBJECT)))
     return parsed.select(
         *lines.columns,
         record_id,
-        F.when(record_id.isNotNull(), no_snippet).alias("is_tombstone"),
+        F.when(record_id.isNotNull(), ~F.expr(_HAS_SNIPPET)).alias("is_tombstone"),
         F.when(record_id.isNull(), reason).alias("reason"),
     )
 
@@ -57,22 +70,25 @@ def parse_records(lines: DataFrame, *kept: str) -> DataFrame:
 
     ``snippet`` is null only for tombstones: one that is not an object shows as a struct of nulls.
     """
-    unreadable_snippet = F.when(~F.col("is_tombstone"), F.from_json(F.lit("{}"), schemas.SNIPPET))
     return (
-        readable_lines(lines)
-        .withColumn("parsed", F.from_json("line", schemas.RECORD, JSON_READ_OPTIONS))
-        .select(
-            "parsed.kind",
-            "parsed.etag",
-            "id",
-            "parsed.retrieved_at",
-            F.coalesce("parsed.snippet", unreadable_snippet).alias("snippet"),
-            "creation_date",
-            *kept,
-        )
+        lines.withColumn("object", evaluated_once(F.expr(_OBJECT)))
+        .where("object.id IS NOT NULL")
+        .withColumn("parsed", F.expr(_PARSED))
+        .selectExpr(*_RECORD_COLUMNS, *kept)
     )
 
 
+def parse_records_sql(lines: str, *kept: str) -> str:
+    """`parse_records` as a query, given a query for the lines."""
+    return f"""
+        SELECT {", ".join([*_RECORD_COLUMNS, *kept])}
+        FROM (
+            SELECT *, {_PARSED} AS parsed
+            FROM (SELECT *, explode(array({_OBJECT})) AS object FROM ({lines}))
+            WHERE object.id IS NOT NULL
+        )"""
+
+
 def record_line() -> Column:
     """A row of the stores' schema as its JSON line, with times cut to milliseconds."""
     record = F.struct(*schemas.RECORD.fieldNames())

@@ -1,7 +1,9 @@
 """An append-only store of video records: bzip2 JSON Lines in one folder per day."""
 
 import hashlib
+import re
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -11,11 +13,17 @@ from pyspark.sql.streaming import DataStreamReader
 
 from linkreel import cluster
 from linkreel.sources import files, schemas
-from linkreel.sources.lines import JSON_READ_OPTIONS, parse_records, record_line
-from linkreel.sources.tables import empty_table
+from linkreel.sources.id_index import IdIndex
+from linkreel.sources.lines import JSON_READ_OPTIONS, parse_records, parse_records_sql, record_line
+from linkreel.sources.tables import empty_table, sql_string
 
 FILE_SUFFIX = ".json.bz2"
 
+# Staged files below their date folder, without and with a folder that gives their name.
+_UNNAMED_PARTS, _NAMED_PARTS = "*/part-*", "*/*/part-*"
+# Files are hashed to tasks, and spare tasks make it rare that two meet in one.
+_TASKS_PER_FILE = 3
+
 
 def batch_name(*identity: object) -> str:
     """A name of 24 hexadecimal digits: the same for the same identity, and random without one."""
@@ -63,6 +71,11 @@ class SnippetStore:
         """One typed row per readable line."""
         return parse_records(self.lines())
 
+    @property
+    def ids(self) -> IdIndex:
+        """The ids of the `records`, which cost far less to read."""
+        return IdIndex(self.spark, self.path)
+
     def append_records(self, records: DataFrame, batch: str | None = None) -> str:
         """Append the typed rows that have an id, each under its own ``creation_date``."""
         identified = records.where(F.col("id").isNotNull())
@@ -79,22 +92,20 @@ class SnippetStore:
         def write(path: str) -> None:
             rows.write.partitionBy("creation_date").text(path, compression="bzip2")
 
-        def destination(staged_name: str) -> str:
-            date_folder, part = staged_name.split("/")
-            return f"{date_folder}/{batch}{batch_name(part)}{FILE_SUFFIX}"
-
-        files.append_once(self.spark, self.path, batch, write, "*/part-*", destination)
+        destination = partial(_destination, batch)
+        files.append_once(self.spark, self.path, batch, write, _UNNAMED_PARTS, destination)
         return batch
 
-    def append_files(self, lines: DataFrame, batch: str, *order: str) -> None:
+    def append_files(self, lines: DataFrame, batch: str, *order: str, file_count: int = 0) -> None:
         """Append each ``line`` to the file that its ``creation_date`` and ``file_name`` name.
 
-        One task writes a file, so the caller decides how large files get. Within a file, lines
-        are sorted by the ``order`` columns.
+        One task writes a file, so the caller decides how large files get, and there are enough
+        tasks for its ``file_count``. Within a file, lines are sorted by the ``order`` columns.
         """
         place = ["creation_date", "file_name"]
+        tasks = _TASKS_PER_FILE * file_count or cluster.shuffle_partitions(self.spark)
         rows = (
-            cluster.over_all_cores(lines, *place)
+            lines.repartition(tasks, *place)
             .sortWithinPartitions(*place, *order)
             .select(*place, "line")
         )
@@ -103,37 +114,56 @@ class SnippetStore:
             writer = rows.write.option("maxRecordsPerFile", 0).partitionBy(*place)
             writer.text(path, compression="bzip2")
 
-        def destination(staged_name: str) -> str:
-            date_folder, name_folder, _ = staged_name.split("/")
-            return f"{date_folder}/{unquote(name_folder.removeprefix('file_name='))}"
+        destination = partial(_destination, batch)
+        files.append_once(self.spark, self.path, batch, write, _NAMED_PARTS, destination)
 
-        files.append_once(self.spark, self.path, batch, write, "*/*/part-*", destination)
+    def finish_appends(self) -> None:
+        """Deliver the rest of any batch that was completely written when its run stopped."""
+        for pattern in (_UNNAMED_PARTS, _NAMED_PARTS):
+            for batch in files.staged_batches(self.spark, self.path, pattern):
+                files.deliver(self.spark, self.path, batch, pattern, partial(_destination, batch))
+
+    @property
+    def view(self) -> str:
+        """The name of the view that shows exactly the `records`, each with its ``file_name``."""
+        return self._named("records")
 
     def register(self, replace: bool = False) -> None:
-        """Define the external table if it is missing, or anew if ``replace`` is set.
+        """Define the store in the catalog if it is missing, or anew if ``replace`` is set.
 
-        A new definition shows no rows until `recover_partitions` has run.
+        ``table`` is a plain JSON table, which other engines can read too but which is lenient with
+        damaged lines. ``<table>_lines`` has the raw lines, and the `view` reads those strictly. A
+        new definition shows no rows until `recover_partitions` has run.
         """
-        catalog = self.spark.catalog
-        if replace and catalog.tableExists(self.table):
-            if catalog.getTable(self.table).tableType != "EXTERNAL":
-                raise ValueError(f"{self.table} is not external; dropping it could delete data")
-            self.spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": self.table})
+        catalog, lines_table = self.spark.catalog, self._named("lines")
         options = ", ".join(f"{name} '{value}'" for name, value in JSON_READ_OPTIONS.items())
-        location = files.qualified(self.spark, self.path).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({schemas.STORE.toDDL()}) USING json "
-            f"OPTIONS ({options}) PARTITIONED BY (creation_date) LOCATION '{location}'",
-            {"table": self.table},
-        )
+        formats = {
+            self.table: f"({schemas.STORE.toDDL()}) USING json OPTIONS ({options})",
+            lines_table: "(line string, creation_date string) USING text",
+        }
+        location = sql_string(files.qualified(self.spark, self.path))
+        for table, layout in formats.items():
+            if replace and catalog.tableExists(table):
+                if catalog.getTable(table).tableType != "EXTERNAL":
+                    raise ValueError(f"{table} is not external; dropping it could delete data")
+                self.spark.sql(f"DROP TABLE {_identifier(table)}")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {_identifier(table)} {layout} "
+                f"PARTITIONED BY (creation_date) LOCATION {location}"
+            )
+        lines = f"SELECT *, _metadata.file_name FROM {_identifier(lines_table)}"
+        create = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
+        records = parse_records_sql(lines, "file_name")
+        self.spark.sql(f"{create} {_identifier(self.view)} AS {records}")
 
     def recover_partitions(self) -> None:
-        """Register every date folder as a partition of the table."""
+        """Register every date folder as a partition of the tables."""
         if files.exists(self.spark, self.path):
-            self.spark.catalog.recoverPartitions(self.table)
+            for table in (self.table, self._named("lines")):
+                self.spark.catalog.recoverPartitions(table)
 
     def publish(self, replace: bool = False) -> None:
-        """Make all that the store holds queryable by table name.
+        """Make all that the store holds queryable by name.
 
         An existing definition is kept unless ``replace`` is set, so readers never miss the table.
         """
@@ -142,7 +172,22 @@ class SnippetStore:
 
     def published(self, batch: str | None = None) -> DataFrame:
         """The records as SQL users see them: all, or only those in the files of one batch."""
-        rows = self.spark.table(self.table)
+        rows = self.spark.table(self.view)
         if batch is not None:
-            rows = rows.where(F.col("_metadata.file_name").startswith(batch))
-        return rows.where(F.col("id").isNotNull())
+            rows = rows.where(F.col("file_name").startswith(batch))
+        return rows.drop("file_name")
+
+    def _named(self, suffix: str) -> str:
+        return re.sub(r"`?\Z", rf"_{suffix}\g<0>", self.table, count=1)
+
+
+def _identifier(name: str) -> str:
+    return f"IDENTIFIER({sql_string(name)})"
+
+
+def _destination(batch: str, staged_name: str) -> str:
+    """Where a staged file belongs: under the name that its folder gives, or else a made-up one."""
+    date_folder, *name_folder, part = staged_name.split("/")
+    if name_folder:
+        return f"{date_folder}/{unquote(name_folder[0].removeprefix('file_name='))}"
+    return f"{date_folder}/{batch}{batch_name(part)}{FILE_SUFFIX}"

@@ -1,9 +1,13 @@
 """Source tables, held as Parquet at a path or under a name in the catalog."""
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkreel import cluster
 from linkreel.sources import files
 
 
@@ -30,6 +34,39 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return spark.table(location).to(schema)
 
 
+def sql_string(text: str) -> str:
+    """The text as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def bucketed_once(
+    spark: SparkSession, folder: str, key: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """Like `files.saved_once`, but laid out so that no join on the key shuffles these rows.
+
+    Spark keeps a layout in its catalog, so the rows become an external table named after its path.
+    """
+
+    def table_at(path: str) -> str:
+        return f"linkreel_buckets_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
+
+    def write(path: str) -> None:
+        rows, buckets = compute(), cluster.shuffle_partitions(spark)
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(table_at(path), "parquet", path=path)
+        files.create_json(spark, f"{path}/_buckets", buckets)
+
+    path = files.write_once(spark, files.qualified(spark, folder), write)
+    if not spark.catalog.tableExists(table_at(path)):
+        columns = spark.read.parquet(path).schema.toDDL()
+        buckets = files.read_json(spark, f"{path}/_buckets")
+        spark.sql(
+            f"CREATE TABLE {table_at(path)} ({columns}) USING parquet CLUSTERED BY ({key}) "
+            f"SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION {sql_string(path)}"
+        )
+    return spark.table(table_at(path))
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it disappear."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
