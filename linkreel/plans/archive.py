@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkreel import cluster
 from linkreel.functions.columns import row_count, zero_if_null
 from linkreel.operators import snippets, worklists
 from linkreel.sources import files
@@ -21,7 +22,8 @@ def import_lines(archive: DataFrame, store: SnippetStore) -> str:
     records = parse_records(archive, "file_name", "line_no", "line")
     archived = snippets.flatten(records, "video_id", *order, "creation_date", "line")
     newest = snippets.greatest_per_key(archived, ["video_id"], order)
-    batch = store.append_lines(worklists.not_held(newest, store.records()))
+    store.finish_appends()
+    batch = store.append_lines(worklists.not_held(newest, store.ids.read()))
     store.publish()
     return batch
 
@@ -58,6 +60,7 @@ def compact(
     )
     # One row per calendar day.
     file_count = F.least("files_before", F.ceil(F.col("bytes") / bytes_per_file))
+    before, totals = cluster.checkpoint_with_totals(before, files=F.sum(file_count))
     files_per_day = F.broadcast(before.select("creation_date", file_count.alias("files")))
 
     batch = batch_name(files.qualified(spark, state_folder))
@@ -70,7 +73,7 @@ def compact(
         .withColumn("file_name", F.format_string(f"{batch}%08x{FILE_SUFFIX}", file_no))
     )
     quarantine.append(inspected.where(is_damaged), batch)
-    target.append_files(kept, batch, "line")
+    target.append_files(kept, batch, "line", file_count=totals["files"] or 0)
     target.publish(replace=True)
     return _compaction_report(before, target)
 

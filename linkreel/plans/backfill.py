@@ -9,7 +9,7 @@ from linkreel.functions.columns import zero_if_null
 from linkreel.operators import records, snippets
 from linkreel.operators.discovery import union_all
 from linkreel.operators.lookup import Lookup
-from linkreel.plans.collect import append_outcomes
+from linkreel.plans.collect import store_answers
 from linkreel.sources import files
 from linkreel.sources.store import SnippetStore, batch_name
 
@@ -37,15 +37,15 @@ def backfill(
     plan = spark.read.schema(_PLAN_SCHEMA).parquet(plan_path)
 
     def ask(requests: DataFrame) -> DataFrame:
-        return records.shape_answers(lookup.fetch(requests.drop("wave"), requests.count()))
+        return lookup.fetch(requests.drop("wave"), requests.count())
 
     waves = sorted(int(name.partition("=")[2]) for name in files.glob(spark, plan_path, "wave=*"))
-    outcomes = [ask(plan.limit(0))]
+    outcomes = [records.shape_answers(ask(plan.limit(0)))]
     for number in waves:
         requests = plan.where(F.col("wave") == number)
         saved = files.saved_once(spark, f"{state_folder}/wave-{number}", partial(ask, requests))
-        append_outcomes(store, saved, batch_name(plan_path.rpartition("/")[2], number))
-        outcomes.append(saved)
+        batch = batch_name(plan_path.rpartition("/")[2], number)
+        outcomes.append(store_answers(store, saved, batch)[0])
     store.publish()
     return _daily_counts(union_all(outcomes), store)
 

@@ -22,7 +22,7 @@ from linkreel.sources.store import batch_name
 RUN_LOG_SCHEMA = """
     run_id string, step string, status string, started_at timestamp_ntz, ended_at timestamp_ntz,
     run_date string, batch string, backlog bigint, requested bigint, hits bigint,
-    tombstones bigint, unanswered bigint, error string
+    tombstones bigint, unanswered bigint, remaining bigint, error string
 """
 
 
@@ -36,12 +36,15 @@ class RunLog:
 
     @contextmanager
     def step(self, name: str) -> Iterator[dict[str, Any]]:
-        """Log how a step ends. The step may add figures to the entry that it is given."""
+        """Log how a step ends. The step may add figures to the entry that it is given.
+
+        Its status is ``failed``, ``incomplete`` if it leaves ids ``remaining``, or ``succeeded``.
+        """
         entry = {"run_id": self.run_id, "step": name, "status": "failed", "started_at": _now()}
         self._entries.append(entry)
         try:
             yield entry
-            entry["status"] = "succeeded"
+            entry["status"] = "incomplete" if entry.get("remaining") else "succeeded"
         except Exception as error:
             entry["error"] = self._redact(f"{type(error).__name__}: {error}")
             raise
@@ -113,7 +116,7 @@ def _run(spark: SparkSession, settings: dict[str, Any], log: RunLog) -> list[Run
     for job, collector in collectors.items():
         with log.step(job) as entry:
             reports.append(collector(inputs, lookup))
-            entry.update(asdict(reports[-1]))
+            entry.update(asdict(reports[-1]), remaining=reports[-1].remaining)
     return reports
 
 
