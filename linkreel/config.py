@@ -45,6 +45,25 @@ class ServiceSettings:
         datetime.fromisoformat(self.recorded_at)
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How much a micro-batch reads, and how a stream's state is laid out at its first start.
+
+    ``state_partitions`` defaults to the session's shuffle partitions. When shares are matched with
+    retrievals, a video's shares of ``slot_minutes`` are spread over ``salts`` keys: by default a
+    third of the partitions, which evens out a video with a third of the shares.
+    """
+
+    files_per_batch: int = 1000
+    state_partitions: int | None = None
+    salts: int | None = None
+    slot_minutes: int = 24 * 60
+
+    def __post_init__(self) -> None:
+        if any(value is not None and value < 1 for value in vars(self).values()):
+            raise ValueError("the settings of the streams must be positive")
+
+
 @dataclass(frozen=True)
 class Config:
     """Every setting of a deployment. The complementary collector is off unless switched on."""
@@ -59,6 +78,7 @@ class Config:
     retry: RetryPolicy = RetryPolicy()
     quota: Quota | None = None
     quota_ledger: str | None = None
+    streams: StreamSettings = StreamSettings()
 
     def __post_init__(self) -> None:
         unknown = (self.tables.keys() - schemas.TABLES) | (self.stores.keys() - schemas.STORES)
@@ -86,6 +106,7 @@ class Config:
             "link_rules": LinkRules,
             "retry": RetryPolicy,
             "quota": Quota,
+            "streams": StreamSettings,
         }
         try:
             typed = {name: sections[name](**settings[name]) for name in sections.keys() & settings}

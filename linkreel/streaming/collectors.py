@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from linkreel import cluster
 from linkreel.functions import times
 from linkreel.functions.urls import LinkRules
-from linkreel.operators import discovery, records, worklists
+from linkreel.operators import discovery, worklists
 from linkreel.operators.lookup import Lookup
-from linkreel.plans.collect import append_outcomes
-from linkreel.sources import files
+from linkreel.plans.collect import store_answers
+from linkreel.sources import files, tables
 from linkreel.sources.store import SnippetStore
 from linkreel.streaming.runner import StreamRunner
 
@@ -37,16 +37,16 @@ def collect_linked_videos(
         requests, request_count = cluster.checkpoint_with_count(ids)
 
         def ask() -> DataFrame:
-            outcomes = records.shape_answers(lookup.fetch(requests, request_count))
-            return outcomes.withColumn("creation_date", F.lit(run_date()))
+            answers = lookup.fetch(requests, request_count)
+            return answers.withColumn("creation_date", F.lit(run_date()))
 
         if request_count:
-            outcomes = files.saved_once(spark, f"{runner.state_folder}/answers/{batch}", ask)
-            append_outcomes(store, outcomes, batch)
+            answers = files.saved_once(spark, f"{runner.state_folder}/answers/{batch}", ask)
+            store_answers(store, answers, batch)
             store.recover_partitions()
 
     store.publish()
-    return runner.for_each_batch(_first_sightings(linked, store.records(), runner), collect_batch)
+    return runner.for_each_batch(_first_sightings(linked, store.ids.read(), runner), collect_batch)
 
 
 def queue_posted_videos(
@@ -64,10 +64,10 @@ def queue_posted_videos(
 def _first_sightings(mentions: DataFrame, stored: DataFrame, runner: StreamRunner) -> DataFrame:
     """Each ``video_id`` when it first appears, unless it was stored when the stream first started.
 
-    The stored ids are saved once. Batches then read a narrow table, and a restart sees the same.
+    The stored ids are saved once, in buckets. Batches then read a narrow table without shuffling
+    it, and a restart sees the same.
     """
-    held = files.saved_once(
-        stored.sparkSession, f"{runner.state_folder}/held", lambda: worklists.held_ids(stored)
-    )
+    spark, folder = stored.sparkSession, f"{runner.state_folder}/held-ids"
+    held = tables.bucketed_once(spark, folder, "video_id", lambda: worklists.held_ids(stored))
     ids = discovery.identified(mentions).select("video_id")
     return ids.dropDuplicates().join(held, "video_id", "left_anti")

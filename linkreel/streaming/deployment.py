@@ -4,6 +4,8 @@ Each keeps its progress in ``<folder>/state`` and, unless it appends to a store,
 to ``<folder>/table``.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +24,7 @@ def collect(inputs: Inputs, folder: str, interval: str | None) -> StreamingQuery
         inputs.rules,
         inputs.store(PRIMARY),
         inputs.lookup(),
-        _runner(folder, interval),
+        _runner(inputs, folder, interval),
         lambda: inputs.run_date,
     )
 
@@ -30,8 +32,9 @@ def collect(inputs: Inputs, folder: str, interval: str | None) -> StreamingQuery
 def post_queue(inputs: Inputs, folder: str, interval: str | None) -> StreamingQuery:
     """Queue the videos in arriving posts that neither store holds."""
     feeds = {name: _feed(inputs, name) for name in POST_TABLES}
+    runner = _runner(inputs, folder, interval)
     return collectors.queue_posted_videos(
-        feeds, inputs.rules, inputs.stored(), f"{folder}/table", _runner(folder, interval)
+        feeds, inputs.rules, inputs.stored_ids(), f"{folder}/table", runner
     )
 
 
@@ -42,17 +45,17 @@ def provenance(inputs: Inputs, folder: str, interval: str | None) -> StreamingQu
         _feed(inputs, "related_videos"),
         inputs.rules,
         live_tables.provenance_table(inputs.spark, f"{folder}/table"),
-        _runner(folder, interval),
+        _runner(inputs, folder, interval),
     )
 
 
 def ingest(inputs: Inputs, folder: str, interval: str | None) -> StreamingQuery:
     """Keep the newest records of the primary store's files, with a quarantine beside them."""
     return live_tables.ingest_lines(
-        read_line_feed(inputs.spark, inputs.store(PRIMARY).path),
+        _stored_lines(inputs),
         live_tables.newest_records_table(inputs.spark, f"{folder}/table"),
         Quarantine(inputs.spark, f"{folder}/quarantine"),
-        _runner(folder, interval),
+        _runner(inputs, folder, interval),
     )
 
 
@@ -63,7 +66,7 @@ def hourly_shares(inputs: Inputs, folder: str, interval: str | None) -> Streamin
         inputs.rules,
         inputs.stored(),
         live_tables.hourly_shares_table(inputs.spark, f"{folder}/table"),
-        _runner(folder, interval),
+        _runner(inputs, folder, interval),
     )
 
 
@@ -71,10 +74,12 @@ def share_retrievals(inputs: Inputs, folder: str, interval: str | None) -> Strea
     """Match arriving links with the records that arrive in the primary store."""
     return retrievals.match_retrievals(
         _feed(inputs, "validated_links"),
-        parse_records(read_line_feed(inputs.spark, inputs.store(PRIMARY).path)),
+        parse_records(_stored_lines(inputs)),
         inputs.rules,
         f"{folder}/table",
-        _runner(folder, interval),
+        _runner(inputs, folder, interval),
+        salts=inputs.config.streams.salts,
+        slot=timedelta(minutes=inputs.config.streams.slot_minutes),
     )
 
 
@@ -89,8 +94,14 @@ STREAMS = {
 
 
 def _feed(inputs: Inputs, table: str) -> DataFrame:
-    return read_feed(inputs.spark, table, inputs.location(table))
+    files_per_batch = inputs.config.streams.files_per_batch
+    return read_feed(inputs.spark, table, inputs.location(table), files_per_batch)
+
+
+def _stored_lines(inputs: Inputs) -> DataFrame:
+    files_per_batch = inputs.config.streams.files_per_batch
+    return read_line_feed(inputs.spark, inputs.store(PRIMARY).path, files_per_batch)
 
 
-def _runner(folder: str, interval: str | None) -> StreamRunner:
-    return StreamRunner(f"{folder}/state", interval)
+def _runner(inputs: Inputs, folder: str, interval: str | None) -> StreamRunner:
+    return StreamRunner(f"{folder}/state", interval, inputs.config.streams.state_partitions)

@@ -15,6 +15,7 @@ from linkreel.functions import times
 from linkreel.functions.columns import row_count
 from linkreel.functions.urls import LinkRules
 from linkreel.operators import discovery, snippets
+from linkreel.sources import tables
 from linkreel.sources.keyed_table import KeyedTable
 from linkreel.sources.lines import damaged_lines, parse_records
 from linkreel.sources.quarantine import Quarantine
@@ -99,11 +100,15 @@ def count_hourly_shares(
 ) -> StreamingQuery:
     """Add each share to its hour in an `hourly_shares_table`, once, however late it comes.
 
-    Channels are those of the stored rows at this start of the stream. A batch is counted per video
-    before it meets them, so a viral video is a few rows in the join.
+    Channels are those of the stored rows at this start of the stream, saved in buckets so that no
+    batch shuffles them. A batch is counted per video before it meets them, so a viral video is a
+    few rows in the join.
     """
-    channels = cluster.checkpoint(
-        snippets.current_records(stored, "channel_id").select("video_id", "channel_id")
+    channels = tables.bucketed_once(
+        stored.sparkSession,
+        cluster.work_folder(stored.sparkSession, "channels"),
+        "video_id",
+        lambda: snippets.current_records(stored, "channel_id").select("video_id", "channel_id"),
     )
     new_shares = (
         discovery.link_mentions(links, rules)

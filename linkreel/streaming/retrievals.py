@@ -1,14 +1,17 @@
 """Which shares had their video captured soon after, matched as both feeds arrive."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkreel import cluster
 from linkreel.functions import times
 from linkreel.functions.urls import LinkRules
 from linkreel.operators import discovery, snippets
+from linkreel.sources import files
 from linkreel.streaming.runner import StreamRunner
 
 
@@ -19,34 +22,51 @@ def match_retrievals(
     path: str,
     runner: StreamRunner,
     within: timedelta = timedelta(hours=24),
-    salts: int = 8,
+    salts: int | None = None,
+    slot: timedelta = timedelta(hours=24),
 ) -> StreamingQuery:
-    """Append the `timely_retrievals` of a link feed and a feed of stored records to a table."""
-    return runner.append_to_table(timely_retrievals(links, stored, rules, within, salts), path)
+    """Append the `timely_retrievals` of a link feed and a feed of stored records to a table.
+
+    ``salts`` defaults to a third of the state's partitions. It shapes the state, as do ``within``
+    and ``slot``, so a restart goes on with the values of the first start.
+    """
+    spark, layout = links.sparkSession, f"{runner.state_folder}/layout.json"
+    if not files.exists(spark, layout):
+        partitions = runner.state_partitions or cluster.shuffle_partitions(spark)
+        chosen = [salts or math.ceil(partitions / 3), within.total_seconds(), slot.total_seconds()]
+        files.create_json(spark, layout, chosen)
+    salts, *periods = files.read_json(spark, layout)
+    within, slot = (timedelta(seconds=seconds) for seconds in periods)
+    matches = timely_retrievals(links, stored, rules, within, salts, slot)
+    return runner.append_to_table(matches, path)
 
 
 def timely_retrievals(
-    links: DataFrame, stored: DataFrame, rules: LinkRules, within: timedelta, salts: int
+    links: DataFrame,
+    stored: DataFrame,
+    rules: LinkRules,
+    within: timedelta,
+    salts: int,
+    slot: timedelta,
 ) -> DataFrame:
     """Each share with every distinct retrieval of its video from then until ``within`` later.
 
-    The join key holds a slot of time and a salt besides the video. A viral video's shares are so
-    spread over many state partitions, and a row is compared only with its neighbours in time.
-    Retrievals, the far smaller side, are copied to every key that could match. ``within`` and
-    ``salts`` shape the state and must stay the same for the life of a stream.
+    The join key holds a ``slot`` of time and a salt besides the video. A viral video's shares are
+    so spread over many state partitions, and a row is compared only with its neighbours in time.
+    Retrievals, the far smaller side, are copied to every key that could match.
     """
     shared_at, retrieved_at = F.col("shared_at"), F.col("retrieved_at")
     shares = (
         discovery.shares(links.where(shared_at.isNotNull()), rules)
-        .withColumn("slot", times.time_slot(shared_at, within))
+        .withColumn("slot", times.time_slot(shared_at, slot))
         .withColumn("salt", F.pmod(F.hash("link_id"), F.lit(salts)))
     )
-    slot = times.time_slot(retrieved_at, within)
+    first, last = (times.time_slot(t, slot) for t in (retrieved_at - within, retrieved_at))
     retrievals = (
         snippets.flatten(stored, "video_id", "retrieved_at", "is_tombstone")
         .dropna()
         .distinct()
-        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        .withColumn("slot", F.explode(F.sequence(first, last)))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     return (
