@@ -57,9 +57,9 @@ def co_sharing_pairs(post_videos: DataFrame, within: timedelta, min_videos: int)
         .select("video_id", "a", "b")
     )
     own_cells = block_join(_videos_to_look_up(proposing, crowded), cells, ["user_id", "video_id"])
+    partner_cell = ["partner", "video_id", "slot"]
     looked_up = (
-        _with_adjacent_slots(own_cells)
-        .join(_as_partner(cells), ["partner", "video_id", "slot"])
+        salted_join(_with_adjacent_slots(own_cells), _as_partner(cells), partner_cell)
         .where(are_close)
         .select("video_id", "a", "b")
     )

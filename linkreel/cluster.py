@@ -50,9 +50,7 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
 
     The number of partitions is explicit, because adaptive execution would merge them by size.
     """
-    spark = rows.sparkSession
-    partitions = min(shuffle_partitions(spark), 3 * spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def spread(scan: DataFrame) -> DataFrame:

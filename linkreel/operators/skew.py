@@ -16,9 +16,9 @@ from linkreel.functions.columns import row_count
 ROWS_PER_SALT = 200_000
 ROWS_PER_BLOCK = 500
 
-# Only the heaviest keys are split, which bounds the broadcast list of them. Any other key holds
-# less than one part in this many of the rows, and is joined unsplit.
-MAX_HOT_KEYS = 10_000
+# Every hot key is split. A longer list of them than this is not broadcast but joined, and as that
+# join is a plain lookup, adaptive execution keeps it even.
+MAX_BROADCAST_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -46,11 +46,11 @@ class Salting:
             rows.groupBy(*keys)
             .agg(row_count().alias("rows"))
             .where(F.col("rows") > rows_per_salt)
-            .orderBy(F.desc("rows"))
-            .limit(MAX_HOT_KEYS)
             .select(F.struct(*keys).alias("hot_key"), salts.alias("salts"))
         )
-        return cls(keys, hot_keys if found else None)
+        if not found:
+            return cls(keys, None)
+        return cls(keys, hot_keys.hint("broadcast" if found <= MAX_BROADCAST_KEYS else "merge"))
 
     @property
     def join_keys(self) -> list[str]:
@@ -69,7 +69,7 @@ class Salting:
         if self.hot_keys is None:
             return rows
         is_hot = F.struct(*self.keys) == F.col("hot_key")
-        marked = rows.join(F.broadcast(self.hot_keys), is_hot, "left")
+        marked = rows.join(self.hot_keys, is_hot, "left")
         return marked.select(*rows.columns, salt.alias("salt"))
 
 
