@@ -4,9 +4,14 @@ A store only grows, so it is never forced into a broadcast. Both sides are reduc
 before they meet, which keeps a viral video from loading one task.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkreel import cluster
 from linkreel.functions.urls import LinkRules
 from linkreel.operators import discovery
 from linkreel.operators.ordered import with_position
@@ -65,6 +70,35 @@ def not_in(candidates: DataFrame, *stores: DataFrame) -> DataFrame:
     return unmatched.where(nothing_stored | (all_stored_have_ids & has_id))
 
 
+def memberships(sets: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``video_id`` of some named tables, null included, and whether each table has it."""
+    named = (rows.select("video_id", F.lit(name).alias("name")) for name, rows in sets.items())
+    flags = [F.bool_or(F.col("name") == name).alias(name) for name in sets]
+    return discovery.union_all(named).groupBy("video_id").agg(*flags)
+
+
+def lists_not_in(members: DataFrame, jobs: Mapping[str, tuple[str, Sequence[str]]]) -> DataFrame:
+    """Several results of `not_in` from one pass over `memberships`, as ``job`` and ``video_id``.
+
+    Each job names the table of its candidates and those of its stores.
+    """
+    has_id = F.col("video_id").isNotNull()
+    is_stored = {
+        job: reduce(or_, map(F.col, stores), F.lit(False)) for job, (_, stores) in jobs.items()
+    }
+    members, all_stored_have_ids = cluster.checkpoint_with_totals(
+        members, **{job: F.bool_and(F.when(is_stored[job], has_id)) for job in jobs}
+    )
+
+    def listed(job: str) -> Column:
+        candidate, is_sound = F.col(jobs[job][0]), all_stored_have_ids[job]
+        unmatched = F.lit(True) if is_sound is None else has_id & ~is_stored[job] & is_sound
+        return F.when(candidate & unmatched, job)
+
+    on_lists = F.explode(F.array(*map(listed, jobs))).alias("job")
+    return members.select(on_lists, "video_id").where(F.col("job").isNotNull())
+
+
 def prioritize(mentions: DataFrame, *stores: DataFrame) -> DataFrame:
     """The mentioned ids that are not held, numbered by ``shares``, then ``origins``, then id.
 

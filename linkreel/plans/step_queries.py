@@ -1,5 +1,7 @@
 """The collectors' single steps as queries, to see what a run does between its input and output."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,15 +153,20 @@ def related_candidates(spark: SparkSession, location: str) -> DataFrame:
 
 def optional_sources(spark: SparkSession, location: str) -> DataFrame:
     """The primary backlog with and without the related lists, and with and without the store."""
-    complete = Inputs.open(spark, location)
-    storeless = complete.with_store(PRIMARY, SnippetStore.in_work_folder(spark, PRIMARY))
-    return discovery.union_all(
-        worklists.count_videos(inputs.primary_worklist()).select(
-            F.lit(has_store).alias("has_store"), F.lit(has_related).alias("has_related"), "*"
+    inputs = Inputs.open(spark, location)
+    candidates = discovery.identified(inputs.primary_candidates())
+
+    def backlog(has_store: bool, has_related: bool) -> Column:
+        is_due = ((F.col("post_stream") == 1) | has_related) & ~(F.col("is_held") & has_store)
+        return F.struct(
+            F.lit(has_store).alias("has_store"),
+            F.lit(has_related).alias("has_related"),
+            F.count_if(is_due).alias("video_count"),
         )
-        for has_store, base in [(True, complete), (False, storeless)]
-        for has_related, inputs in [(True, base), (False, base.without_table("related_videos"))]
-    )
+
+    backlogs = F.array(*(backlog(*case) for case in product([True, False], repeat=2)))
+    marked = worklists.mark_held(candidates, inputs.stored_ids(PRIMARY))
+    return marked.agg(backlogs.alias("backlogs")).select(F.inline("backlogs"))
 
 
 def primary_backlog_count(spark: SparkSession, location: str) -> DataFrame:

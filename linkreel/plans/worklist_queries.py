@@ -12,7 +12,7 @@ from linkreel.functions.columns import row_count
 from linkreel.inputs import Inputs
 from linkreel.operators import discovery, worklists
 from linkreel.sources import worklist_csv
-from linkreel.sources.schemas import COMPLEMENTARY, PRIMARY
+from linkreel.sources.schemas import COMPLEMENTARY, PRIMARY, STORES
 
 
 def url_fields(spark: SparkSession, location: str) -> DataFrame:
@@ -20,14 +20,12 @@ def url_fields(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs.open(spark, location)
     rules, url = inputs.rules, F.col("validated_url")
     links = inputs.links().select("link_id", url).distinct()
-    return links.select(
-        "link_id",
-        urls.url_host(url).alias("host"),
-        urls.url_path(url).alias("path"),
-        rules.parameter_id(url).alias("v_param"),
-        rules.watch_id(url).alias("watch_id"),
-        rules.short_id(url).alias("short_id"),
+    parsed = links.withColumns(
+        {"host": urls.url_host(url), "path": urls.url_path(url), "v_param": rules.parameter_id(url)}
     )
+    watch_id = F.when(F.col("host") == rules.watch_host, F.col("v_param"))
+    short_id = F.when(rules.is_short_link(url), rules.path_id(F.col("path")))
+    return parsed.withColumns({"watch_id": watch_id, "short_id": short_id}).drop(url)
 
 
 def unnest_post_urls(spark: SparkSession, location: str) -> DataFrame:
@@ -61,8 +59,8 @@ def backlog_counts(spark: SparkSession, location: str) -> DataFrame:
             F.count_if(~F.col("is_held")).alias("video_count"),
         )
         for job, candidates, stored in [
-            (PRIMARY, inputs.primary_candidates(), inputs.stored(PRIMARY)),
-            (COMPLEMENTARY, inputs.complementary_candidates(), inputs.stored()),
+            (PRIMARY, inputs.primary_candidates(), inputs.stored_ids(PRIMARY)),
+            (COMPLEMENTARY, inputs.complementary_candidates(), inputs.stored_ids()),
         ]
     )
 
@@ -70,15 +68,16 @@ def backlog_counts(spark: SparkSession, location: str) -> DataFrame:
 def strict_worklists(spark: SparkSession, location: str) -> DataFrame:
     """The worklists under SQL's ``NOT IN``, where one null stored id leaves a job without rows."""
     inputs = Inputs.open(spark, location)
-    linked = inputs.primary_candidates().select("video_id")
+    sets = {
+        "linked": worklists.tagged_mentions(inputs.links(), inputs.related(), inputs.rules),
+        "posted": discovery.post_mentions(inputs.posts(), inputs.rules),
+    } | {name: inputs.stored_ids(name).toDF("video_id") for name in STORES}
     lists = {
-        "first_run": linked,
-        PRIMARY: worklists.not_in(linked, inputs.stored(PRIMARY)),
-        COMPLEMENTARY: worklists.not_in(inputs.complementary_candidates(), inputs.stored()),
+        "first_run": ("linked", []),
+        PRIMARY: ("linked", [PRIMARY]),
+        COMPLEMENTARY: ("posted", STORES),
     }
-    return discovery.union_all(
-        ids.select(F.lit(job).alias("job"), "video_id") for job, ids in lists.items()
-    )
+    return worklists.lists_not_in(worklists.memberships(sets), lists)
 
 
 def worklist_csv_roundtrip(spark: SparkSession, location: str) -> DataFrame:
