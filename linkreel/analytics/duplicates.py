@@ -72,7 +72,9 @@ def reupload_groups(spark: SparkSession, location: str, threshold: float = 0.8)
 def similar_pairs(videos: DataFrame, threshold: float) -> DataFrame:
     """Pairs of videos whose word sets have a Jaccard ``similarity`` of at least the threshold."""
     members, texts = _texts(videos)
-    links = _similar_texts(texts, threshold)
+    bands = _shared_bands(texts, threshold)
+    proposed = _first_meetings(bands, bands, threshold).where(F.col("text") < F.col("other_text"))
+    links = _verified(proposed, texts, threshold)
     copies = texts.where(F.col("copies") > 1).select(
         "text", F.col("text").alias("other_text"), F.lit(1.0).alias("similarity")
     )
@@ -98,14 +100,31 @@ def similar_pairs(videos: DataFrame, threshold: float) -> DataFrame:
 def similar_groups(videos: DataFrame, threshold: float) -> DataFrame:
     """Each video that has a near duplicate, with the group that such links connect it to.
 
-    A text that was uploaded ``n`` times gives ``n`` rows here, where it gives ``n² / 2`` pairs.
+    A text that was uploaded ``n`` times, exactly or nearly, gives ``n`` rows and a few checks for
+    each, where it gives ``n² / 2`` pairs. Each band's texts are first checked against one of them.
+    After that, only texts that are still outside their band's largest group meet the others.
     """
     members, texts = _texts(videos)
-    links = _similar_texts(texts, threshold).select("text", "other_text")
-    linked = connected_components(links.toDF("source", "target")).toDF("text", "label")
-    labelled = salted_join(members, linked, ["text"], "left").select(
-        F.col("video_id").alias("node"), F.coalesce("label", "text").alias("label")
-    )
+    bands = _shared_bands(texts, threshold)
+
+    def linked(proposed: DataFrame) -> DataFrame:
+        return _verified(proposed, texts, threshold).select("text", "other_text")
+
+    def grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        labelled = salted_join(rows, groups.toDF("text", "label"), ["text"], "left")
+        return labelled.withColumn("label", F.coalesce("label", "text"))
+
+    representatives = bands.groupBy("band").agg(F.min("text").alias("other_text"))
+    stars = salted_join(bands.select("band", "text"), representatives, ["band"]).drop("band")
+    links = linked(stars.where(F.col("text") != F.col("other_text")).distinct())
+    groups, _ = cluster.save_with_count(connected_components(links.toDF("source", "target")))
+
+    bands = cluster.checkpoint(grouped(bands, groups))
+    links = linked(_meetings_across_groups(bands, threshold))
+    links, found = cluster.checkpoint_with_count(links)
+    if found:
+        groups = connected_components(groups.union(links).toDF("source", "target"))
+    labelled = grouped(members, groups).select(F.col("video_id").alias("node"), "label")
     return describe_groups(labelled, "group").where(F.col("group_size") > 1)
 
 
@@ -126,22 +145,53 @@ def _texts(videos: DataFrame) -> tuple[DataFrame, DataFrame]:
     return worded.drop("words"), cluster.checkpoint(texts)
 
 
-def _similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
-    """``text``, a greater ``other_text`` and their exact ``similarity``, if that is high enough."""
+def _shared_bands(texts: DataFrame, threshold: float) -> DataFrame:
+    """Each ``band`` that a ``text`` shares with another, its ``size``, and its ``earlier`` ones."""
     cluster.ship_package(texts.sparkSession)
     keys = Banding.for_threshold(threshold).keys(F.col("words")).alias("keys")
-    signed = cluster.checkpoint(texts.select("text", F.size("words").alias("size"), keys))
-    banded = signed.select(F.explode("keys").alias("band"), "text", "size")
+    signed = texts.select("text", F.size("words").alias("size"), keys)
+    banded, count = cluster.save_with_count(
+        signed.select(F.explode("keys").alias("band"), "text", "size")
+    )
+    shared = banded.groupBy("band").count().where(F.col("count") > 1).select("band")
+    by_text = cluster.checkpoint(
+        salted_join(banded, shared, ["band"], "left_semi", fact_count=count)
+        .groupBy("text", "size")
+        .agg(F.sort_array(F.collect_set("band")).alias("bands"))
+    )
+    return by_text.select("*", F.posexplode("bands").alias("place", "band")).select(
+        "band", "text", "size", F.slice("bands", 1, F.col("place")).alias("earlier")
+    )
+
+
+def _first_meetings(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """Texts of fitting sizes in the first band that they share, so that no pair comes twice."""
+    others = right.toDF(*(name if name == "band" else f"other_{name}" for name in right.columns))
     size_ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
-    proposed = (
-        block_join(banded, banded.toDF("band", "other_text", "other_size"), ["band"])
-        .where((F.col("text") < F.col("other_text")) & (size_ratio >= threshold))
-        .select("text", "other_text")
-        .distinct()
+    is_first = ~F.arrays_overlap("earlier", "other_earlier")
+    return block_join(left, others, ["band"]).where((size_ratio >= threshold) & is_first)
+
+
+def _meetings_across_groups(bands: DataFrame, threshold: float) -> DataFrame:
+    """The `_first_meetings` of different ``label`` values. No largest group meets itself."""
+    largest = (
+        bands.groupBy("band", "label")
+        .count()
+        .groupBy("band")
+        .agg(F.max(F.struct("count", "label")).label.alias("largest"), row_count().alias("groups"))
+        .where(F.col("groups") > 1)
     )
+    mixed = cluster.checkpoint(salted_join(bands, largest.drop("groups"), ["band"]))
+    outsiders = mixed.where(F.col("label") != F.col("largest"))
+    one_way = (F.col("other_label") == F.col("largest")) | (F.col("label") < F.col("other_label"))
+    return _first_meetings(outsiders, mixed, threshold).where(one_way)
+
+
+def _verified(proposed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Each ``text`` and ``other_text`` with their exact ``similarity``, if that is high enough."""
     word_sets = texts.select("text", "words")
     both = salted_join(
-        salted_join(proposed, word_sets, ["text"]),
+        salted_join(proposed.select("text", "other_text"), word_sets, ["text"]),
         word_sets.toDF("other_text", "other_words"),
         ["other_text"],
     )
