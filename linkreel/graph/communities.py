@@ -1,8 +1,9 @@
 """Communities by the Louvain method (Blondel, Guillaume, Lambiotte and Lefebvre, 2008)."""
 
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkreel import cluster
@@ -19,36 +20,30 @@ def related_communities(spark: SparkSession, location: str) -> DataFrame:
     return describe_groups(communities(edges), "community")
 
 
-def communities(
-    edges: DataFrame, sweeps: int = 8, min_gain: float = 0.01, good_enough: float = 0.6
-) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = 0.003) -> DataFrame:
     """Each ``node`` with the ``label`` of its community. The same graph gives the same result.
 
-    Nodes move between neighbouring communities for some sweeps, then every community is contracted
-    into one node, and so on. Where communities are faint, early moves are often wrong, so the
-    whole cycle is repeated from the grouping it reached. Levels and cycles go on while they raise
-    modularity by ``min_gain``, until it is ``good_enough``.
+    Nodes move between neighbouring communities in sweeps, then every community is contracted into
+    one node, and so on. Where communities are faint, early moves are often wrong, so the whole
+    cycle is repeated from the grouping it reached. Sweeps, levels and cycles each end only when
+    they have converged: when they no longer raise modularity by more than the ``tolerance``.
     """
     base = _Graph.of(undirected(edges))
     labels, modularity = base.singletons(), base.modularity
-
-    def is_worth_more(before: float) -> bool:
-        return before + min_gain <= modularity < good_enough
-
     while base.edge_count:
         before_cycle, graph, start, levels = modularity, base, labels, []
         while True:
-            before_level, moved = modularity, _move_nodes(graph, start, sweeps)
+            before_level, moved = modularity, _move_nodes(graph, start, tolerance)
             graph = _Graph.of(contract(graph.edges, graph.edge_count, moved))
             if graph.modularity > modularity:
                 levels.append(moved)
                 modularity = graph.modularity
-            if not is_worth_more(before_level):
+            if modularity <= before_level + tolerance:
                 break
             start = graph.singletons()
         if levels:
             labels, _ = cluster.save_with_count(compose(levels, base.node_count))
-        if not is_worth_more(before_cycle):
+        if modularity <= before_cycle + tolerance:
             break
     return labels
 
@@ -87,37 +82,46 @@ class _Graph:
         return self.nodes.select("node", F.col("node").alias("label"))
 
 
-def _move_nodes(graph: _Graph, labels: DataFrame, sweeps: int) -> DataFrame:
+def _move_nodes(graph: _Graph, labels: DataFrame, tolerance: float) -> DataFrame:
     """Move nodes to the neighbouring community in which they add most to modularity.
 
-    The nodes move in two halves, one per sweep, or neighbours would keep swapping places. It ends
-    early when neither half has moved.
+    The nodes move in two halves, one per sweep, or neighbours would keep swapping places. A sweep
+    also measures the modularity that it starts from, but for the constant part of the loops.
     """
     between = graph.edges.where(F.col("source") != F.col("target"))
     volumes = graph.nodes.toDF("target", "volume")
     weighed = salted_join(between, volumes, ["target"], fact_count=graph.edge_count)
-    state, moves = cluster.checkpoint(graph.nodes.join(labels, "node")), []
+    state, reached = cluster.checkpoint(graph.nodes.join(labels, "node")), []
     with sender(cluster.checkpoint(weighed), graph.edge_count) as send:
-        for draw, half in (divmod(sweep, 2) for sweep in range(sweeps)):
+        for draw, half in (divmod(sweep, 2) for sweep in count()):
             sizes = state.groupBy("label").agg(F.sum("volume").alias("label_volume"))
             sized = salted_join(state, sizes.hint("merge"), ["label"], fact_count=graph.node_count)
             may_move = F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(2)) == half
-            offers = send(sized.drop("volume")).withColumnRenamed("target", "node").where(may_move)
+            offers = send(sized.drop("volume")).withColumnRenamed("target", "node")
             staying = sized.withColumns({"weight": F.lit(0), "own_volume": F.col("volume")})
             state, totals = cluster.checkpoint_with_totals(
-                _best_offers(union_all([offers, staying]), graph.total_weight),
-                moves=F.count_if("has_moved"),
+                _best_offers(union_all([offers, staying]), may_move, graph.total_weight),
+                modularity=F.sum("beyond_chance") / graph.total_weight,
             )
-            moves.append(totals["moves"])
-            if half and not any(moves[-2:]):
+            state = state.drop("beyond_chance")
+            reached.append(totals["modularity"])
+            if len(reached) > 2 and reached[-1] <= reached[-3] + tolerance:
                 break
     return state.select("node", "label")
 
 
-def _best_offers(offers: DataFrame, total_weight: int) -> DataFrame:
-    """Per node, the label to which it has most weight beyond chance. On a tie it stays."""
-    others_volume = F.col("label_volume") - F.col("own_volume")
-    gain = F.col("weight") - F.col("volume") * (others_volume / total_weight)
+def _best_offers(offers: DataFrame, may_move: Column, total_weight: int) -> DataFrame:
+    """Per node, the label to which it has most weight beyond chance. On a tie it stays.
+
+    ``beyond_chance`` is the node's part in the modularity of the labels that the nodes had.
+    """
+
+    def beyond_chance(label_volume: Column) -> Column:
+        return F.col("weight") - F.col("volume") * (label_volume / total_weight)
+
+    is_own = F.col("own_volume") > 0
+    gain = beyond_chance(F.col("label_volume") - F.col("own_volume"))
+    best = F.max(F.when(is_own | may_move, F.struct(gain, "own_volume", "label")))
     return (
         offers.groupBy("node", "volume", "label", "label_volume")
         .agg(
@@ -125,6 +129,8 @@ def _best_offers(offers: DataFrame, total_weight: int) -> DataFrame:
             F.coalesce(F.max("own_volume"), F.lit(0)).alias("own_volume"),
         )
         .groupBy("node", "volume")
-        .agg(F.max(F.struct(gain, "own_volume", "label")).alias("best"))
-        .select("node", "volume", "best.label", (F.col("best.own_volume") == 0).alias("has_moved"))
+        .agg(
+            best["label"].alias("label"),
+            F.max(F.when(is_own, beyond_chance(F.col("label_volume")))).alias("beyond_chance"),
+        )
     )

@@ -1,8 +1,8 @@
 """The topics of the collected videos, by latent Dirichlet allocation."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,73 +12,84 @@ from linkreel.functions import text
 from linkreel.functions.columns import row_count
 from linkreel.inputs import Inputs
 
-# The model is a matrix of topics by words that every task holds, so the vocabulary is bounded.
-VOCABULARY_SIZE = 50_000
+# The model is a matrix of topics by features that every task holds. Words are hashed to features,
+# so its size is fixed and yet no word is left out.
+DEFAULT_FEATURES = 1 << 16
 
 _LEADING_WORDS = 10
-_VIDEOS_PER_STEP = 2_000
 
 
 def video_topics(
-    spark: SparkSession, location: str, topics: int = 20, model_path: str | None = None
+    spark: SparkSession,
+    location: str,
+    topics: int = 20,
+    features: int = DEFAULT_FEATURES,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Each collected video's mix of topics, with the leading words of each topic."""
     videos = Inputs.open(spark, location).current_hits("title", "description", "tags")
-    return topic_mixes(videos, topics, model_path=model_path)
+    return topic_mixes(videos, topics, features, model_path=model_path)
 
 
 def topic_mixes(
-    videos: DataFrame, topics: int, steps: int = 20, model_path: str | None = None
+    videos: DataFrame,
+    topics: int,
+    features: int = DEFAULT_FEATURES,
+    passes: int = 15,
+    model_path: str | None = None,
 ) -> DataFrame:
     """One row per video and ``topic``, with its ``weight`` and the topic's ``leading_words``.
 
-    A video's weights add up to 1, and ``is_main`` marks its greatest. A video without a known word
-    has equal weights and no main topic. Training is online, with steps large enough that together
-    they see about as many videos as there are, or more. Given a ``model_path``, the model is saved
-    there as a pipeline that takes a column of ``words``.
+    A video's weights add up to 1, and ``is_main`` marks its greatest. A video without a telling
+    word has equal weights and no main topic. Every word counts, the less the more videos have it,
+    and each of the ``passes`` is as large as the table, whatever its size. Given a ``model_path``,
+    the model is saved there as a pipeline that takes a column of ``words``.
     """
     words = text.terms(F.col("title"), F.col("description"), F.col("tags"))
-    worded, video_count = cluster.checkpoint_with_count(
+    worded, totals = cluster.checkpoint_with_totals(
         cluster.over_all_cores(videos, "video_id")
         .sortWithinPartitions("video_id")
-        .select("video_id", words.alias("words"))
+        .select("video_id", words.alias("words")),
+        words=F.sum(F.size("words")),
     )
     even_mix = F.array_repeat(F.lit(1 / topics), topics)
-    vocabulary = _vocabulary(worded, video_count)
-    if not vocabulary:
+    if not totals["words"]:
         return _one_row_per_topic(worded.withColumn("mix", even_mix), [""] * topics)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    allocation = LDA(
-        k=topics,
-        maxIter=steps,
-        subsamplingRate=min(1.0, max(1 / steps, _VIDEOS_PER_STEP / video_count)),
-        learningOffset=1.0,
-        seed=0,
-    ).fit(counter.transform(worded))
-    pipeline = PipelineModel([counter, allocation])
+    hashing = HashingTF(numFeatures=features, inputCol="words", outputCol="counts")
+    weighting = IDF(inputCol="counts", outputCol="features")
+    allocation = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=0)
+    pipeline = Pipeline(stages=[hashing, weighting, allocation]).fit(worded)
     if model_path:
         pipeline.save(model_path)
 
-    described = allocation.describeTopics(_LEADING_WORDS).orderBy("topic").take(topics)
-    leading = [" ".join(vocabulary[term] for term in topic.termIndices) for topic in described]
     mix = vector_to_array(F.col("topicDistribution"))
     mixes = cluster.checkpoint(pipeline.transform(worded).select("video_id", mix.alias("mix")))
     known = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even_mix)
+    leading = _leading_words(worded, hashing, pipeline.stages[-1])
     return _one_row_per_topic(mixes.withColumn("mix", known), leading)
 
 
-def _vocabulary(worded: DataFrame, video_count: int) -> list[str]:
-    """The commonest words that are neither unique to a video nor in too many to tell topics."""
-    most_videos = max(0.05 * video_count, 50)
-    commonest = (
+def _leading_words(worded: DataFrame, hashing: HashingTF, model: LDAModel) -> list[str]:
+    """Per topic, its heaviest features, each named by the word that most videos have it from."""
+    described = model.describeTopics(_LEADING_WORDS)
+    leading = described.select("topic", F.posexplode("termIndices").alias("place", "feature"))
+    usage = (
         worded.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .agg(row_count().alias("videos"))
-        .where(F.col("videos").between(2, most_videos))
-        .orderBy(F.desc("videos"), "word")
+        .withColumn("words", F.array("word"))
     )
-    return [row.word for row in commonest.take(VOCABULARY_SIZE)]
+    # One row per topic and place, both before and after the join.
+    named = sorted(
+        hashing.transform(usage)
+        .withColumn("feature", F.unwrap_udt("counts")["indices"][0])
+        .join(F.broadcast(leading), "feature")
+        .groupBy("topic", "place")
+        .agg(F.max(F.struct("videos", "word"))["word"].alias("word"))
+        .collect()
+    )
+    return [" ".join(r.word for r in named if r.topic == topic) for topic in range(model.getK())]
 
 
 def _one_row_per_topic(mixes: DataFrame, leading_words: list[str]) -> DataFrame:
