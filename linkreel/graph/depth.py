@@ -1,15 +1,19 @@
 """Distances from the shared videos along related lists."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkreel import cluster
+from linkreel.functions.columns import row_count
 from linkreel.graph.edges import nodes_of, sender
 from linkreel.inputs import Inputs
 from linkreel.operators.discovery import related_edges, union_all
 from linkreel.operators.skew import salted_join
 
-_LAYERS_PER_PRUNING = 4
+_PASSES_PER_PRUNING = 4
+_MOST_DOUBLINGS = 3
 
 
 def related_crawl_depth(spark: SparkSession, location: str) -> DataFrame:
@@ -23,41 +27,69 @@ def related_crawl_depth(spark: SparkSession, location: str) -> DataFrame:
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``node`` with its ``depth`` below the starting nodes and the smallest ``start`` there.
 
-    The search is breadth-first from all starts at once. Every few layers the edges into reached
-    nodes are dropped, so a long, thin tail does not read the whole graph again and again. Nodes
-    that are never reached have nulls.
+    The search spreads from all starts at once. Every few passes, the nodes whose depth is final
+    are set aside and the edges into them dropped, so a long, thin tail does not read the whole
+    graph again and again. The longer it lasts, the more it also shortens unbranched chains, whose
+    length then costs a logarithmic number of passes. Nodes that are never reached have nulls.
     """
-    edges, edge_count = cluster.checkpoint_with_count(edges)
-    frontier = cluster.checkpoint(
-        starts.distinct().select("node", F.lit(0).alias("depth"), F.col("node").alias("start"))
-    )
-    reached, open_edges = frontier, edges
-    while True:
-        layers = _next_layers(open_edges, edge_count, frontier)
-        if len(layers) < _LAYERS_PER_PRUNING:
+    spark = edges.sparkSession
+    edges, longest_path = cluster.checkpoint_with_count(edges)
+    open_edges, edge_count = edges.withColumn("length", F.lit(1).cast("long")), longest_path
+    depth = F.lit(0).cast("long").alias("depth")
+    known = starts.distinct().select("node", depth, F.col("node").alias("start"))
+    state = cluster.checkpoint(known.withColumn("is_new", F.lit(True)))
+    folder = cluster.work_folder(spark, "depths")
+    for pruning in count():
+        state, shallowest = _spread(state, open_edges, edge_count)
+        is_final = F.lit(True) if shallowest is None else F.col("depth") <= shallowest
+        is_done = is_final & ~F.col("is_new")
+        state.where(is_done).drop("is_new").write.mode("append").parquet(folder)
+        if shallowest is None:
             break
-        found = cluster.checkpoint(union_all(layers).hint("rebalance"))
-        closed = found.unionByName(frontier).select(F.col("node").alias("target"))
-        open_edges, edge_count = cluster.checkpoint_with_count(
+        closed = state.where(is_final).select(F.col("node").alias("target"))
+        open_edges, edge_count = cluster.save_with_count(
             salted_join(open_edges, closed, ["target"], "left_anti", fact_count=edge_count)
         )
-        reached, frontier = reached.unionByName(found), layers[-1]
-    reached = union_all([reached, *layers])
-    return union_all([reached, nodes_of(edges).join(reached, "node", "left_anti")])
+        state = state.where(~is_done)
+        for _ in range(min(pruning, _MOST_DOUBLINGS)):
+            shortened = _skip_only_ways(open_edges, edge_count, state)
+            # Only an edge that has gone round a cycle can be longer than this.
+            useful = shortened.where(F.col("length") <= longest_path)
+            open_edges, edge_count = cluster.save_with_count(useful)
+    reached = spark.read.schema(known.schema).parquet(folder)
+    everyone = union_all([reached, nodes_of(edges).join(reached, "node", "left_anti")])
+    return everyone.withColumn("depth", F.col("depth").cast("int"))
 
 
-def _next_layers(edges: DataFrame, edge_count: int, frontier: DataFrame) -> list[DataFrame]:
-    """The layers beyond a frontier; fewer than `_LAYERS_PER_PRUNING` if the search ends."""
-    layers = [frontier]
+def _spread(state: DataFrame, edges: DataFrame, edge_count: int) -> tuple[DataFrame, int | None]:
+    """The state after some passes, and the least depth that ``is_new``; None if the search ends."""
+    depth = (F.col("depth") + F.col("length")).alias("depth")
     with sender(edges, edge_count) as send:
-        for _ in range(_LAYERS_PER_PRUNING):
-            layer, size = cluster.checkpoint_with_count(
-                send(layers[-1])
-                .groupBy(F.col("target").alias("node"))
-                .agg((F.min("depth") + 1).alias("depth"), F.min("start").alias("start"))
-                .join(union_all(layers), "node", "left_anti")
+        for _ in range(_PASSES_PER_PRUNING):
+            offers = send(state.where("is_new")).select("target", depth, "start", "is_new")
+            earlier = state.withColumn("is_new", F.lit(False))
+            best = F.min(F.struct("depth", "start", "is_new")).alias("best")
+            state, totals = cluster.checkpoint_with_totals(
+                earlier.union(offers).groupBy("node").agg(best).select("node", "best.*"),
+                shallowest=F.min(F.when(F.col("is_new"), F.col("depth"))),
             )
-            if size == 0:
+            if totals["shallowest"] is None:
                 break
-            layers.append(layer)
-    return layers[1:]
+    return state, totals["shallowest"]
+
+
+def _skip_only_ways(edges: DataFrame, edge_count: int, state: DataFrame) -> DataFrame:
+    """Where one edge is the only way into an unreached node, let its out-edges start before it."""
+    way_in = F.min(F.struct("source", "length")).alias("way_in")
+    only_ways = (
+        edges.groupBy(F.col("target").alias("node"))
+        .agg(row_count().alias("ways"), way_in)
+        .where(F.col("ways") == 1)
+        .join(state, "node", "left_anti")
+        .select(F.col("node").alias("source"), "way_in")
+    )
+    return salted_join(edges, only_ways, ["source"], "left", fact_count=edge_count).select(
+        F.coalesce("way_in.source", "source").alias("source"),
+        "target",
+        (F.col("length") + F.coalesce("way_in.length", F.lit(0))).alias("length"),
+    )
