@@ -10,13 +10,13 @@ from pyspark.sql import SparkSession
 from linkreel.graph import edges
 from linkreel.operators import skew
 from linkreel.sources.store import SnippetStore, batch_name
-from tests import support
+from tests import services
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
-    cloudpickle.register_pickle_by_value(support)
+    cloudpickle.register_pickle_by_value(services)
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -51,8 +51,8 @@ def store(spark, tmp_path) -> SnippetStore:
 
 
 @pytest.fixture
-def service(tmp_path) -> support.EchoService:
-    return support.EchoService(tmp_path / "requests.jsonl")
+def service(tmp_path) -> services.EchoService:
+    return services.EchoService(tmp_path / "requests.jsonl")
 
 
 @pytest.fixture

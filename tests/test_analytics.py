@@ -177,6 +177,36 @@ def test_near_duplicates_chain_into_groups(uploads):
     assert rows(duplicates.similar_groups(uploads, 0.8)) == bag(*((m, "copy1", 5) for m in members))
 
 
+def test_a_crowd_of_near_copies_needs_few_checks_per_video(spark, tmp_path, monkeypatch):
+    description = " ".join(f"w{number}" for number in range(40))
+    uploads = [hit(f"v{n:05d}", title=f"serial{n}", description=description) for n in range(20_000)]
+    checks, verified = [], duplicates._verified
+
+    def counted(proposed, *others):
+        checks.append(proposed.count())
+        return verified(proposed, *others)
+
+    monkeypatch.setattr(duplicates, "_verified", counted)
+    groups = duplicates.reupload_groups(spark, snapshot(tmp_path, primary_snippets=uploads))
+    assert rows(groups, "group_id", "group_size") == {("v00000", 20_000): 20_000}
+    assert sum(checks) < 3 * len(uploads)
+
+
+def test_groups_are_what_the_pairs_connect(spark):
+    draw = random.Random(1)
+    texts = [" ".join(draw.sample("abcdefghijklmnop", 9)) for _ in range(150)]
+    schema = "video_id string, title string, description string, channel_id string"
+    videos = frame(spark, [(f"v{n}", text, None, None) for n, text in enumerate(texts)], schema)
+    group = {}
+    for a, b, *_ in duplicates.similar_pairs(videos, 0.8).collect():
+        merged = group.get(a, {a}) | group.get(b, {b})
+        group |= dict.fromkeys(merged, merged)
+    assert 20 < len(group) < 150
+    assert rows(duplicates.similar_groups(videos, 0.8)) == bag(
+        *((video, min(members), len(members)) for video, members in group.items())
+    )
+
+
 def test_sample_near_duplicates_are_true_and_nearly_complete(spark, sample):
     found = rows(duplicates.near_duplicate_videos(spark, sample))
     exact = run_sql(sample, sql.statement("all_similar_videos")).to_pylist()

@@ -13,10 +13,12 @@ from linkreel.inputs import Inputs
 from linkreel.operators import records
 from linkreel.plans import collect
 from linkreel.plans.backfill import backfill
+from linkreel.sources import files
 from linkreel.sources.schemas import COMPLEMENTARY, PRIMARY
 from linkreel.sources.store import SnippetStore, batch_name
 from linkreel.sources.tables import MissingTableError
-from tests.support import NOON, bag, body, frame, link, listed, rows, snapshot, stored_files, watch
+from tests.services import NOON, body
+from tests.support import bag, frame, link, listed, rows, snapshot, stored_files, watch
 
 
 @pytest.fixture
@@ -77,6 +79,31 @@ def test_a_run_whose_lookups_fail_appends_nothing(inputs, store, service, troubl
     assert not stored_files(store.path)
 
 
+def test_answers_with_repeated_names_are_stored(inputs, store, service):
+    odd = {
+        "gone": '{"kind":"k","kind":"k","items":[]}',
+        "garbled": f'{{"p":{{"n":0,"n":{10**40}}}}}',
+    }
+    report = collect.collect_primary(inputs, replace(service, bodies=odd).lookup())
+    [lines] = stored_files(store.path).values()
+    stored = {record["id"]: record for record in map(json.loads, lines)}
+    assert (stored["gone"]["kind"], stored["garbled"]["p"]) == ("k", {"n": 10**40})
+    assert (report.tombstones, store.published().count()) == (2, 4)
+
+
+def test_a_stop_while_delivering_costs_no_answer(inputs, store, service, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    lookup = replace(service, bodies={}).lookup()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "deliver", stop)
+        collect.collect_primary(inputs, lookup)
+    assert collect.collect_primary(inputs, lookup).requested == 0
+    assert service.requested_ids() == sorted(row.id for row in store.published().collect())
+    assert not any(path.endswith(".bz2") for path in inputs.primary_worklist().inputFiles())
+
+
 def test_only_the_link_table_is_required(inputs, service):
     collect.collect_primary(inputs.without_table("related_videos"), service.lookup())
     assert service.requested_ids() == ["a", "garbled", "gone"]
@@ -104,6 +131,18 @@ def test_a_large_batch_is_split_into_files_that_each_name_their_count(spark, sto
     assert sum(row.requested for row in audit) == 100
 
 
+def test_more_files_get_more_tasks(spark, store):
+    lines = [("2024-02-01", f"{number}.json.bz2", "{}") for number in range(20)]
+    context = spark.sparkContext
+    context.setJobGroup(store.table, "")
+    named = frame(spark, lines, "creation_date string, file_name string, line string")
+    store.append_files(named, batch_name(), file_count=20)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    last_job = tracker.getJobInfo(max(tracker.getJobIdsForGroup(store.table)))
+    assert tracker.getStageInfo(max(last_job.stageIds)).numTasks >= 20
+
+
 def test_a_backfill_resumes_without_repeating_finished_days(spark, store, service, tmp_path):
     days = {"2024-01-02": ["a", "garbled"], "2024-01-01": ["a", "gone"]}
     sightings = [(video_id, day) for day, video_ids in days.items() for video_id in video_ids]

@@ -10,18 +10,8 @@ from linkreel import cli
 from linkreel.config import Config, ConfigError
 from linkreel.plans import run
 from linkreel.sources.store import batch_name
-from tests.support import (
-    KEYS,
-    NOON,
-    bag,
-    body,
-    link,
-    rows,
-    snapshot,
-    stored_files,
-    watch,
-    write_table,
-)
+from tests.services import KEYS, NOON, body
+from tests.support import bag, link, rows, snapshot, stored_files, watch, write_table
 
 
 @pytest.fixture
@@ -74,6 +64,7 @@ def test_a_configured_quota_leaves_the_rest_for_the_next_run(spark, settings, tm
     limits = {"quota": {"requests_per_day": 2}, "quota_ledger": str(tmp_path / "ledger")}
     [report] = run.run_collectors(spark, saved(settings | limits))
     assert (report.backlog, report.requested) == (10, 2 * len(KEYS))
+    assert ("primary", "incomplete", 4) in logged(spark, settings, "remaining")
     assert ("v9",) in rows(spark.table(settings["stores"]["primary"]["table"]), "id")
 
 
@@ -92,6 +83,7 @@ def test_missing_settings_are_named_before_any_request(spark, settings):
         {"complementary": "no"},
         {"complimentary": True},
         {"service": {"workers": 2}},
+        {"streams": {"salts": 0}},
         {"link_rules": {"host": "clips.test"}},
         {"quota": {"requests_per_day": 0}, "quota_ledger": "/ledger"},
     ],

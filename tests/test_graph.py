@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from linkreel import sql
+from linkreel import cluster, sql
 from linkreel.graph import communities, components, depth, pagerank, redirects
 from tests.support import bag, frame, rows, run_sql, table
 
@@ -80,6 +80,20 @@ def test_depths_follow_edges_forward_from_the_smallest_nearest_start(spark):
     )
 
 
+def test_a_long_chain_takes_far_fewer_passes_than_it_has_edges(spark, monkeypatch):
+    chain = [(f"c{n}", f"c{n + 1}") for n in range(1000)]
+    others = [("c100", "c300"), ("c700", "c650"), ("x", "y"), ("y", "x"), ("y", "c900")]
+    passes, checkpoint = [], cluster.checkpoint
+    monkeypatch.setattr(cluster, "checkpoint", lambda state: passes.append(1) or checkpoint(state))
+    starts = frame(spark, [("c0",)], "node string")
+    assert rows(depth.distances(frame(spark, chain + others, EDGES), starts)) == bag(
+        *((f"c{n}", n if n < 300 else n - 199, "c0") for n in range(1001)),
+        ("x", None, None),
+        ("y", None, None),
+    )
+    assert len(passes) < 50
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_redirects_end_or_loop(spark):
     checks = [(f"c{n}", f"c{n + 1}") for n in range(100)]
@@ -113,7 +127,7 @@ def test_faint_communities_are_found_by_repeating_the_cycle(spark):
         b += a % 10 - b % 10 if draw.random() < 0.53 else 0
         pairs |= {(str(min(a, b)), str(max(a, b)))} if a != b else set()
     planted = modularity(pairs, {str(node): node % 10 for node in range(600)})
-    found = dict(communities.communities(frame(spark, pairs, EDGES), good_enough=0.4).collect())
+    found = dict(communities.communities(frame(spark, pairs, EDGES)).collect())
     assert modularity(pairs, found) > planted - 0.08
 
 
@@ -121,7 +135,7 @@ def test_sample_communities_have_high_modularity(spark, sample):
     pairs = {tuple(sorted(edge)) for edge in sample_edges(sample)}
     found = communities.related_communities(spark, sample).collect()
     community = {row.video_id: row.community_id for row in found}
-    assert modularity(pairs, community) > 0.6
+    assert modularity(pairs, community) > 0.7
 
     islands = run_sql(sample, sql.statement("related_components")).to_pylist()
     island, sizes = {r["video_id"]: r["component_id"] for r in islands}, Counter(community.values())

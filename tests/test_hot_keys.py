@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from linkreel.operators import skew
 from linkreel.operators.ordered import OrderedRows, with_position
 from linkreel.operators.skew import block_join, salted_join
-from tests.support import frame, rows
+from tests.support import frame, plan_of, rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -40,6 +41,16 @@ def test_a_block_join_spreads_the_pairs_of_one_key(facts):
     assert largest_partition(pairs) < 600 * 50 / 2
 
 
+def test_more_crowded_keys_than_can_be_broadcast_are_all_split(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 2)
+    crowds = frame(spark, [(n, f"k{n % 20}") for n in range(400)], "number int, name string")
+    split = skew.Salting.of(crowds, ["name"], rows_per_salt=3).split(crowds)
+    assert min(rows(split.select("name", "salt").distinct(), "name").values()) > 1
+    pairs = block_join(crowds, crowds.toDF("other", "name"), ["name"])
+    assert pairs.count() == 20 * 20 * 20
+    assert "Broadcast" not in plan_of(pairs)
+
+
 def test_running_aggregates_equal_a_window_over_the_whole_key(spark):
     draw = random.Random(1)
     values = [

@@ -14,7 +14,8 @@ from linkreel.plans.lookup_queries import enrich_rate_limited, enrich_resilient
 from linkreel.service.pacing import Quota
 from linkreel.service.retry import KeysExhaustedError
 from linkreel.sources.quota_ledger import QuotaLedger
-from tests.support import NOON, assert_matches_sql, bag, frame, link, rows, run_sql, snapshot
+from tests.services import NOON
+from tests.support import assert_matches_sql, bag, frame, link, rows, run_sql, snapshot
 
 DAY = 86_400
 

@@ -5,9 +5,11 @@ A local session retries tasks only if it was started to, so this runs in a proce
 
 import multiprocessing
 import os
+import subprocess
+import sys
 from collections import Counter
 from concurrent.futures import ProcessPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -17,33 +19,17 @@ from pyspark.sql import SparkSession
 from linkreel.operators.throttled_lookup import ThrottledLookup
 from linkreel.plans import collect
 from linkreel.service.pacing import Quota
-from linkreel.service.protocol import Answer, ApiKey, Client, Service
 from linkreel.sources.quota_ledger import QuotaLedger
 from linkreel.sources.store import SnippetStore
-from tests.support import EchoService, frame
+from tests.services import DyingService, EchoService
+from tests.support import frame
 
+ROOT = str(Path(__file__).resolve().parent.parent)
 IDS = [f"v{number:02d}" for number in range(60)]
 
 
-@dataclass(frozen=True)
-class DyingService(Service, Client):
-    """Ends its process the first time that it has asked about one id."""
-
-    service: EchoService
-    key: ApiKey | None = None
-
-    def connect(self, key: ApiKey) -> Client:
-        return replace(self, key=key)
-
-    def lookup(self, request: dict) -> Answer:
-        answer = self.service.connect(self.key).lookup(request)
-        if request["video_id"] == "v50" and self.service.requested_ids().count("v50") == 1:
-            os._exit(1)
-        return answer
-
-
 def run_both_lookups(folder: Path) -> dict:
-    os.environ["PYTHONPATH"] = str(Path(__file__).resolve().parent.parent)
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
     spark = (
         SparkSession.builder.master("local[4,2]")
         .config("spark.sql.shuffle.partitions", "2")
@@ -84,3 +70,10 @@ def test_every_id_is_stored_and_counted_once(outcomes, lookup):
 
 def test_the_requests_of_a_lost_lane_stay_charged(outcomes):
     assert outcomes["throttled"]["sent"] <= outcomes["throttled"]["charged"]
+
+
+def test_workers_need_no_test_package():
+    code = "import sys, tests.services; print(*sys.modules)"
+    loaded = subprocess.check_output([sys.executable, "-c", code], cwd=ROOT, text=True).split()
+    assert "tests.services" in loaded
+    assert not {"duckdb", "pytest", "hypothesis"} & set(loaded)

@@ -98,20 +98,21 @@ def test_risks_need_no_tombstone_to_learn_from(spark, tmp_path):
     assert rows(scored.where("risk BETWEEN 0 AND 1").drop("risk")) == bag(("a", False), ("", None))
 
 
-def test_topics_separate_videos_with_different_words(spark, tmp_path):
+@pytest.mark.parametrize("per_theme", [40, 400, 4000])
+def test_topics_separate_videos_with_different_words(spark, tmp_path, per_theme):
     draw = random.Random(4)
     videos = [
-        (f"{theme}{n}", None, " ".join(f"{theme}{draw.randrange(12)}" for _ in range(15)), [None])
+        (f"{theme}{n}", " ".join(f"the {theme}{draw.randrange(12)}" for _ in range(15)))
         for theme in ("cat", "car")
-        for n in range(40)
+        for n in range(per_theme)
     ]
-    schema = "video_id string, title string, description string, tags array<string>"
-    given = frame(spark, [*videos, ("blank", None, None, None)], schema)
+    hits = [hit(video_id, description=words, tags=[None]) for video_id, words in videos]
+    folder = snapshot(tmp_path / "tables", primary_snippets=[*hits, hit("blank")])
     path = str(tmp_path / "model")
-    mixes = topics.topic_mixes(given, topics=2, model_path=path)
+    mixes = topics.video_topics(spark, folder, topics=2, model_path=path)
     totals = dict(mixes.groupBy("video_id").sum("weight").collect())
     assert totals == pytest.approx(dict.fromkeys([*(video[0] for video in videos), "blank"], 1.0))
     main = mixes.where("is_main").collect()
     assert len(main) == len(videos)
     assert all({word[:3] for word in r.leading_words.split()} == {r.video_id[:3]} for r in main)
-    assert len(PipelineModel.load(path).stages) == 2
+    assert len(PipelineModel.load(path).stages) == 3

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from linkreel.operators import records
 from linkreel.plans.lookup_queries import serialize_record_json
-from tests.support import bag, body, frame, rows, run_sql
+from tests.services import body
+from tests.support import bag, frame, rows, run_sql
 
 ANSWERED_AT = datetime(2024, 2, 1, 12, 0, 0, 123999)
 STAMP = "2024-02-01 12:00:00.123"
@@ -131,6 +132,22 @@ def test_lines_keep_every_member(spark, indent):
     assert_lines_are_whole(spark, [json.dumps(envelope, indent=indent) for envelope in envelopes])
 
 
+def test_repeated_names_long_numbers_and_deep_values_survive(spark):
+    odd = (
+        f'"kind": "k", "kind": "k", "page": {{"n": 0, "n": 1}}, "big": {10**40 + 1}, '
+        f'"fine": 0.12345678901234567890123, "huge": 1e400, "retrieved_\\u0061t": "old", '
+        f'"deep": {"[1, " * 20}"]}},{{"{"]" * 20}'
+    )
+    times = '"publishedAt": "first", "publishedAt": "2020-01-01T10:00:00Z"'
+    items = f'{{"id": "a", {odd}}}, {{"id": "b", "snippet": 1, "snippet": {{{times}, {odd}}}}}'
+    bodies = [f'{{{odd}, "items": []}}', f'{{"items": [], {odd},\r\n"items": [{items}]}}']
+    lines = [row.line for row in shape(spark, *bodies).orderBy("requested_id", "item_no").collect()]
+    expected = [line for n, text in enumerate(bodies) for line in expected_lines(str(n), text)]
+    assert list(map(json.loads, lines)) == expected
+    assert all("0.12345678901234567890123" in line for line in lines)
+    assert ["old" in line for line in lines] == [False, False, True]
+
+
 NAMES = st.sampled_from(["publishedAt", "retrieved_at", "snippet", "x"]) | st.text(max_size=3)
 VALUES = st.recursive(
     st.none() | st.booleans() | st.integers(-(10**30), 10**30) | st.text("TZ\"\\\n:é ", max_size=5),

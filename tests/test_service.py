@@ -10,7 +10,7 @@ from linkreel.service.clock import VirtualClock
 from linkreel.service.http import HttpService
 from linkreel.service.protocol import OutageError, ServiceError
 from linkreel.service.retry import Caller, KeysExhaustedError, RetryPolicy
-from tests.support import KEYS
+from tests.services import KEYS
 
 RESET = ConnectionResetError()
 

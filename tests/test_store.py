@@ -1,13 +1,16 @@
 """Reading, appending to and publishing a store. The damaged lines are made up for these tests."""
 
 import json
+import shutil
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from linkreel.analytics.store_audits import daily_records
 from linkreel.operators import snippets
 from linkreel.sources import files, schemas
 from linkreel.sources.lines import damaged_lines
@@ -29,6 +32,8 @@ DAMAGED = {
     '"text"': "not_object",
     '""': "not_object",
     '[{"id": "a"}]': "not_object",
+    '[{"id": "b"}, {"id": "c"}]': "not_object",
+    '[{"k": 1, "k": 2}]': "not_object",
     "{}": "no_id",
     '{"id": null}': "no_id",
     '{"ID": "a", "snippet": {"id": "a"}}': "no_id",
@@ -53,6 +58,35 @@ def test_every_line_is_either_a_record_or_damaged(store):
     assert store.lines().first().file_name == "a b+c.json.bz2"
 
 
+def test_sql_users_see_the_same_records_as_the_jobs(store):
+    sound = ['{"id": "a", "snippet": {}}', '{"id": "e", "snippet": "gone"}', '{"id": "t"}']
+    write_lines(store.path, "2024-01-01", "a.json.bz2", [*DAMAGED, *sound])
+    store.publish()
+    assert rows(store.published()) == rows(store.records())
+    assert rows(daily_records(store.published()), "records", "tombstones") == bag((3, 1))
+
+
+def test_the_id_index_follows_the_files(store):
+    def files_to_decompress():
+        return {Path(path).name for path in index.read().inputFiles() if path.endswith(".bz2")}
+
+    index = replace(store.ids, max_parts=2)
+    for name in "abc":
+        write_lines(store.path, "2024-01-01", f"{name}.json.bz2", [f'{{"id": "{name}"}}', *DAMAGED])
+        assert files_to_decompress() == {f"{name}.json.bz2"}
+        index.update()
+    assert files_to_decompress() == set()
+    assert rows(index.read()) == bag(("a",), ("b",), ("c",))
+
+    write_lines(store.path, "2024-01-01", "b.json.bz2", ['{"id": "repaired"}'])
+    assert rows(index.read()) == bag(("a",), ("repaired",), ("c",))
+    index.update()
+    shutil.rmtree(Path(store.path, "_ids"))
+    index.update()
+    assert files_to_decompress() == set()
+    assert rows(index.read()) == bag(("a",), ("repaired",), ("c",))
+
+
 def test_a_member_of_the_wrong_type_is_null_and_spoils_nothing_else(store):
     snippet = {
         "publishedAt": "2020-01-01",
@@ -156,10 +190,12 @@ def test_partitions_show_once_they_are_recovered(spark, store):
 
 
 def test_a_path_may_hold_quotes_and_spaces(spark, store, tmp_path):
-    awkward = replace(store, path=str(tmp_path / "it's a store"))
+    awkward = replace(store, path=str(tmp_path / "it's a store"), table=f"default.`{store.table}`")
     awkward.append_lines(lines_of(spark, '{"id": "a"}'))
     awkward.publish()
     assert awkward.published().count() == awkward.records().count() == 1
+    awkward.ids.update()
+    assert rows(awkward.ids.read()) == bag(("a",))
 
 
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, store):

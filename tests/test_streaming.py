@@ -7,18 +7,22 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linkreel.config import StreamSettings
 from linkreel.inputs import Inputs
+from linkreel.sources import tables
 from linkreel.sources.quarantine import Quarantine
 from linkreel.sources.schemas import PRIMARY, SOURCE_TABLES
 from linkreel.streaming import collectors, deployment, live_tables
 from linkreel.streaming.runner import StreamRunner, read_feed
+from tests.services import body
 from tests.support import (
     at,
     bag,
-    body,
+    frame,
     hit,
     link,
     listed,
+    plan_of,
     rows,
     snapshot,
     table,
@@ -136,14 +140,31 @@ def test_redelivered_links_count_once_and_late_ones_in_their_own_hour(spark, fee
     )
 
 
+def test_a_batch_meets_a_bucketed_table_without_shuffling_it(spark, tmp_path, as_if_large):
+    def held():
+        return tables.bucketed_once(spark, str(tmp_path), "id", lambda: spark.range(100))
+
+    known = {one.name for one in spark.catalog.listTables(pattern="linkreel_buckets_*")}
+    held()
+    # A restart finds the files, but perhaps a new catalog.
+    [name] = {one.name for one in spark.catalog.listTables(pattern="linkreel_buckets_*")} - known
+    spark.sql(f"DROP TABLE {name}")
+    unseen = frame(spark, [(5,), (500,)], "id long").join(held(), "id", "left_anti")
+    assert plan_of(unseen).count("Exchange") == 1
+    assert rows(unseen) == bag((500,))
+
+
 def test_shares_and_retrievals_match_whichever_comes_first(spark, feeds, store):
     def stored(*records):
         store.append_records(table(spark, "primary_snippets", records))
 
+    settings = StreamSettings(files_per_batch=1, state_partitions=4, salts=3, slot_minutes=420)
+    feeds.inputs = feeds.inputs.with_settings(streams=settings)
     early = link(1, "a", shared_at=at(100))
     feeds.deliver(validated_links=[early, link(9, "a", shared_at=at(99 * DAY)), link(8, "a")])
     stored(hit("b", at(100)), hit("a"))
     feeds.run(deployment.share_retrievals)
+    feeds.inputs = feeds.inputs.with_settings(streams=StreamSettings(salts=7))
     feeds.deliver(validated_links=[early, link(2, "b", shared_at=at(100))])
     just_outside = [hit("a", at(101 + DAY)), hit("a", at(99))]
     stored(hit("b", at(100)), tombstone("a", at(100 + DAY)), *just_outside)

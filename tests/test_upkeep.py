@@ -10,18 +10,8 @@ from pyspark.sql import functions as F
 from linkreel.plans import archive, refresh
 from linkreel.sources.quarantine import Quarantine
 from linkreel.sources.store import SnippetStore
-from tests.support import (
-    NOON,
-    at,
-    bag,
-    body,
-    hit,
-    rows,
-    stored_files,
-    table,
-    tombstone,
-    write_lines,
-)
+from tests.services import NOON, body
+from tests.support import at, bag, hit, rows, stored_files, table, tombstone, write_lines
 
 
 def stored(spark, name, *records):

@@ -4,9 +4,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linkreel import cluster
 from linkreel.functions.urls import LinkRules
 from linkreel.operators import worklists
-from linkreel.plans import worklist_queries
+from linkreel.plans import step_queries, worklist_queries
 from tests.support import bag, frame, hit, link, listed, plan_of, rows, snapshot, table, watch
 
 IDS = st.lists(st.sampled_from(["a", "A", "b", "c", ""]), max_size=6)
@@ -77,6 +78,19 @@ def test_complementary_worklist_reads_each_table_once(spark, sample):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_strict_worklists_never_broadcast_a_store(spark, sample):
-    plan = plan_of(worklist_queries.strict_worklists(spark, sample))
+def test_strict_worklists_read_each_table_once_and_broadcast_none(spark, sample, monkeypatch):
+    plans, checkpoint = [], cluster.checkpoint
+    monkeypatch.setattr(cluster, "checkpoint", lambda r: plans.append(plan_of(r)) or checkpoint(r))
+    plan = plan_of(worklist_queries.strict_worklists(spark, sample)) + "".join(plans)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (8, 1)
     assert not any(step in plan for step in ("Broadcast", "Cartesian", "Python"))
+
+
+def test_optional_sources_read_each_table_once(spark, sample):
+    assert plan_of(step_queries.optional_sources(spark, sample)).count("FileScan") == 3
+
+
+def test_url_fields_parse_each_part_once(spark, sample):
+    optimized = worklist_queries.url_fields(spark, sample)._jdf.queryExecution().optimizedPlan()
+    plan = optimized.toJSON()
+    assert [plan.count(f'"value":"{part}"') for part in ("HOST", "PATH", "QUERY")] == [1, 1, 1]
