@@ -1,7 +1,5 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +37,6 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def saved(rows: DataFrame) -> DataFrame:
     """The rows computed now and kept in the shared folder, safe from lost executors."""
     return cluster.save_with_count(rows)[0]

@@ -14,7 +14,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkreel.llm.frames import ids_and_texts, let
+from linkreel.functions.columns import let
+from linkreel.llm.frames import ids_and_texts
 from linkreel.llm.license_templates import Template, common_templates
 
 _MATCHES = "array<struct<dice: double, license: string, family: string, passage: string>>"

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkreel import cluster
-from linkreel.functions.columns import row_count
+from linkreel.functions.columns import let, row_count
 from linkreel.llm import arrays, vectors
-from linkreel.llm.frames import ids_and_texts, let, lookup_table, matching, saved, whole_text
+from linkreel.llm.frames import ids_and_texts, lookup_table, matching, saved, whole_text
 from linkreel.llm.prefix_filter import Similarity, ordered_sets, shingle_sets
 
 # ``shortest`` is the length of the 1-prefix. Any partner's prefix shares ``certain`` shingles.

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkreel.functions.columns import let
 from linkreel.llm import trigram_index
-from linkreel.llm.frames import ids_and_texts, let, lookup_table, spare_name
+from linkreel.llm.frames import ids_and_texts, lookup_table, spare_name
 from linkreel.llm.trigram_query import EVERY_TEXT, trigram_query
 
 _SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
