@@ -7,6 +7,7 @@ import zipfile
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,6 +17,7 @@ from linkreel.sources import files
 _PACKAGE = Path(__file__).resolve().parent
 _PACKAGE_ARCHIVE = f"{_PACKAGE.name}.zip"
 _SHIPPING = threading.Lock()
+_SAVED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -89,7 +91,21 @@ def save_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     spark, observation = rows.sparkSession, Observation()
     path = work_folder(spark, "pass")
     rows.observe(observation, row_count().alias("rows")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get["rows"]
+    saved = spark.read.schema(rows.schema).parquet(path)
+    _SAVED_AT[saved] = path
+    return saved, observation.get["rows"]
+
+
+def save_next_pass(previous: DataFrame, rows: DataFrame) -> tuple[DataFrame, int]:
+    """`save_with_count`, after which the previous pass is removed if that function saved it too.
+
+    A loop then holds two passes at most, however many it makes.
+    """
+    result = save_with_count(rows)
+    if path := _SAVED_AT.pop(previous, None):
+        file_system, own_folder = files.resolve(rows.sparkSession, path)
+        file_system.delete(own_folder, True)
+    return result
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -36,9 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels: list[DataFrame] = []
     while edge_count or not levels:
         levels.append(cluster.checkpoint(_lowest_connected(graph, pass_no=len(levels))))
-        graph, edge_count = cluster.save_with_count(
-            contract(graph, edge_count, levels[-1]).where(F.col("source") != F.col("target"))
-        )
+        smaller = contract(graph, edge_count, levels[-1]).where(F.col("source") != F.col("target"))
+        graph, edge_count = cluster.save_next_pass(graph, smaller)
     return compose(levels, most_nodes)
 
 

@@ -47,15 +47,14 @@ def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
         if shallowest is None:
             break
         closed = state.where(is_final).select(F.col("node").alias("target"))
-        open_edges, edge_count = cluster.save_with_count(
-            salted_join(open_edges, closed, ["target"], "left_anti", fact_count=edge_count)
-        )
+        pruned = salted_join(open_edges, closed, ["target"], "left_anti", fact_count=edge_count)
+        open_edges, edge_count = cluster.save_next_pass(open_edges, pruned)
         state = state.where(~is_done)
         for _ in range(min(pruning, _MOST_DOUBLINGS)):
             shortened = _skip_only_ways(open_edges, edge_count, state)
             # Only an edge that has gone round a cycle can be longer than this.
             useful = shortened.where(F.col("length") <= longest_path)
-            open_edges, edge_count = cluster.save_with_count(useful)
+            open_edges, edge_count = cluster.save_next_pass(open_edges, useful)
     reached = spark.read.schema(known.schema).parquet(folder)
     everyone = union_all([reached, nodes_of(edges).join(reached, "node", "left_anti")])
     return everyone.withColumn("depth", F.col("depth").cast("int"))

@@ -16,20 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 _PARALLEL_MOVES = 16
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as it knows it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, as the catalog needs it."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
@@ -40,7 +41,7 @@ def literal(path: str) -> str:
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a pattern, relative to the folder."""
-    file_system, hadoop_path = _resolve(spark, f"{literal(folder)}/{pattern}")
+    file_system, hadoop_path = resolve(spark, f"{literal(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     found = (status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
@@ -48,7 +49,7 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     stream = file_system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -60,7 +61,7 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all."""
     folder, name = posixpath.split(path)
     draft = f"{folder}/_{name}.{uuid4().hex}.draft"
-    file_system, hadoop_path = _resolve(spark, draft)
+    file_system, hadoop_path = resolve(spark, draft)
     stream = file_system.create(hadoop_path, False)
     try:
         stream.write(content)
@@ -81,11 +82,11 @@ def create_json(spark: SparkSession, path: str, value: Any) -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file within its file system. An existing target is never replaced."""
-    file_system, target_path = _resolve(spark, target)
+    file_system, target_path = resolve(spark, target)
     if file_system.exists(target_path):
         raise FileExistsError(target)
     file_system.mkdirs(target_path.getParent())
-    if not file_system.rename(_resolve(spark, source)[1], target_path):
+    if not file_system.rename(resolve(spark, source)[1], target_path):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -131,7 +132,7 @@ def append_once(
     staged = write_once(spark, staging, write)
     deliver(spark, folder, batch, pattern, destination)
     if staged_by_this_call:
-        file_system, emptied_attempt = _resolve(spark, staged)
+        file_system, emptied_attempt = resolve(spark, staged)
         file_system.delete(emptied_attempt, True)
 
 

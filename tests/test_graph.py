@@ -8,6 +8,7 @@ import pytest
 
 from linkreel import cluster, sql
 from linkreel.graph import communities, components, depth, pagerank, redirects
+from linkreel.sources import files
 from tests.support import bag, frame, rows, run_sql, table
 
 EDGES = "source string, target string"
@@ -143,3 +144,12 @@ def test_sample_communities_have_high_modularity(spark, sample):
     for video_id, community_id, size in found:
         assert community[community_id] == community_id <= video_id
         assert (island[video_id], size) == (island[community_id], sizes[community_id])
+
+
+def test_a_loop_removes_its_own_passes_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first, _ = cluster.save_next_pass(given, given)
+    second, _ = cluster.save_next_pass(first, first)
+    assert not any(files.exists(spark, path) for path in first.inputFiles())
+    assert rows(given) == rows(second) == bag((0,), (1,), (2,))
