@@ -1,7 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
@@ -19,8 +19,12 @@ from linkreel.llm import arrays
 from linkreel.llm.frames import ids_and_texts, whole_text
 
 _PIECES = "doc_id long, repeat long, piece int, start long, length long, ids binary"
-_CHUNK_BYTES = 4 << 20
-_MAX_CACHED_WORDS = 500_000
+_IDS = pa.list_(pa.uint32())
+_CHUNK_BYTES = 2 << 20
+_MAX_CACHED_WORDS = 1_000_000
+_WORDS_PER_CALL = 256
+# A word of one token that texts seldom hold.
+_MARK = "^"
 _SPACED_SAMPLE = " One  text,\nwith\t12 kinds\r\nof\vspace\f. "
 
 
@@ -59,35 +63,74 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = pa.array(_SPACED_SAMPLE.split())
-        self.word_ids = self._each(self.words)
-        self.by_word = self.word_ids.flatten() == self._each(pa.array([_SPACED_SAMPLE])).flatten()
+        self.cache = _WordCache()
+        apart = list(chain.from_iterable(self._ids(_SPACED_SAMPLE.split())))
+        self.by_word = [apart] == self._ids([_SPACED_SAMPLE])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bounds and the ids of the texts' tokens."""
         if not self.by_word:
-            return arrays.from_lists(self._each(texts))
+            slices = arrays.text_slices(texts, 1 << 16)
+            parts = [self._each(texts[rows].to_pylist()) for rows in slices]
+            return arrays.from_lists(pa.concat_arrays(parts))
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         numbered = words.flatten().dictionary_encode()
-        bounds, ids = arrays.from_lists(self._cached(numbered.dictionary).take(numbered.indices))
+        word_ids = self.cache.ids(numbered.dictionary, self._together)
+        bounds, ids = arrays.from_lists(word_ids.take(numbered.indices))
         return bounds[words.offsets.to_numpy()], ids
 
-    def _cached(self, words: pa.Array) -> pa.ListArray:
-        # The words that came first are the likeliest to come again.
-        kept = len(self.words) if len(self.words) < _MAX_CACHED_WORDS else _MAX_CACHED_WORDS // 2
-        places = pc.index_in(words, self.words[:kept]).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = kept + np.arange(len(new))
-        word_ids = pa.concat_arrays([self.word_ids[:kept], self._each(words.take(new))])
-        self.words, self.word_ids = pa.concat_arrays([self.words[:kept], words.take(new)]), word_ids
-        return word_ids.take(places)
-
-    def _each(self, texts: pa.Array) -> pa.ListArray:
-        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
-        slices = arrays.text_slices(texts, 1 << 16)
-        lists = [encoding.ids for rows in slices for encoding in encode(texts[rows].to_pylist())]
-        bounds = arrays.bounds_of(np.fromiter(map(len, lists), np.int64))
-        return arrays.to_lists(bounds, np.fromiter(chain.from_iterable(lists), np.uint32))
+    def _together(self, words: list[str]) -> pa.ListArray:
+        """A call costs more than a word, so words share one, with a mark after each."""
+        mark, marked = self._ids([_MARK, f" {_MARK} ".join([*words, ""])])
+        ids = np.array(marked, np.uint32)
+        ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else ()
+        if len(ends) != len(words):
+            return self._each(words)
+        return arrays.to_lists(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _each(self, texts: list[str]) -> pa.ListArray:
+        return pa.array(self._ids(texts), _IDS)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+
+class _WordCache:
+    """The ids of words met before. A worker keeps them between tasks, so they are flat arrays."""
+
+    def __init__(self):
+        self.words, self.word_ids = pa.array([""]), pa.array([[]], _IDS)
+        # The words' hashes in ascending order, and the place of each one's word.
+        self.hashes, self.places = np.array([hash("")]), np.zeros(1, np.int32)
+
+    def ids(self, distinct: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.ListArray:
+        """The ids of some distinct words, of which ``encode`` gets only the new ones."""
+        if len(self.words) > _MAX_CACHED_WORDS:
+            self._keep_first(_MAX_CACHED_WORDS * 3 // 4)
+        words = distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, words), np.int64)
+        order, slots = np.argsort(hashes), np.empty(len(words), np.int64)
+        slots[order] = self.hashes.searchsorted(hashes[order])
+        places = self.places.take(slots, mode="clip")
+        is_new = pc.not_equal(self.words.take(places), distinct).to_numpy(zero_copy_only=False)
+        new = order[is_new[order]]
+        places[new] = len(self.words) + np.arange(len(new))
+
+        groups = np.split(words[new], range(_WORDS_PER_CALL, len(new), _WORDS_PER_CALL))
+        self.word_ids, self.words, self.hashes, self.places = (
+            pa.concat_arrays([self.word_ids, *(encode(group.tolist()) for group in groups)]),
+            pa.concat_arrays([self.words, distinct.take(new)]),
+            np.insert(self.hashes, slots[new], hashes[new]),
+            np.insert(self.places, slots[new], places[new]),
+        )
+        return self.word_ids.take(places)
+
+    def _keep_first(self, count: int) -> None:
+        """The words that came first are the likeliest to come again."""
+        kept = self.places < count
+        self.words, self.word_ids = self.words[:count], self.word_ids[:count]
+        self.hashes, self.places = self.hashes[kept], self.places[kept]
 
 
 @lru_cache(maxsize=1)

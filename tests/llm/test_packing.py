@@ -73,11 +73,12 @@ def test_room_beside_large_items_is_waste_unless_small_ones_fit():
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_remembering_words_changes_no_id(monkeypatch, name, by_word):
     monkeypatch.setattr(tokenizing, "_MAX_CACHED_WORDS", 40)
+    monkeypatch.setattr(tokenizing, "_WORDS_PER_CALL", 8)
     path = Path(os.environ["TOKENIZER_DIR"], f"{name}.json")
     encoder, plain = tokenizing.Encoder(path.read_text("utf-8")), Tokenizer.from_file(str(path))
     assert encoder.by_word == by_word
     draws = random.Random(0)
-    parts = [*" \n\t\v\x1c\xa0\u0301'sΣİe12.😀\0", "Word", "'ll", "<|endoftext|>", "東京"]
+    parts = [*" \n\t\v\x1c\xa0\u0301'sΣİe12.😀\0", "Word", "^", "'ll", "<|endoftext|>", "東京"]
     for _ in range(5):
         texts = ["".join(draws.choices(parts, k=draws.randrange(30))) for _ in range(60)]
         bounds, ids = encoder.encode(pa.array(["skipped", *texts])[1:])
