@@ -22,8 +22,14 @@ def text_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches, in runs whose ``text`` has about ``size`` bytes."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
+    """The rows of the batches, in runs whose ``text`` has about ``size`` bytes.
+
+    Workers outlive their tasks, so the memory that a run has freed is handed back after it.
+    """
+    for batch in batches:
+        for rows in text_slices(batch["text"], size):
+            yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
