@@ -73,7 +73,7 @@ def test_the_requests_of_a_lost_lane_stay_charged(outcomes):
 
 
 def test_workers_need_no_test_package():
-    code = "import sys, tests.services; print(*sys.modules)"
+    code = "import sys; sys.path.insert(0, '.'); import tests.services; print(*sys.modules)"
     loaded = subprocess.check_output([sys.executable, "-c", code], cwd=ROOT, text=True).split()
     assert "tests.services" in loaded
     assert not {"duckdb", "pytest", "hypothesis"} & set(loaded)
