@@ -37,16 +37,17 @@ class Architecture:
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
-        """The shape of each parameter. Gates are stacked as reset, update and proposal."""
+        """The shape of each parameter. Gates are stacked as reset, update and proposal.
+
+        The output layers read the state and a constant 1, so their last column is their bias.
+        """
         return {
             "embedding": (self.symbols, self.hidden),
             "from_input": (3 * self.hidden, self.hidden),
             "from_state": (3 * self.hidden, self.hidden),
             "gate_bias": (3 * self.hidden, 1),
-            "to_class": (self.classes, self.hidden),
-            "class_bias": (self.classes, 1),
-            "to_member": (self.classes, self.class_size, self.hidden),
-            "member_bias": (self.classes, self.class_size, 1),
+            "to_class": (self.classes, self.hidden + 1),
+            "to_member": (self.classes, self.class_size, self.hidden + 1),
         }
 
     def named(self, vector: np.ndarray) -> dict[str, np.ndarray]:
@@ -66,14 +67,32 @@ class _Trace(NamedTuple):
     after: np.ndarray
 
 
+class _Softmax:
+    """A softmax over each column of some scores, which it overwrites, judged at the chosen rows."""
+
+    def __init__(self, scores: np.ndarray, chosen: np.ndarray):
+        self.picked = chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
+        scores -= scores.max(0)
+        at_chosen = scores.take(self.picked)
+        self.powers = np.exp(scores, out=scores)
+        self.totals = self.powers.sum(0)
+        self.log_chances = at_chosen - np.log(self.totals)
+
+    def into_errors(self) -> np.ndarray:
+        """The slopes of the loss by the scores. They take the place of the powers."""
+        self.powers *= 1 / self.totals
+        self.powers.reshape(-1)[self.picked] -= 1
+        return self.powers
+
+
 class _Prediction(NamedTuple):
     """The output for the targets of a window, which are ordered by class."""
 
     places: np.ndarray
     states: np.ndarray
     class_spans: list[tuple[int, slice]]
-    class_errors: np.ndarray
-    member_errors: np.ndarray
+    of_class: _Softmax
+    of_member: _Softmax
     log_chances: np.ndarray
 
 
@@ -90,10 +109,10 @@ class Gru:
         size = sum(map(math.prod, architecture.shapes.values()))
         noise = np.random.default_rng(0).normal(0, 0.5 / math.sqrt(architecture.hidden), size)
         network = cls(architecture, noise.astype(np.float32))
-        weights, by_class = network.weights, mass.reshape(architecture.classes, -1, 1)
+        weights, by_class = network.weights, mass.reshape(architecture.classes, -1)
         weights["to_class"][:] = weights["to_member"][:] = weights["gate_bias"][:] = 0
-        weights["class_bias"][:] = np.log(by_class.sum(1) / mass.sum())
-        weights["member_bias"][:] = np.log(by_class / by_class.sum(1, keepdims=True))
+        weights["to_class"][..., -1] = np.log(by_class.sum(1) / mass.sum())
+        weights["to_member"][..., -1] = np.log(by_class / by_class.sum(1, keepdims=True))
         # The update gates start out remembering for between two and twenty steps.
         weights["gate_bias"].reshape(3, -1)[1] = np.linspace(0, 3, architecture.hidden)
         return network
@@ -145,6 +164,7 @@ class Gru:
         self._backward_recurrence(inputs, trace, by_step, slopes)
         return -float(prediction.log_chances.sum()), gradient, trace.after[-1]
 
+    @np.errstate(over="ignore")
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         weights, (steps, lanes) = self.weights, inputs.shape
         embedded = weights["embedding"].take(inputs, axis=0)
@@ -157,10 +177,15 @@ class Gru:
         for step, (own, carried) in enumerate(zip(gates, recurrent)):
             previous = np.multiply(state, continues[step], out=before[step])
             np.matmul(weights["from_state"], previous, out=carried.reshape(-1, lanes))
-            own[:2] = 0.5 + 0.5 * np.tanh(0.5 * (own[:2] + carried[:2]))
-            reset, update, proposal = own
-            np.tanh(proposal + reset * carried[2], out=proposal)
-            state = np.add(proposal, update * (previous - proposal), out=after[step])
+            switches, proposal = own[:2], own[2]
+            switches += carried[:2]
+            _squash(switches, 1)
+            proposal += own[0] * carried[2]
+            _squash(proposal, 2)
+            proposal -= 1
+            state = np.subtract(previous, proposal, out=after[step])
+            state *= own[1]
+            state += proposal
         return _Trace(embedded, gates, recurrent, before, after)
 
     def _predict(self, after: np.ndarray, targets: np.ndarray) -> _Prediction:
@@ -169,28 +194,29 @@ class Gru:
         by_class = np.argsort((targets // size).astype(np.int16), kind="stable")
         places = by_class[np.count_nonzero(targets == PADDING) :]
         classes, members = np.divmod(targets[places], size)
-        states = after.mT.reshape(len(targets), -1).take(places, axis=0)
+        with_ones = np.ones((len(after), after.shape[2], after.shape[1] + 1), after.dtype)
+        with_ones[..., :-1] = after.mT
+        states = with_ones.reshape(len(targets), -1).take(places, axis=0)
         bounds = np.searchsorted(classes, np.arange(self.architecture.classes + 1)).tolist()
         spans = [(n, slice(a, b)) for n, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
 
         class_scores = weights["to_class"] @ states.T
-        class_scores += weights["class_bias"]
         member_scores = np.empty((size, len(places)), after.dtype)
         for number, span in spans:
-            scores = weights["to_member"][number] @ states[span].T
-            np.add(scores, weights["member_bias"][number], out=member_scores[:, span])
-        logs = _scores_to_errors(class_scores, classes) + _scores_to_errors(member_scores, members)
-        return _Prediction(places, states, spans, class_scores, member_scores, logs)
+            np.matmul(weights["to_member"][number], states[span].T, out=member_scores[:, span])
+        of_class, of_member = _Softmax(class_scores, classes), _Softmax(member_scores, members)
+        logs = of_class.log_chances + of_member.log_chances
+        return _Prediction(places, states, spans, of_class, of_member, logs)
 
     def _backward_output(self, output: _Prediction, slopes: dict[str, np.ndarray]) -> np.ndarray:
-        slopes["to_class"][:] = output.class_errors @ output.states
-        slopes["class_bias"][:, 0] = output.class_errors.sum(1)
-        by_state = output.class_errors.T @ self.weights["to_class"]
+        class_errors, member_errors = output.of_class.into_errors(), output.of_member.into_errors()
+        slopes["to_class"][:] = class_errors @ output.states
+        by_state = np.empty((len(output.states), self.architecture.hidden), class_errors.dtype)
         for number, span in output.class_spans:
-            errors = output.member_errors[:, span]
-            slopes["to_member"][number] = errors @ output.states[span]
-            slopes["member_bias"][number, :, 0] = errors.sum(1)
-            by_state[span] += errors.T @ self.weights["to_member"][number]
+            errors = member_errors[:, span]
+            np.matmul(errors, output.states[span], out=slopes["to_member"][number])
+            np.matmul(errors.T, self.weights["to_member"][number, :, :-1], out=by_state[span])
+        by_state += class_errors.T @ self.weights["to_class"][:, :-1]
         return by_state
 
     def _backward_recurrence(
@@ -250,12 +276,9 @@ class Trainer:
         self.network.vector -= rate * self.mean / (np.sqrt(self.square) + 1e-4)
 
 
-def _scores_to_errors(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log-softmax of each column at its chosen row. The scores become the loss's slopes."""
-    flat, picked = scores.reshape(-1), chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
-    scores -= scores.max(0)
-    logs = flat[picked]
-    totals = np.exp(scores, out=scores).sum(0)
-    scores *= 1 / totals
-    flat[picked] -= 1
-    return logs - np.log(totals)
+def _squash(values: np.ndarray, scale: int) -> None:
+    """``scale * sigmoid(scale * x)`` in place. For 2 that is ``tanh(x) + 1``, at half its cost."""
+    values *= -scale
+    np.exp(values, out=values)
+    values += 1
+    np.divide(scale, values, out=values)

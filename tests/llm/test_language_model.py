@@ -34,9 +34,8 @@ def stepwise_log_likelihood(network: Gru, symbols: list[int]) -> float:
         reset, update = 1 / (1 + np.exp(-own[:2] - carried[:2]))
         state = update * state + (1 - update) * np.tanh(own[2] + reset * carried[2])
         group, member = divmod(symbol, SMALL.class_size)
-        members = weights["to_member"][group] @ state + weights["member_bias"][group, :, 0]
-        total += log_softmax(weights["to_class"] @ state + weights["class_bias"][:, 0])[group]
-        total += log_softmax(members)[member]
+        total += log_softmax(weights["to_class"] @ [*state, 1])[group]
+        total += log_softmax(weights["to_member"][group] @ [*state, 1])[member]
     return total
 
 
@@ -84,7 +83,8 @@ def test_training_learns_to_remember_the_start_of_a_document():
 
     network = Gru.from_frequencies(architecture, np.ones(architecture.symbols))
     trainer = Trainer(network, learning_rate=0.03)
-    for _ in range(6):
+    for rate in np.linspace(0.03, 0.002, 24):
+        trainer.learning_rate = rate
         trainer.learn(flat([text(mark, mark) for mark in draws.choices([1, 9], k=1000)])[0])
     scores = network.log_likelihoods(*flat([text(1, 1), text(9, 9), text(1, 9), text(9, 1)]))
     assert scores[:2].min() > scores[2:].max() + 3
