@@ -18,6 +18,7 @@ from linkreel.analytics import (
     related_lists,
     sharing,
     store_audits,
+    survival,
     tags,
 )
 from linkreel.graph import communities, components, depth, pagerank, redirects
@@ -33,6 +34,7 @@ QUERY_MODULES = (
     link_audits,
     store_audits,
     history,
+    survival,
     sharing,
     channels,
     related_lists,

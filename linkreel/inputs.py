@@ -18,6 +18,7 @@ from linkreel.service.http import HttpService
 from linkreel.service.protocol import ApiKey
 from linkreel.service.recorded import RecordedService
 from linkreel.sources import files, schemas, tables
+from linkreel.sources.lines import parse_records
 from linkreel.sources.store import SnippetStore
 
 logger = logging.getLogger(__name__)
@@ -166,6 +167,10 @@ class Inputs:
         names = names or schemas.STORES
         return discovery.union_all(rows(name).withColumn("store", F.lit(name)) for name in names)
 
+    def archived(self) -> DataFrame:
+        """The readable lines of the old batch files as records; none if that table is missing."""
+        return parse_records(self._or_empty("archive_lines"))
+
     def stored_ids(self, *names: str) -> DataFrame:
         """The ``id`` column of `stored`, taken from a configured store's index where it can be."""
 
