@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from linkreel.functions.urls import LinkRules
 from linkreel.service.pacing import Quota
+from linkreel.service.protocol import MAX_IDS_PER_REQUEST
 from linkreel.service.retry import RetryPolicy
 from linkreel.sources import files, schemas
 
@@ -32,16 +33,20 @@ class ServiceSettings:
     """Whom to ask: the live service at ``endpoint``, or a ``replay`` of ``api_responses``.
 
     ``recorded_at`` is when those responses were recorded, and so the date of a replayed run.
+    The collectors name up to ``ids_per_request`` ids in one request.
     """
 
     endpoint: str | None = None
     replay: bool = False
     recorded_at: str = "2024-02-01 12:00:00"
     workers: int = 8
+    ids_per_request: int = 1
 
     def __post_init__(self) -> None:
         if bool(self.endpoint) == bool(self.replay):
             raise ValueError("give either an endpoint or replay")
+        if self.ids_per_request not in range(1, MAX_IDS_PER_REQUEST + 1):
+            raise ValueError(f"ids_per_request must be from 1 to {MAX_IDS_PER_REQUEST}")
         datetime.fromisoformat(self.recorded_at)
 
 
@@ -86,6 +91,8 @@ class Config:
             raise ValueError(f"unknown tables or stores: {', '.join(sorted(unknown))}")
         if not isinstance(self.complementary, bool):
             raise ValueError("complementary must be true or false")
+        if self.quota and self.service.ids_per_request > 1:
+            raise ValueError("under a quota, each request names one id")
         if self.run_date and date.fromisoformat(self.run_date).isoformat() != self.run_date:
             raise ValueError("run_date must be written YYYY-MM-DD")
 

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 
@@ -58,20 +58,35 @@ class Lookup:
 
         The result is lazy and every evaluation calls the service, so save it before other use.
         """
-        cluster.ship_package(requests.sparkSession)
         kept = requests.columns
 
-        def ask_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def ask_each(caller: Caller, batch: pa.RecordBatch) -> pa.RecordBatch:
+            replies = [caller.ask(request)._asdict() for request in batch.to_pylist()]
+            return extend_batch(batch.select(kept), replies, REPLY_COLUMNS)
+
+        schema = extend_schema(requests.schema, REPLY_COLUMNS)
+        return self.in_tasks(requests, request_count, ask_each, schema)
+
+    def in_tasks(
+        self,
+        requests: DataFrame,
+        request_count: int,
+        send: Callable[[Caller, pa.RecordBatch], pa.RecordBatch],
+        schema: StructType,
+    ) -> DataFrame:
+        """What ``send`` makes of each batch of prepared requests, given its task's `Caller`."""
+        cluster.ship_package(requests.sparkSession)
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shuffler = random.Random(f"{self.seed}/{TaskContext.get().partitionId()}")
             keys = shuffler.sample(self.keys, len(self.keys))
             with closing(Caller(self.service, keys, self.policy, self.clock)) as caller:
                 for batch in batches:
-                    replies = [caller.ask(request)._asdict() for request in batch.to_pylist()]
-                    yield extend_batch(batch.select(kept), replies, REPLY_COLUMNS)
+                    yield send(caller, batch)
 
         tasks = max(self.workers, math.ceil(request_count / self.ids_per_task))
         spread = self.service.prepare(requests).repartition(tasks, "video_id")
-        return spread.mapInArrow(ask_each, extend_schema(requests.schema, REPLY_COLUMNS))
+        return spread.mapInArrow(task, schema)
 
     def answers(self, requests: DataFrame) -> DataFrame:
         """Make the requests now and keep the replies, so that no later use asks again."""

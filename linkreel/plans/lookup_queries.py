@@ -7,10 +7,12 @@ from linkreel import cluster
 from linkreel.functions.columns import evaluated_once
 from linkreel.inputs import Inputs
 from linkreel.operators import records, worklists
+from linkreel.operators.batched_lookup import BatchedLookup
 from linkreel.operators.lookup import join_responses
 from linkreel.operators.throttled_lookup import ThrottledLookup
 from linkreel.plans.worklist_queries import prioritized_worklist
 from linkreel.service.pacing import Quota
+from linkreel.service.protocol import MAX_IDS_PER_REQUEST
 
 
 def lookup_join_metadata(spark: SparkSession, location: str) -> DataFrame:
@@ -43,6 +45,31 @@ def enrich_rate_limited(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def enrich_batched(
+    spark: SparkSession, location: str, ids_per_request: int = MAX_IDS_PER_REQUEST
+) -> DataFrame:
+    """What the service says of each worklist id when many ids share a request, to save quota.
+
+    The ``outcome`` is ``found``, with the members of the first item that carries the id,
+    ``unavailable`` without one, or ``unanswered`` if the answer is unreadable even for it alone.
+    """
+    inputs = Inputs.open(spark, location)
+    requests, count = cluster.checkpoint_with_count(inputs.primary_worklist().select("video_id"))
+    answers = BatchedLookup(inputs.lookup(), ids_per_request).fetch(requests, count)
+    is_found = ~F.col("is_tombstone")
+    outcome = F.when(is_found, "found").when(~is_found, "unavailable").otherwise("unanswered")
+    first_items = records.shape_answers(answers).where(F.col("item_no") == 0)
+    return first_items.select(
+        F.col("requested_id").alias("video_id"),
+        outcome.alias("outcome"),
+        F.when(is_found, F.col("etag")).alias("etag"),
+        "published_at",
+        "title",
+        "channel_id",
+        "request_id",
+    )
+
+
 def response_records(spark: SparkSession, location: str) -> DataFrame:
     """Every stored response as typed records: one per item, or a tombstone."""
     return _recorded(spark, location).select(

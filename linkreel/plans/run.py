@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkreel.config import Config, read_settings
 from linkreel.inputs import Inputs
+from linkreel.operators.batched_lookup import BatchedLookup
 from linkreel.operators.discovery import union_all
 from linkreel.operators.throttled_lookup import ThrottledLookup
 from linkreel.plans.collect import RunReport, collect_complementary, collect_primary
@@ -112,6 +113,8 @@ def _run(spark: SparkSession, settings: dict[str, Any], log: RunLog) -> list[Run
             lookup = ThrottledLookup(
                 lookup, config.quota, config.quota_ledger, wait_for_quota=False
             )
+        elif config.service.ids_per_request > 1:
+            lookup = BatchedLookup(lookup, config.service.ids_per_request)
     reports = []
     for job, collector in collectors.items():
         with log.step(job) as entry:

@@ -1,6 +1,8 @@
 """What a metadata service looks like to the lookup stage. Implement it to plug in another one."""
 
+import json
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any, NamedTuple
@@ -10,6 +12,10 @@ from pyspark.sql import DataFrame
 # One row of the worklist: its ``video_id`` and whatever `Service.prepare` has added.
 Request = dict[str, Any]
 
+# How a request lists several ids, and how many the service takes.
+ID_SEPARATOR = ","
+MAX_IDS_PER_REQUEST = 50
+
 
 @dataclass(frozen=True)
 class ApiKey:
@@ -45,6 +51,10 @@ class Client(ABC):
     def lookup(self, request: Request) -> Answer:
         """Ask about one video. Raises a `ServiceError`, or `ConnectionResetError`."""
 
+    def lookup_many(self, requests: Sequence[Request]) -> Answer:
+        """Ask about several videos in one request. The answer has the items of all of them."""
+        return self.lookup({"video_id": ID_SEPARATOR.join(one["video_id"] for one in requests)})
+
     def close(self) -> None:
         """Release the connection."""
 
@@ -59,3 +69,22 @@ class Service(ABC):
     @abstractmethod
     def connect(self, key: ApiKey) -> Client:
         """A new client that uses the key."""
+
+
+def read_items(body: str | None) -> list[dict] | None:
+    """The items of an answer, or None unless they are missing, null, or objects with ids."""
+    try:
+        envelope = json.loads(body or "", parse_constant=_refuse_constant)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(envelope, dict):
+        return None
+    items = [] if envelope.get("items") is None else envelope["items"]
+    if not isinstance(items, list):
+        return None
+    have_ids = all(isinstance(item, dict) and item.get("id") is not None for item in items)
+    return items if have_ids else None
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")

@@ -1,5 +1,7 @@
 """Recorded answers in place of the live service, to rehearse a run without spending quota."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,6 +17,7 @@ from linkreel.service.protocol import (
     Request,
     Service,
     ServiceError,
+    read_items,
 )
 from linkreel.sources import schemas
 from linkreel.sources.tables import read_table
@@ -64,3 +67,13 @@ class _ReplayClient(Client):
             fault = recording["faults"].pop(0)
             raise _FAULTS.get(fault, ServiceError)(f"recorded fault {fault}")
         return Answer(recording["body"], recording["answered_at"])
+
+    def lookup_many(self, requests: Sequence[Request]) -> Answer:
+        """Each id's own recorded items, after the first id's faults, or any unreadable body."""
+        answered_at, own_items = self.lookup(requests[0]).answered_at, []
+        for request in requests:
+            body = request["recording"]["body"] if request["recording"] else "{}"
+            if (items := read_items(body)) is None:
+                return Answer(body, answered_at)
+            own_items += [item for item in items if str(item["id"]) == request["video_id"]]
+        return Answer(json.dumps({"items": own_items}), answered_at)

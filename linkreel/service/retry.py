@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter, deque
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -66,11 +66,24 @@ class Caller:
 
     def ask(self, request: Request) -> Reply:
         """Ask about one video, waiting out as many faults as the policy allows."""
+        return self._retrying(lambda client: client.lookup(request))
+
+    def ask_together(self, requests: Sequence[Request]) -> Reply:
+        """Like `ask`, for one request that names several videos."""
+        return self._retrying(lambda client: client.lookup_many(requests))
+
+    def close(self) -> None:
+        """Hang up. The next request connects again."""
+        if self._client is not None:
+            self._client.close()
+            self._client = None
+
+    def _retrying(self, send: Callable[[Client], Answer]) -> Reply:
         waits = {"outage": self._policy.outage_wait, "reset": self._policy.reset_wait}
         faults: Counter[str] = Counter()
         while True:
             try:
-                answer = self._ask_with_accepted_key(request)
+                answer = self._ask_with_accepted_key(send)
             except (OutageError, ConnectionResetError) as fault:
                 kind = "outage" if isinstance(fault, OutageError) else "reset"
                 if faults[kind] == self._policy.max_retries:
@@ -84,17 +97,11 @@ class Caller:
                 key_id = self._keys[0].key_id
                 return Reply(*answer, faults["outage"], faults["reset"], waited, key_id)
 
-    def close(self) -> None:
-        """Hang up. The next request connects again."""
-        if self._client is not None:
-            self._client.close()
-            self._client = None
-
-    def _ask_with_accepted_key(self, request: Request) -> Answer:
+    def _ask_with_accepted_key(self, send: Callable[[Client], Answer]) -> Answer:
         while self._keys:
             try:
                 self._client = self._client or self._service.connect(self._keys[0])
-                return self._client.lookup(request)
+                return send(self._client)
             except KeyRejectedError:
                 logger.info("Key %d was rejected", self._keys.popleft().key_id)
                 self.close()
