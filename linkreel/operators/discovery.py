@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkreel.functions import text
 from linkreel.functions.columns import evaluated_once
 from linkreel.functions.urls import LinkRules
 
@@ -106,3 +107,14 @@ def posted_link_mentions(links: DataFrame, rules: LinkRules) -> DataFrame:
 def post_mentions(posts: DataFrame, rules: LinkRules) -> DataFrame:
     """One row per link of the unified posts and rule that it meets, with its ``video_id``."""
     return posted_link_mentions(post_links(posts), rules)
+
+
+def described_links(description: Column) -> Column:
+    """The pieces between white space that start with ``http://`` or ``https://``."""
+    return F.filter(text.pieces(description), lambda piece: piece.rlike(r"\Ahttps?://"))
+
+
+def referred_videos(described: DataFrame, rules: LinkRules) -> DataFrame:
+    """One row per ``video_id`` that a video's ``links`` give, with that video as ``referrer``."""
+    links = described.select(F.col("video_id").alias("referrer"), F.explode("links").alias("url"))
+    return identified(posted_link_mentions(links, rules))

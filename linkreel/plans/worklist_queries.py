@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkreel import cluster
-from linkreel.functions import text, urls
+from linkreel.functions import urls
 from linkreel.functions.columns import row_count
 from linkreel.inputs import Inputs
 from linkreel.operators import discovery, worklists
@@ -95,13 +95,10 @@ def prioritized_worklist(spark: SparkSession, location: str) -> DataFrame:
 def description_worklist(spark: SparkSession, location: str) -> DataFrame:
     """The videos that neither store holds but that descriptions of collected videos link to."""
     inputs = Inputs.open(spark, location)
-    pieces = inputs.current_hits("description").select(
-        F.col("video_id").alias("referrer"),
-        F.explode(text.pieces(F.col("description"))).alias("url"),
-    )
-    links = pieces.where(F.col("url").rlike(r"\Ahttps?://"))
+    links = discovery.described_links(F.col("description"))
+    described = inputs.current_hits("description").withColumn("links", links)
     referred = (
-        discovery.identified(discovery.posted_link_mentions(links, inputs.rules))
+        discovery.referred_videos(described, inputs.rules)
         .groupBy("video_id")
         .agg(
             F.count_distinct("referrer").alias("referrers"),
