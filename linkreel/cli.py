@@ -12,11 +12,11 @@ from linkreel import catalog
 from linkreel.analytics import store_audits
 from linkreel.config import ConfigError
 from linkreel.inputs import Inputs
-from linkreel.plans import archive, refresh, run
+from linkreel.plans import archive, crawl, erasure, refresh, run
 from linkreel.plans.backfill import backfill
 from linkreel.sources import worklist_csv
 from linkreel.sources.quarantine import Quarantine
-from linkreel.sources.schemas import PRIMARY, STORES
+from linkreel.sources.schemas import COMPLEMENTARY, PRIMARY, STORES
 from linkreel.sources.store import SnippetStore
 from linkreel.sources.tables import MissingTableError
 from linkreel.streaming import deployment
@@ -106,6 +106,29 @@ def _recheck(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return refresh.recheck_tombstones(stored, stores, inputs.lookup(), inputs.run_date)
 
 
+def _crawl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Collect the videos that descriptions link to, round after round, until none is new."""
+    inputs = Inputs.open(spark, options.config)
+    store, lookup = inputs.store(COMPLEMENTARY), inputs.lookup()
+    stored = _delivered(inputs)
+    return crawl.follow_descriptions(stored, store, lookup, inputs.rules, inputs.run_date)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Copy a store without the metadata of removed videos, and list the files to delete."""
+    inputs = Inputs.open(spark, options.config)
+    source = SnippetStore(spark, *options.other) if options.other else inputs.store(options.store)
+    target = SnippetStore(spark, options.target, source.table)
+    return erasure.erase(source, target, erasure.removed_videos(_delivered(inputs)))
+
+
+def _delivered(inputs: Inputs) -> DataFrame:
+    """The rows of both stores, with those that a stopped run had left staged."""
+    for name in inputs.config.stores:
+        inputs.store(name).finish_appends()
+    return inputs.stored()
+
+
 def _export_worklist(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the primary worklist as CSV."""
     worklist = Inputs.open(spark, options.config).primary_worklist()
@@ -145,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", _audit, with_store=True)
     add("import-archive", _import_archive)
     add("recheck", _recheck)
+    add("crawl", _crawl)
     add("export-worklist", _export_worklist).add_argument("target", help="new folder")
     add("query", _query).add_argument("query", choices=catalog.queries(), metavar="query")
 
@@ -153,6 +177,11 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--quarantine", required=True, help="folder for damaged lines")
     compact.add_argument("--state", required=True, help=state_help)
 
+    erase = add("erase", _erase, with_store=True)
+    erase.add_argument("--target", required=True, help="new folder for the cleaned store")
+    other_help = "in place of a store: another folder of batch files, such as an archive"
+    erase.add_argument("--other", nargs=2, metavar=("FOLDER", "TABLE"), help=other_help)
+
     renew = add("refresh", _refresh)
     renew.add_argument("--table", required=True, help="folder of the table of current records")
     renew.add_argument("--cutoff", required=True, type=datetime.fromisoformat, help="UTC time")
