@@ -6,6 +6,7 @@ answer gives no record, and its id stays on the worklist.
 """
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from linkreel.functions.columns import evaluated_once
 # The description that every tombstone line carries.
 TOMBSTONE_NOTE = "Video unavailable. It has probably been removed by the user."
 
-_ENVELOPE = "kind string, etag string, items array<struct<id string>>"
-_ITEM = """id string, kind string, etag string,
-    snippet struct<publishedAt string, title string, channelId string, categoryId string>"""
+_ITEM = "id string, kind string, etag string, snippet string"
+_ENVELOPE = f"kind string, etag string, items array<struct<{_ITEM}>>"
+_SNIPPET = "publishedAt string, title string, channelId string, categoryId string"
 
 
 def parse_envelopes(answers: DataFrame) -> DataFrame:
@@ -29,8 +30,7 @@ def parse_envelopes(answers: DataFrame) -> DataFrame:
     """
     envelope = F.expr(documents.parse_object_sql("body", _ENVELOPE))
     lacks_an_id = F.exists("envelope.items", lambda item: item["id"].isNull())
-    members = documents.parts(documents.on_one_line(F.col("body")))
-    items = documents.parts(documents.last_value(F.col("members"), "items"))
+    members, items = _members_and_items()
     return (
         answers.withColumn("envelope", evaluated_once(envelope))
         .withColumn("envelope", F.when(lacks_an_id, None).otherwise(F.col("envelope")))
@@ -45,20 +45,20 @@ def shape_answers(answers: DataFrame) -> DataFrame:
     Takes ``video_id``, ``body`` and ``answered_at``, and passes other columns on. Gives
     ``requested_id``, ``item_no`` (from 0), ``id``, ``is_tombstone``, the record's main members, and
     ``line``: the whole item or envelope as the store keeps it. Hits and tombstones come from one
-    projection, so that the answers are evaluated once.
+    projection, so that the answers are evaluated once. Only ``line`` needs them cut up as text, and
+    a plan that does not select it is spared that work.
     """
     carried = [name for name in answers.columns if name not in ("video_id", "body", "answered_at")]
-    item, answered_at = F.col("item"), F.col("answered_at")
-    is_tombstone = F.when(F.col("envelope").isNotNull(), item.isNull())
-    published = F.col("hit.snippet.publishedAt")
+    is_tombstone = _is_tombstone()
+    answered_at, published = F.col("answered_at"), F.col("described.publishedAt")
 
     def either(tombstone: Column, hit: Column) -> Column:
         return F.when(is_tombstone, tombstone).otherwise(hit)
 
     return (
         parse_envelopes(answers)
-        .select("*", F.posexplode_outer("items").alias("item_no", "item"))
-        .withColumn("hit", evaluated_once(F.from_json(item, _ITEM)))
+        .select("*", F.posexplode_outer("envelope.items").alias("item_no", "hit"))
+        .withColumn("described", F.from_json("hit.snippet", _SNIPPET))
         .select(
             *carried,
             F.col("video_id").alias("requested_id"),
@@ -69,11 +69,11 @@ def shape_answers(answers: DataFrame) -> DataFrame:
             times.floor_time(answered_at, timedelta(milliseconds=1)).alias("retrieved_at"),
             is_tombstone.alias("is_tombstone"),
             times.parse_time(times.normalize_service_time(published)).alias("published_at"),
-            F.col("hit.snippet.title").alias("title"),
-            F.col("hit.snippet.channelId").alias("channel_id"),
-            F.col("hit.snippet.categoryId").alias("category_id"),
+            F.col("described.title").alias("title"),
+            F.col("described.channelId").alias("channel_id"),
+            F.col("described.categoryId").alias("category_id"),
             F.when(is_tombstone, TOMBSTONE_NOTE).alias("note"),
-            _line(is_tombstone).alias("line"),
+            _line().alias("line"),
         )
     )
 
@@ -93,7 +93,19 @@ def outcome_counts() -> dict[str, Column]:
     }
 
 
-def _line(is_tombstone: Column) -> Column:
+def _is_tombstone() -> Column:
+    return F.when(F.col("envelope").isNotNull(), F.col("hit").isNull())
+
+
+# This expression and the next take thousands of calls into the JVM, so they are built only once.
+@cache
+def _members_and_items() -> tuple[Column, Column]:
+    members = documents.parts(documents.on_one_line(F.col("body")))
+    return members, documents.parts(documents.last_value(F.col("members"), "items"))
+
+
+@cache
+def _line() -> Column:
     """The envelope or item with every member as the service wrote it, but for those named here."""
 
     def stored_time(sent: Column) -> Column:
@@ -105,7 +117,8 @@ def _line(is_tombstone: Column) -> Column:
 
     marks = {"id": F.col("video_id"), "description": F.lit(TOMBSTONE_NOTE)}
     tombstone = documents.with_strings(F.col("members"), **marks)
-    hit = documents.with_edit(documents.parts(F.col("item")), "snippet", "{", stored_snippet)
-    members = F.when(is_tombstone, tombstone).otherwise(hit)
+    item = documents.parts(F.get("items", F.col("item_no")))
+    hit = documents.with_edit(item, "snippet", "{", stored_snippet)
+    members = F.when(_is_tombstone(), tombstone).otherwise(hit)
     stamp = times.format_time(F.col("answered_at"))
     return documents.to_object(documents.with_strings(members, retrieved_at=stamp))

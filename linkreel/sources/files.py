@@ -18,7 +18,7 @@ _PARALLEL_MOVES = 16
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system for a path, and the path as it knows it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
