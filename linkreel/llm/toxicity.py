@@ -23,6 +23,8 @@ from linkreel.llm.words import Words
 DEFAULT_THRESHOLD = 0.3
 # The offsets of a feature's words: single words, bigrams, and pairs that skip one or two words.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
+# A single word also counts cut to so many bytes, so that its forms share a weight in any language.
+STEM_BYTES = (5, 7)
 _HASH_BITS = 48
 # The coordinate of the intercept, which no hash can have.
 _BIAS = -1
@@ -40,7 +42,7 @@ class Ftrl:
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 8.0
+    l1: float = 4.0
     l2: float = 0.1
     epochs: int = 4
     mixings: int = 3
@@ -159,9 +161,10 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number of the text, ascending, and the coordinate of each occurrence of a feature."""
     words = Words.of_letters(texts)
-    hashes = np.stack([words.grams(offsets) for offsets in GRAMS], axis=1)
-    fits = words.remaining[:, None] > [offsets[-1] for offsets in GRAMS]
-    owners = np.repeat(words.owners, len(GRAMS))[fits.ravel()]
+    kinds = [(words.grams(offsets), words.remaining > offsets[-1]) for offsets in GRAMS]
+    kinds += map(words.stems, STEM_BYTES)
+    hashes, fits = map(np.column_stack, zip(*kinds))
+    owners = np.repeat(words.owners, fits.sum(axis=1))
     return owners, (hashes[fits] >> 64 - _HASH_BITS).view(np.int64)
 
 

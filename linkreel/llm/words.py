@@ -97,6 +97,11 @@ class Words:
             combined[: max(count - offset, 0)] += self.hashes[offset:]
         return mix(combined)
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of each word's first ``size`` bytes, up to eight, and whether it has that many."""
+        first_bytes = self._eight_bytes(self.starts, np.full(1, size))
+        return mix(~first_bytes), self.stops - self.starts >= size
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The bounds and hashes of each text's runs of ``width`` words, repeats included.
 
@@ -111,6 +116,13 @@ class Words:
         sizes = np.maximum(counts - width + 1, counts > 0)
         return arrays.bounds_of(sizes), hashes[is_shingle].view(np.int64)
 
+    def shingle_sums(self, width: int, values: np.ndarray) -> np.ndarray:
+        """For each of the `shingles`, the sum of the values that its words have."""
+        is_shingle = self.remaining >= width
+        is_shingle[self.bounds[:-1][np.diff(self.bounds) > 0]] = True
+        firsts, running = np.flatnonzero(is_shingle), arrays.bounds_of(values)
+        return running[firsts + np.minimum(self.remaining[firsts], width)] - running[firsts]
+
     def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         at_every_byte = np.ndarray(len(self.content) - 7, "<u8", self.content, strides=1)
         return at_every_byte[starts] & _LOW_BYTES[np.minimum(lengths, 8)]

@@ -49,6 +49,12 @@ def test_words_and_skip_grams_are_learned_with_few_weights(model):
     assert len(model.weights) < 100 and model.weights.all()
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(model):
+    clean = example(5002)[1]
+    scores = model.scores(pa.array([clean, f"{clean} grumblefarts"]))
+    assert (scores >= 0.3).tolist() == [False, True]
+
+
 def test_training_does_not_depend_on_partitions(spark, model):
     again = train(spark, partitions=1)
     assert again.coordinates.tolist() == model.coordinates.tolist()
