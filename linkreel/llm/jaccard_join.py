@@ -178,11 +178,11 @@ def _join_tiles(
     schema: str,
 ) -> DataFrame:
     """Send each visit to the tiles of its block with the ``partners``, and join every tile."""
-    frequencies = routing.frequencies
+    order = routing.order
 
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("block", "ascending"), ("node", "ascending"), ("text", "ascending")])
-        sets = ordered_sets(tile["text"].combine_chunks(), similarity.width, frequencies.value)
+        sets = ordered_sets(tile["text"].combine_chunks(), similarity.width, *order.value)
         probes = np.count_nonzero(tile["block"].to_numpy() == tile["block"][0].as_py())
         return join(PrefixIndex(sets, similarity), tile, tile["matches"][:probes].to_pylist())
 

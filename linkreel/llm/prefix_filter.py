@@ -19,6 +19,7 @@ from linkreel.llm import arrays
 from linkreel.llm.words import Words
 
 _FEW_MATCHES = 4
+_ALL_ALIKE = np.zeros(1, np.uint8)
 
 
 @dataclass(frozen=True)
@@ -60,18 +61,27 @@ class Similarity:
         return np.minimum(sizes - self.least_overlap(sizes) + matches, sizes)
 
 
-def ordered_sets(texts: pa.Array, width: int, frequencies: np.ndarray) -> list[np.ndarray]:
-    """Each text's distinct shingles, by their counter's frequency and then by their hash."""
+def ordered_sets(
+    texts: pa.Array, width: int, frequencies: np.ndarray, word_levels: np.ndarray = _ALL_ALIKE
+) -> list[np.ndarray]:
+    """Each text's distinct shingles, by their counter's frequency, their words' levels and hash.
+
+    ``word_levels`` has a byte per word counter, lower for rarer words. A shingle's mean level
+    replaces the top byte of its hash, so the sort that finds distinct ones also breaks the ties.
+    """
+    words = Words.between_spaces(texts)
+    bounds, hashes = words.shingles(width)
+    levels = word_levels[words.hashes.view(np.int64) & len(word_levels) - 1]
+    shingles = (words.shingle_sums(width, levels) // width - 128) << 56 | hashes & 2**56 - 1
     sets = []
-    for own in shingle_sets(texts, width):
+    for own in distinct_per_text(bounds, shingles):
         ranks = frequencies[own & len(frequencies) - 1].astype(np.int64) << 32 | np.arange(len(own))
         sets.append(own[np.sort(ranks) & 0xFFFFFFFF])
     return sets
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The sorted hashes of each text's distinct shingles."""
-    bounds, shingles = Words.between_spaces(texts).shingles(width)
+def distinct_per_text(bounds: np.ndarray, shingles: np.ndarray) -> list[np.ndarray]:
+    """Each text's distinct shingles, sorted."""
     return [arrays.sorted_distinct(shingles[a:b]) for a, b in pairwise(bounds.tolist())]
 
 

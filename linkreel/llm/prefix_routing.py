@@ -1,6 +1,8 @@
 """Deciding which documents of a Jaccard self-join must meet, where, and with how long a prefix.
 
-1. One pass over all texts counts shingles in a table of fixed size, which orders them.
+1. One pass over all texts counts shingles and words in tables of fixed size, which order the
+   shingles. In a large corpus only frequent shingles stand out from the others in their counter.
+   The rest go by how rare their words are, which the counts tell at any size.
 2. A second pass saves each document's longest prefix. Equal texts become one *node*.
 3. The prefixes' inverted lists are counted, never gathered. A node that shares too few prefix
    shingles with others has no partner; in a real corpus, most nodes end here.
@@ -24,8 +26,10 @@ from linkreel import cluster
 from linkreel.functions.columns import let, row_count
 from linkreel.llm import arrays, vectors
 from linkreel.llm.frames import ids_and_texts, lookup_table, matching, saved, whole_text
-from linkreel.llm.prefix_filter import Similarity, ordered_sets, shingle_sets
+from linkreel.llm.prefix_filter import Similarity, distinct_per_text, ordered_sets
+from linkreel.llm.words import Words
 
+_WORD_COUNTERS = 1 << 18
 # ``shortest`` is the length of the 1-prefix. Any partner's prefix shares ``certain`` shingles.
 _PREFIXES = (
     "doc_id long, digest binary, n_shingles long, shortest long, certain long, prefix array<long>"
@@ -39,12 +43,12 @@ class Routing:
     ``members`` has a ``row`` number for each input row, with its ``doc_id``, ``digest`` and
     ``n_shingles``. Its ``node`` is the row of the same text with the smallest id, ``node_doc_id``.
     ``visits`` has a row for each ``node`` and ``home``, with ``node_doc_id``, the ``text`` and the
-    number of prefix ``matches`` that the node asks for. ``frequencies`` orders the shingles.
+    number of prefix ``matches`` that the node asks for. ``order`` has the tables of `ordered_sets`.
     """
 
     members: DataFrame
     visits: DataFrame
-    frequencies: Broadcast
+    order: Broadcast
 
 
 def route(documents: DataFrame, similarity: Similarity) -> Routing:
@@ -52,11 +56,9 @@ def route(documents: DataFrame, similarity: Similarity) -> Routing:
     spark = documents.sparkSession
     cluster.ship_package(spark)
     texts = ids_and_texts(documents).withColumn("digest", text_digest())
-    counted = texts.select("text").mapInArrow(partial(_count, similarity), vectors.BLOCKS)
-    counts = vectors.combined(counted, similarity.counters, np.uint32)
-    frequencies = spark.sparkContext.broadcast(counts.clip(max=2**31 - 1))
+    order = spark.sparkContext.broadcast(_shingle_order(texts, similarity))
     rows = saved(
-        texts.mapInArrow(partial(_prefixes, similarity, frequencies), _PREFIXES).withColumn(
+        texts.mapInArrow(partial(_prefixes, similarity, order), _PREFIXES).withColumn(
             "row", F.monotonically_increasing_id()
         )
     )
@@ -68,7 +70,7 @@ def route(documents: DataFrame, similarity: Similarity) -> Routing:
         .join(plans, "digest")
     )
     visits = visitors.withColumn("home", F.explode("homes")).drop("digest", "homes")
-    return Routing(members.drop("prefix", "shortest", "certain"), visits, frequencies)
+    return Routing(members.drop("prefix", "shortest", "certain"), visits, order)
 
 
 def text_digest() -> Column:
@@ -146,19 +148,31 @@ def _cheapest_matches(lists: Column, size: Column, most: Column) -> Column:
     return (2 ** (cheapest - 1)).cast("int")
 
 
+def _shingle_order(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle counter's excess over the median, and four levels per doubling of a word's."""
+    counted = texts.select("text").mapInArrow(partial(_count, similarity), vectors.BLOCKS)
+    counts = vectors.combined(counted, similarity.counters + _WORD_COUNTERS, np.int64)
+    of_shingles, of_words = np.split(counts, [similarity.counters])
+    excess = (of_shingles - np.median(of_shingles)).clip(0, 2**31 - 1)
+    return excess.astype(np.int32), (4 * np.log2(of_words + 1)).astype(np.uint8)
+
+
 def _count(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(similarity.counters, np.uint32)
+    counts = np.zeros(similarity.counters + _WORD_COUNTERS, np.int64)
+    of_shingles, of_words = np.split(counts, [similarity.counters])
     for chunk in arrays.chunks(batches):
-        shingles = np.concatenate(shingle_sets(chunk["text"], similarity.width))
-        np.add.at(counts, shingles & len(counts) - 1, np.uint32(1))
+        words = Words.between_spaces(chunk["text"])
+        shingles = np.concatenate(distinct_per_text(*words.shingles(similarity.width)))
+        np.add.at(of_shingles, shingles & len(of_shingles) - 1, 1)
+        np.add.at(of_words, words.hashes.view(np.int64) & len(of_words) - 1, 1)
     yield vectors.as_blocks(counts)
 
 
 def _prefixes(
-    similarity: Similarity, frequencies: Broadcast, batches: Iterator[pa.RecordBatch]
+    similarity: Similarity, order: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks(batches):
-        sets = ordered_sets(chunk["text"], similarity.width, frequencies.value)
+        sets = ordered_sets(chunk["text"], similarity.width, *order.value)
         sizes = np.array([len(own) for own in sets])
         lengths = similarity.prefix_lengths(sizes, similarity.most_matches(sizes))
         shingles = np.concatenate([own[:length] for own, length in zip(sets, lengths)])

@@ -116,6 +116,22 @@ def test_long_texts_that_share_by_chance_are_not_sent_anywhere(spark):
     assert rows(visits, "node_doc_id") == {(0,): 1, (60,): 1}
 
 
+def test_rare_words_order_the_shingles_that_the_counters_cannot_tell_apart(spark):
+    texts = [f"{prose(number, 300, 12)} {prose(number, 100, 10**9)}" for number in range(60)]
+    given = documents(spark, enumerate([*texts, f"{texts[0]} more"]))
+    visits = route(given, Similarity(width=2, counters=1)).visits
+    assert rows(visits, "node_doc_id") == {(0,): 1, (60,): 1}
+
+
+def test_a_shingle_has_one_value_wherever_it_stands():
+    texts = pa.array(["", "a", "a b c d", None, "x a b c d y", "A", "a b"])
+    levels = np.random.default_rng(0).integers(256, size=64, dtype=np.uint8)
+    sets = [own.tolist() for own in ordered_sets(texts, 3, np.zeros(1, int), levels)]
+    assert list(map(len, sets)) == [0, 1, 2, 0, 4, 1, 1]
+    assert sets[1] == sets[5] != sets[6]
+    assert [shingle for shingle in sets[4] if shingle in sets[2]] == sets[2]
+
+
 def test_groups_are_those_of_all_pairs(spark):
     long = prose("long", 50_000, 10**6)
     given = [*enumerate(families(2)), *ODD_ROWS, (900, long), (901, f"{long.upper()} more")]
