@@ -30,6 +30,13 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
         for rows in text_slices(batch["text"], size):
             yield batch[rows]
             pa.default_memory_pool().release_unused()
+    hand_back_memory()
+
+
+def hand_back_memory() -> None:
+    """Give the system what Arrow's allocator and the C library's hold but no longer use."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

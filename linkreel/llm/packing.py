@@ -6,6 +6,7 @@ than one sequence per pool, out of thousands, wherever a pool can be packed with
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -23,6 +24,7 @@ _SEQUENCES = (
     "sequence_id long, n_tokens long, doc_ids array<long>, starts array<long>, "
     "lengths array<long>, ids binary"
 )
+_SEQUENCES_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
@@ -49,22 +51,17 @@ def pack_sequences(documents: DataFrame, tokenizer: str, packing: Packing = Pack
     pieces = tokenizing.cut_pieces(documents, tokenizer, packing.capacity, packing.end_id)
     at_most = tokenizing.most_pieces(documents, packing.capacity)
 
-    def assemble(pool: tuple, members: pa.Table) -> pa.Table:
+    # All tokenizing is over by now. A pool's ids are copied out a few sequences at a time.
+    def assemble(pool: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizing.forget_encoder()
+        members = pa.concat_batches(list(batches))
         order, bounds = _arrange(members, packing)
-        starts, lengths, doc_ids, ids = (
-            arrays.to_lists(bounds, members[name].take(order).combine_chunks())
-            for name in ("start", "length", "doc_id", "ids")
-        )
-        return pa.table(
-            {
-                "sequence_id": _sequence_ids(pool, np.arange(len(bounds) - 1)),
-                "n_tokens": np.add.reduceat(lengths.values.to_numpy(), bounds[:-1]),
-                "doc_ids": doc_ids,
-                "starts": starts,
-                "lengths": lengths,
-                "ids": pc.binary_join(ids, pa.scalar(b"", ids.type.value_type)),
-            }
-        )
+        for first in range(0, len(bounds) - 1, _SEQUENCES_PER_BATCH):
+            own = bounds[first : first + _SEQUENCES_PER_BATCH + 1]
+            sequence_ids = _sequence_ids(pool, first + np.arange(len(own) - 1))
+            yield _sequences(sequence_ids, members.take(order[own[0] : own[-1]]), own - own[0])
+        del members
+        arrays.hand_back_memory()
 
     return _pools(pieces, at_most, packing).applyInArrow(assemble, _SEQUENCES)
 
@@ -97,7 +94,7 @@ def _pools(pieces: DataFrame, at_most: int, packing: Packing) -> GroupedData:
     return pieces.withColumn(name, F.pmod(lot, F.lit(count))).groupBy(name)
 
 
-def _arrange(members: pa.Table, packing: Packing) -> tuple[np.ndarray, np.ndarray]:
+def _arrange(members: pa.Table | pa.RecordBatch, packing: Packing) -> tuple[np.ndarray, np.ndarray]:
     """A pool's row numbers in the order of their sequences, and the sequences' bounds."""
     lengths = members["length"].to_pylist()
     steps = packing.steps_per_piece * max(len(lengths), packing.pool_pieces)
@@ -109,5 +106,21 @@ def _arrange(members: pa.Table, packing: Packing) -> tuple[np.ndarray, np.ndarra
     return order, arrays.bounds_of([len(content) for content in bins])
 
 
+def _sequences(sequence_ids: np.ndarray, pieces: pa.RecordBatch, bounds: np.ndarray):
+    starts, lengths, doc_ids, ids = (
+        arrays.to_lists(bounds, pieces[name]) for name in ("start", "length", "doc_id", "ids")
+    )
+    return pa.record_batch(
+        {
+            "sequence_id": sequence_ids,
+            "n_tokens": np.add.reduceat(lengths.values.to_numpy(), bounds[:-1]),
+            "doc_ids": doc_ids,
+            "starts": starts,
+            "lengths": lengths,
+            "ids": pc.binary_join(ids, pa.scalar(b"", ids.type.value_type)),
+        }
+    )
+
+
 def _sequence_ids(pool: tuple, numbers: np.ndarray) -> np.ndarray:
     return (pool[0].as_py() << 32) + numbers

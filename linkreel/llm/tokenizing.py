@@ -56,6 +56,12 @@ def most_pieces(documents: DataFrame, capacity: int) -> int:
     return documents.agg(F.sum(pieces)).first()[0] or 0
 
 
+def forget_encoder() -> None:
+    """Free the tokenizer and the words that this worker has kept for further tasks."""
+    _encoder.cache_clear()
+    arrays.hand_back_memory()
+
+
 class Encoder:
     """A tokenizer that encodes a word only once, if white space leaves no trace in its ids."""
 

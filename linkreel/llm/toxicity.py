@@ -178,11 +178,11 @@ def _learn(shard: pa.Table, state: pd.DataFrame, ftrl: Ftrl) -> pa.Table:
         sets += [np.append(arrays.sorted_distinct(own), _BIAS) for own in np.split(features, cuts)]
 
     # A feature of a single example could only memorise it, and is not given a coordinate.
-    every = np.sort(np.concatenate(sets))
-    repeated = every[~arrays.run_starts(every)]
-    known = arrays.sorted_distinct(np.concatenate([repeated, state.index, [_BIAS]]))
+    known = arrays.sorted_distinct(np.concatenate([_repeated(sets), state.index, [_BIAS]]))
     state = state.reindex(known, fill_value=0.0)
-    examples = [places[places >= 0] for places in map(state.index.get_indexer, sets)]
+    examples = [at[at >= 0].astype(np.int32) for at in map(state.index.get_indexer, sets)]
+    del sets
+    arrays.hand_back_memory()
     z, n = state["z"].to_numpy(copy=True), state["n"].to_numpy(copy=True)
     for _ in range(ftrl.epochs):
         for own, toxic in zip(examples, shard["toxic"].to_pylist()):
@@ -195,5 +195,12 @@ def _learn(shard: pa.Table, state: pd.DataFrame, ftrl: Ftrl) -> pa.Table:
     return pa.table({"coordinate": known[matters], "z": z[matters], "n": n[matters]})
 
 
+def _repeated(sets: list[np.ndarray]) -> np.ndarray:
+    every = np.concatenate(sets)
+    every.sort()
+    starts = arrays.run_starts(every)
+    return every[1:][starts[:-1] & ~starts[1:]]
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -margins))
