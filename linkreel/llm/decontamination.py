@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linkreel import cluster
 from linkreel.functions.columns import evaluated_once
 from linkreel.llm import arrays, vectors
-from linkreel.llm.frames import ids_and_texts, matching, whole_text
+from linkreel.llm.frames import ids_and_texts, matching, prepare_workers, whole_text
 from linkreel.llm.words import Words, mix
 
 # The filter has this many bits per seed, up to 128 MiB. Beyond that it only lets more through.
@@ -107,7 +107,7 @@ def drop_contaminated(
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     spark = documents.sparkSession
-    cluster.ship_package(spark)
+    prepare_workers(spark)
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     item_seeds, count = cluster.save_with_count(
         items.mapInArrow(partial(_seed_items, rule), _ITEM_SEEDS)

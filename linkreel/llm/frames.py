@@ -7,6 +7,20 @@ from linkreel import cluster
 
 # The most rows of a lookup table that are broadcast. Its rows are a few dozen bytes each.
 MAX_BROADCAST_ROWS = 500_000
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and have rows sent to Python in small batches unless a size is set.
+
+    By Spark's default a batch of documents is a whole scan partition, of which the executor and
+    its worker both hold copies outside the heap. The size changes no result. It stays in the
+    session, because it is read only when a plan runs.
+    """
+    cluster.ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

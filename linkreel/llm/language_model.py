@@ -18,10 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkreel import cluster
 from linkreel.functions.columns import row_count
 from linkreel.llm import arrays, vectors
-from linkreel.llm.frames import ids_and_texts, saved
+from linkreel.llm.frames import ids_and_texts, prepare_workers, saved
 from linkreel.llm.gru import END, Architecture, Gru, Trainer
 from linkreel.llm.words import Words, mix
 
@@ -76,7 +75,7 @@ def train_language_model(
     A null text is an empty one. Without rows, the model is untrained and knows no word.
     """
     spark = documents.sparkSession
-    cluster.ship_package(spark)
+    prepare_workers(spark)
     texts = ids_and_texts(documents)
     count_words = partial(_count_words, symbols=architecture.symbols)
     counts = saved(
@@ -110,7 +109,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     null or repeated id are scored one by one. Other columns are ignored; no rows give no rows.
     """
     spark, vocabulary = documents.sparkSession, model.vocabulary
-    cluster.ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
     scored = saved(
         ids_and_texts(documents)

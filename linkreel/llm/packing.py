@@ -16,9 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from linkreel import cluster
 from linkreel.llm import arrays, bin_completion, tokenizing
-from linkreel.llm.frames import spare_name
+from linkreel.llm.frames import prepare_workers, spare_name
 
 _SEQUENCES = (
     "sequence_id long, n_tokens long, doc_ids array<long>, starts array<long>, "
@@ -88,7 +87,7 @@ def place_pieces(pieces: DataFrame, at_most: int, packing: Packing = Packing())
 
 
 def _pools(pieces: DataFrame, at_most: int, packing: Packing) -> GroupedData:
-    cluster.ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     count, name = max(math.ceil(at_most / packing.pool_pieces), 1), spare_name(pieces, "pool")
     lot = F.xxhash64("doc_id", "repeat", "piece", "length")
     return pieces.withColumn(name, F.pmod(lot, F.lit(count))).groupBy(name)

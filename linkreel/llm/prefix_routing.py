@@ -22,10 +22,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkreel import cluster
 from linkreel.functions.columns import let, row_count
 from linkreel.llm import arrays, vectors
-from linkreel.llm.frames import ids_and_texts, lookup_table, matching, saved, whole_text
+from linkreel.llm.frames import (
+    ids_and_texts,
+    lookup_table,
+    matching,
+    prepare_workers,
+    saved,
+    whole_text,
+)
 from linkreel.llm.prefix_filter import Similarity, distinct_per_text, ordered_sets
 from linkreel.llm.words import Words
 
@@ -54,7 +60,7 @@ class Routing:
 def route(documents: DataFrame, similarity: Similarity) -> Routing:
     """Plan the join. Only the texts of possible partners are shuffled."""
     spark = documents.sparkSession
-    cluster.ship_package(spark)
+    prepare_workers(spark)
     texts = ids_and_texts(documents).withColumn("digest", text_digest())
     order = spark.sparkContext.broadcast(_shingle_order(texts, similarity))
     rows = saved(

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from linkreel import cluster
 from linkreel.llm import arrays
-from linkreel.llm.frames import ids_and_texts, whole_text
+from linkreel.llm.frames import ids_and_texts, prepare_workers, whole_text
 
 _PIECES = "doc_id long, repeat long, piece int, start long, length long, ids binary"
 _IDS = pa.list_(pa.uint32())
@@ -45,7 +44,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int)
     as a salt. Other columns are ignored, and no rows give no pieces.
     """
     spark = documents.sparkSession
-    cluster.ship_package(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
     return ids_and_texts(documents).mapInArrow(partial(_cut, definition, capacity, end_id), _PIECES)
 

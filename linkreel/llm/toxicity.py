@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkreel import cluster
 from linkreel.llm import arrays
-from linkreel.llm.frames import ids_and_texts, lookup_table, saved, whole_text
+from linkreel.llm.frames import ids_and_texts, lookup_table, prepare_workers, saved, whole_text
 from linkreel.llm.words import Words
 
 DEFAULT_THRESHOLD = 0.3
@@ -89,7 +88,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl())
     the model scores every text 0.
     """
     spark = documents.sparkSession
-    cluster.ship_package(spark)
+    prepare_workers(spark)
     drawn = (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -145,7 +144,7 @@ def drop_toxic(
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
-    cluster.ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkreel import cluster
 from linkreel.llm import arrays, mtree
-from linkreel.llm.frames import saved
+from linkreel.llm.frames import prepare_workers, saved
 
 _PAGES = (
     "tree long, page int, sphere double, is_leaf boolean, targets array<long>, "
@@ -40,7 +40,7 @@ def build_index(vectors: DataFrame, tree_size: int = 16_384, page_size: int = 64
     """
     if page_size < 2:
         raise ValueError("a page needs room for two entries")
-    cluster.ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     trees = max(math.ceil(vectors.count() / tree_size), 1)
 
     def build(key: tuple, members: pa.Table) -> pa.Table:
@@ -71,7 +71,7 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, block_size: int = 4096)
     while a repeated query is answered once. Other columns are ignored, and if either table is
     empty so is the result.
     """
-    cluster.ship_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     asked, count = cluster.save_with_count(queries.select("vec_id", "vector").distinct())
     blocks = max(math.ceil(count / block_size), 1)
     last_tree = index.agg(F.max("tree")).first()[0] or 0

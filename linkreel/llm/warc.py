@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from linkreel import cluster
+from linkreel.llm.frames import prepare_workers
 from linkreel.sources import files
 
 _MEMBER_START = b"\x1f\x8b\x08"
@@ -53,7 +53,7 @@ def archive_pages(
     ``about:blank``, and a null id is left out of the header. A long page is never split, repeated
     rows are each archived, other columns are ignored, and no rows give no archives.
     """
-    cluster.ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     fill = partial(_fill_archives, f"{captured_at:%Y-%m-%dT%H:%M:%SZ}", archive_bytes)
     content = pages.select("page_id", "url", F.col("html").cast("binary"))
     return content.mapInArrow(fill, "archive string, content binary")
@@ -95,7 +95,7 @@ def split_records(archives: DataFrame, with_blocks: bool = False) -> DataFrame:
     a damaged stretch, which ends where the next sound member starts. An archive with a null or
     empty content has no rows.
     """
-    cluster.ship_package(archives.sparkSession)
+    prepare_workers(archives.sparkSession)
     split = partial(_split, with_blocks)
     records = archives.select("archive", "content").mapInArrow(split, from_arrow_schema(_RECORDS))
     return records if with_blocks else records.drop("block")
