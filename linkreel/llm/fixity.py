@@ -73,7 +73,8 @@ def audit(original: MerkleTree, replica: MerkleTree) -> DataFrame:
     ``target_uri``, and the ``replica_offset``, ``replica_length`` and ``replica_readable``.
 
     Equal records of one file are paired in the order of their offsets. Every record of a lost file
-    is missing, and an empty replica is compared like any other.
+    is missing, and an empty replica is compared like any other. An archive that was listed twice
+    counts once, and null is a name like any other.
     """
     ours, theirs = differing_nodes(original, replica, level=0)
     in_order = F.row_number().over(Window.partitionBy("archive", "digest").orderBy("position"))
@@ -117,7 +118,8 @@ def differing_nodes(
         if suspects is not None:
             nodes = matching(nodes, _parent(current), suspects)
         differing = (
-            nodes.withColumn("holders", F.count("*").over(Window.partitionBy(*_NODE)))
+            nodes.distinct()
+            .withColumn("holders", F.count("*").over(Window.partitionBy(*_NODE)))
             .where(F.col("holders") == 1)
             .drop("holders")
         )

@@ -134,3 +134,15 @@ def test_an_empty_replica_lacks_every_record(spark, original, tmp_path):
     assert empty.root() is None
     assert fixity.audit(empty, empty).collect() == []
     assert rows(fixity.audit(original, empty), "finding") == {("missing",): len(PAGES)}
+
+
+@pytest.mark.parametrize("name", ["twice.warc.gz", None])
+def test_an_archive_listed_twice_hides_no_loss(spark, tmp_path, name):
+    def tree(label, listed):
+        archives = frame(spark, listed, "archive string, content binary")
+        return fixity.MerkleTree.build(warc.split_records(archives), str(tmp_path / label))
+
+    kept, lost = gzip.compress(b"kept"), gzip.compress(b"lost")
+    original, replica = tree("original", [(name, kept + lost)] * 2), tree("replica", [(name, kept)])
+    findings = fixity.audit(original, replica)
+    assert rows(findings, "archive", "finding", "offset") == bag((name, "missing", len(kept)))
