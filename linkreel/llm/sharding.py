@@ -52,7 +52,8 @@ def assign_shards(
 
     Slots follow the keys' hashes, so a shard is a fixed shuffle of its records. No task sorts a
     whole shard: it is cut into slices of the hash range, which are counted from the key column
-    alone and then numbered separately.
+    alone and then numbered separately. A key with more than a task's share of the rows is cut
+    further, by their content.
 
     Rows with one key, null included, share a shard and get a slot each, in an order that their
     content decides. Other columns may hold anything; only ``shard`` and ``slot`` are replaced.
@@ -62,14 +63,14 @@ def assign_shards(
     partitions = cluster.shuffle_partitions(records.sparkSession)
     slice_bits = max(1, (_SLICES_PER_PARTITION * partitions // max(len(weights), 1)).bit_length())
     key_hash = _key_hash(records[key])
+    content = (F.col(f"`{name.replace('`', '``')}`").cast("string") for name in records.columns)
+    content_hash = F.xxhash64(*content)
     shard_slice = F.struct(
         rendezvous_shard(records[key], weights).alias("shard"),
         F.shiftright(key_hash, 64 - slice_bits).alias("range"),
+        *_cuts_of_hot_keys(records, key_hash, content_hash, partitions),
     )
-    content = (F.col(f"`{name.replace('`', '``')}`").cast("string") for name in records.columns)
-    sliced = records.withColumns(
-        {slice_name: shard_slice, place: F.array(key_hash, F.xxhash64(*content))}
-    )
+    sliced = records.withColumns({slice_name: shard_slice, place: F.array(key_hash, content_hash)})
 
     so_far = Window.partitionBy(f"{slice_name}.shard").orderBy(slice_name)
     # One row per slice, a number that the settings bound.
@@ -109,5 +110,27 @@ def shard_moves(
     ).where(F.col("from_shard") != F.col("to_shard"))
 
 
+def _cuts_of_hot_keys(
+    records: DataFrame, key_hash: Column, content_hash: Column, partitions: int
+) -> list[Column]:
+    """Further fields of a slice, which cut up each hot key and keep the order of all rows.
+
+    A hot key has more rows than the mean partition, so there are fewer of them than partitions.
+    """
+    share = math.ceil(records.count() / partitions)
+    counted = records.groupBy(key_hash).agg(row_count().alias("rows"))
+    hot = dict(counted.where(F.col("rows") > share).collect())
+    if not hot:
+        return []
+    hashes = F.lit(list(hot)).cast("array<long>")
+    bits = F.lit([(_SLICES_PER_PARTITION * rows // share).bit_length() for rows in hot.values()])
+    own_bits = F.try_element_at(F.map_from_arrays(hashes, bits), key_hash)
+    # Other keys have a null range, which sorts them before the next hot key.
+    return [
+        F.size(F.filter(hashes, lambda other: other < key_hash)).alias("hot_keys_before"),
+        F.call_function("shiftright", content_hash, 64 - own_bits).alias("content_range"),
+    ]
+
+
 def _key_hash(key: Column) -> Column:
     return F.xxhash64(key.cast("string"))

@@ -90,3 +90,24 @@ def test_the_sample_is_sharded_whole(spark, sample):
     assert {r.grown_shard for r in placed if r.grown_shard != r.shard} == {16}
     assert_gapless(placed)
     assert "SinglePartition" not in plan_of(result)
+
+
+def test_hot_keys_are_numbered_by_many_tasks_in_the_usual_order(spark, as_if_large):
+    third = F.col("id") % 3
+    source = F.when(third == 0, "hot").when(third == 1, F.col("id").cast("string"))
+    records = spark.range(6000).withColumn("source", source)
+    placed = (
+        sharding.assign_shards(records, sharding.equal_shards(2), key="source")
+        .withColumn("task", F.spark_partition_id())
+        .withColumn("key_hash", F.xxhash64("source"))
+        .withColumn("content_hash", F.xxhash64(F.col("id").cast("string"), "source"))
+        .collect()
+    )
+    assert sorted(row.id for row in placed) == list(range(6000))
+    placed.sort(key=lambda row: (row.key_hash, row.content_hash))
+    for shard in range(2):
+        slots = [row.slot for row in placed if row.shard == shard]
+        assert slots == list(range(len(slots)))
+    for hot in ("hot", None):
+        assert len({row.shard for row in placed if row.source == hot}) == 1
+        assert len({row.task for row in placed if row.source == hot}) > 4
