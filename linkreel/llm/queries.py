@@ -1,5 +1,7 @@
 """The corpus operators applied to a folder of tables, with their production settings."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +53,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a digest of those of the base rules."""
-    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    """Where each document holds secrets, with counts and a digest of those of the base rules.
+
+    A base rule's span is its whole match, so that of an assignment starts at the keyword.
+    """
+    base = [replace(rule, whole_match=True) for rule in secret_scan.BASE_RULES]
+    rules, kinds = [*base, *secret_scan.FORMAT_RULES], [rule.kind for rule in base]
 
     def of_kinds(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
@@ -61,7 +67,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
-    return secret_scan.find_secrets(read_table(spark, folder, "documents")).select(
+    return secret_scan.find_secrets(read_table(spark, folder, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -27,12 +27,14 @@ class Rule:
 
     The secret is the capturing ``group``, which must end where the match ends; put trailing
     context in a lookahead. A match whose secret is shorter than ``min_length`` is dropped.
+    The span covers the secret alone, or with ``whole_match`` also what leads up to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Secrets of no particular vendor's making, and cloud access key ids.
@@ -121,10 +123,21 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     steps = F.zip_with(F.split(text, rule.pattern), matches, lambda a, b: F.length(a) + F.length(b))
     spans = F.zip_with(
         _running(steps, lambda total, step: total + step),
-        F.regexp_extract_all(text, F.lit(rule.pattern), rule.group),
-        lambda end, secret: F.struct(end - F.length(secret), F.lit(number), end, F.lit(rule.kind)),
+        _span_lengths(matches, F.regexp_extract_all(text, F.lit(rule.pattern), rule.group), rule),
+        lambda end, length: F.struct(end - length, F.lit(number), end, F.lit(rule.kind)),
     )
-    return F.filter(spans.cast(_SPANS), lambda span: span["end"] - span["start"] >= rule.min_length)
+    return F.filter(spans.cast(_SPANS), lambda span: span["start"].isNotNull())
+
+
+def _span_lengths(matches: Column, secrets: Column, rule: Rule) -> Column:
+    """The length of each match's span, or null where its secret is too short."""
+
+    def length(covered: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, F.length(covered))
+
+    if rule.whole_match:
+        return F.zip_with(matches, secrets, length)
+    return F.transform(secrets, lambda secret: length(secret, secret))
 
 
 def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
