@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkreel import cluster
 from linkreel.functions.columns import evaluated_once, row_count
-from linkreel.operators.skew import salted_join
+from linkreel.operators.skew import Salting
 
 # Every list below has at most one entry per label, so their number is checked.
 MAX_LABELS = 10_000
@@ -59,8 +59,14 @@ def predict(model: DataFrame, examples: DataFrame) -> DataFrame:
     )
     distinct_uses = uses.select("feature", "own").distinct()
     cases = cluster.over_all_cores(distinct_uses, "feature").join(model, "feature")
+    salting = Salting.of(uses, ["feature", "own"], at_most=use_count)
+    # Sorted by the join, the copies of a feature's evidence lie together and compress well.
+    weighed = cluster.in_bounded_parts(salting.split(uses), use_count, *salting.join_keys).join(
+        salting.copy(_evidence(cases)).hint("merge"), salting.join_keys
+    )
+    # A task of the join meets nearly every video. Summing there would hold all their scores.
     scores = (
-        salted_join(uses, _evidence(cases), ["feature", "own"], fact_count=use_count)
+        cluster.in_bounded_parts(weighed.select("video_id", "evidence"), use_count, "video_id")
         .select("video_id", F.inline("evidence"))
         .groupBy("video_id", "label")
         .agg(F.round(F.sum("score"), 9).alias("score"))

@@ -1,17 +1,19 @@
 """The models learn, never see the label that they predict, and work from their saved form."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from linkreel import cluster
 from linkreel.functions.urls import LinkRules
 from linkreel.inputs import Inputs
 from linkreel.models import availability, naive_bayes, text_labels, topics
 from linkreel.models.metrics import read_metrics
-from tests.support import bag, frame, hit, link, rows, snapshot
+from tests.support import bag, frame, hit, link, plan_of, rows, snapshot
 
 EXAMPLES = "video_id string, label string, features array<string>"
 
@@ -37,6 +39,21 @@ def test_only_a_video_with_no_other_to_learn_from_gets_no_prediction(spark):
     assert predictions(examples, examples) == {"labelled": (None, None), "blank": ("a", 1.0)}
 
 
+def test_more_videos_are_scored_in_more_tasks_and_each_in_one(spark, as_if_large, monkeypatch):
+    draw = random.Random(3)
+    videos = [(f"v{n}", draw.choice("abc"), draw.sample("pqrstu", 3)) for n in range(110)]
+    examples = frame(spark, videos, EXAMPLES)
+    expected = predictions(examples, examples)
+    monkeypatch.setattr(cluster, "ROWS_PER_TASK", 40)
+    result = naive_bayes.predict(naive_bayes.fit(examples), examples)
+    found = {r.video_id: (r.prediction, pytest.approx(r.confidence)) for r in result.collect()}
+    assert found == expected
+    plan = re.sub(r"#\d+L?", "", plan_of(result))
+    assert "hashpartitioning(feature, own, salt, 11)" in plan
+    assert "hashpartitioning(video_id, 11)" in plan
+    assert "hashpartitioning(video_id, label" not in plan
+
+
 def test_sample_categories_beat_the_commonest_one(spark, sample, tmp_path):
     path = str(tmp_path / "model")
     predicted = text_labels.predict_category(spark, sample, path).collect()
