@@ -1,6 +1,6 @@
 """The topics of the collected videos, by latent Dirichlet allocation."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -11,6 +11,7 @@ from linkreel import cluster
 from linkreel.functions import text
 from linkreel.functions.columns import row_count
 from linkreel.inputs import Inputs
+from linkreel.models import batched_lda
 
 # The model is a matrix of topics by features that every task holds. Words are hashed to features,
 # so its size is fixed and yet no word is left out.
@@ -57,16 +58,18 @@ def topic_mixes(
         return _one_row_per_topic(worded.withColumn("mix", even_mix), [""] * topics)
 
     hashing = HashingTF(numFeatures=features, inputCol="words", outputCol="counts")
-    weighting = IDF(inputCol="counts", outputCol="features")
+    counted = hashing.transform(worded)
+    weighting = IDF(inputCol="counts", outputCol="features").fit(counted)
     allocation = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=0)
-    pipeline = Pipeline(stages=[hashing, weighting, allocation]).fit(worded)
+    model = batched_lda.fit(allocation, weighting.transform(counted))
+    pipeline = PipelineModel([hashing, weighting, model])
     if model_path:
         pipeline.save(model_path)
 
     mix = vector_to_array(F.col("topicDistribution"))
     mixes = cluster.checkpoint(pipeline.transform(worded).select("video_id", mix.alias("mix")))
     known = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even_mix)
-    leading = _leading_words(worded, hashing, pipeline.stages[-1])
+    leading = _leading_words(worded, hashing, model)
     return _one_row_per_topic(mixes.withColumn("mix", known), leading)
 
 
