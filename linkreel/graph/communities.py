@@ -1,17 +1,16 @@
 """Communities by the Louvain method (Blondel, Guillaume, Lambiotte and Lefebvre, 2008)."""
 
 from dataclasses import dataclass
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkreel import cluster
 from linkreel.functions.columns import row_count
-from linkreel.graph.edges import compose, contract, describe_groups, sender, undirected
+from linkreel.graph import sweeps
+from linkreel.graph.edges import compose, contract, describe_groups, undirected
 from linkreel.inputs import Inputs
-from linkreel.operators.discovery import related_edges, union_all
-from linkreel.operators.skew import salted_join
+from linkreel.operators.discovery import related_edges
 
 
 def related_communities(spark: SparkSession, location: str) -> DataFrame:
@@ -83,54 +82,5 @@ class _Graph:
 
 
 def _move_nodes(graph: _Graph, labels: DataFrame, tolerance: float) -> DataFrame:
-    """Move nodes to the neighbouring community in which they add most to modularity.
-
-    The nodes move in two halves, one per sweep, or neighbours would keep swapping places. A sweep
-    also measures the modularity that it starts from, but for the constant part of the loops.
-    """
-    between = graph.edges.where(F.col("source") != F.col("target"))
-    volumes = graph.nodes.toDF("target", "volume")
-    weighed = salted_join(between, volumes, ["target"], fact_count=graph.edge_count)
-    state, reached = cluster.checkpoint(graph.nodes.join(labels, "node")), []
-    with sender(cluster.checkpoint(weighed), graph.edge_count) as send:
-        for draw, half in (divmod(sweep, 2) for sweep in count()):
-            sizes = state.groupBy("label").agg(F.sum("volume").alias("label_volume"))
-            sized = salted_join(state, sizes.hint("merge"), ["label"], fact_count=graph.node_count)
-            may_move = F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(2)) == half
-            offers = send(sized.drop("volume")).withColumnRenamed("target", "node")
-            staying = sized.withColumns({"weight": F.lit(0), "own_volume": F.col("volume")})
-            state, totals = cluster.checkpoint_with_totals(
-                _best_offers(union_all([offers, staying]), may_move, graph.total_weight),
-                modularity=F.sum("beyond_chance") / graph.total_weight,
-            )
-            state = state.drop("beyond_chance")
-            reached.append(totals["modularity"])
-            if len(reached) > 2 and reached[-1] <= reached[-3] + tolerance:
-                break
-    return state.select("node", "label")
-
-
-def _best_offers(offers: DataFrame, may_move: Column, total_weight: int) -> DataFrame:
-    """Per node, the label to which it has most weight beyond chance. On a tie it stays.
-
-    ``beyond_chance`` is the node's part in the modularity of the labels that the nodes had.
-    """
-
-    def beyond_chance(label_volume: Column) -> Column:
-        return F.col("weight") - F.col("volume") * (label_volume / total_weight)
-
-    is_own = F.col("own_volume") > 0
-    gain = beyond_chance(F.col("label_volume") - F.col("own_volume"))
-    best = F.max(F.when(is_own | may_move, F.struct(gain, "own_volume", "label")))
-    return (
-        offers.groupBy("node", "volume", "label", "label_volume")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.coalesce(F.max("own_volume"), F.lit(0)).alias("own_volume"),
-        )
-        .groupBy("node", "volume")
-        .agg(
-            best["label"].alias("label"),
-            F.max(F.when(is_own, beyond_chance(F.col("label_volume")))).alias("beyond_chance"),
-        )
-    )
+    nodes = graph.nodes.join(labels, "node")
+    return sweeps.move_nodes(nodes, graph.edges, graph.edge_count, graph.total_weight, tolerance)

@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linkreel import cluster, sql
-from linkreel.graph import communities, components, depth, pagerank, redirects
+from linkreel.graph import communities, components, depth, pagerank, redirects, sweeps
 from linkreel.sources import files
 from tests.support import bag, frame, rows, run_sql, table
 
@@ -121,6 +122,38 @@ def test_cliques_with_one_edge_between_them_are_communities(spark):
     assert groups(communities.communities(edges)) == set(map(frozenset, [*cliques, "xy"]))
 
 
+@pytest.mark.parametrize("edges_per_block", [80, 10_000])
+def test_sweeps_over_blocks_move_nodes_as_plain_ones_do(
+    spark, as_if_large, monkeypatch, edges_per_block
+):
+    monkeypatch.setattr(cluster, "ROWS_PER_TASK", edges_per_block)
+    draw, names = random.Random(1), [f"{'aéZ😀'[n % 4]}{n}" for n in range(50)]
+    weights = defaultdict(Counter)
+    for a, b in [*(draw.choices(names, k=2) for _ in range(70)), *(("hub", n) for n in names)]:
+        weights[a][b] = weights[b][a] = draw.choice([1, 1, 2])
+    volume = Counter({node: around.total() for node, around in weights.items()})
+    alone = [(node, volume[node], node) for node in volume]
+    nodes = frame(spark, alone, "node string, volume long, label string")
+    hashes = F.array(*(F.xxhash64("node", F.lit(number)) for number in range(2)))
+    drawn = dict(nodes.select("node", hashes).collect())
+
+    def best_label(node, labels):
+        def bid(label):
+            others = [other for other in labels if labels[other] == label and other != node]
+            chance = volume[node] * (sum(volume[other] for other in others) / volume.total())
+            return sum(weights[node][n] for n in others) - chance, label == labels[node], label
+
+        return max({labels[other] for other in [node, *weights[node]]}, key=bid)
+
+    expected = {node: node for node in volume}
+    for number, half in [(0, 0), (0, 1), (1, 0)]:
+        expected |= {n: best_label(n, expected) for n in volume if drawn[n][number] % 2 == half}
+    edges = [(a, b, weight) for a in weights for b, weight in weights[a].items()]
+    weighted = frame(spark, edges, f"{EDGES}, weight long")
+    moved = sweeps.move_nodes(nodes, weighted, len(edges), volume.total(), tolerance=1.0)
+    assert rows(moved) == bag(*expected.items())
+
+
 def test_faint_communities_are_found_by_repeating_the_cycle(spark):
     draw, pairs = random.Random(0), set()
     while len(pairs) < 3000:
